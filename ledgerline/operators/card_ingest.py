@@ -9,7 +9,7 @@ processed twice keeps its id and two positions with the same payload stay two
 rows.
 
 Rows of the feed that share ``pos`` are copies of one message and collapse to
-one row.  Valid and rejected messages together account for every position.
+one row (see :mod:`.messages`).  Valid and rejected messages together account for every position.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import json_fields as J
 from ..functions.ids import name_uuid
 from ..functions.timeutil import shift_to_zone
+from .messages import evaluate_once, one_row_per_position
 
 # (warehouse column, path under fullDocument, kind, limit).  kind is "time",
 # "int", "bigint" or "text"; limit is the maximum length of text values.
@@ -51,11 +52,14 @@ def _typed(kind: str, text: Column) -> Column:
     return text
 
 
-def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Every message with its typed card columns and a rejection ``reason``.
+def parse_card_messages(events: DataFrame, zone: str = "UTC",
+                        collapse: bool = True) -> DataFrame:
+    """Messages with typed card columns and a rejection ``reason``.
 
     ``reason`` is null for valid messages.  Input columns ``pos``, ``feed``,
-    ``published_at`` and ``value`` are kept; copies are not collapsed here.
+    ``published_at`` and ``value`` are kept.  With ``collapse`` (batch use),
+    copies of a position are collapsed after parsing; a stream removes
+    redeliveries itself before parsing.
     """
     parsed = events.select("pos", "feed", "published_at", "value",
                            J.parse(F.col("value")).alias("_v"))
@@ -93,26 +97,25 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
     for name, _, kind, _ in CARD_FIELDS:
         col = local if name == "transaction_time" else _typed(kind, F.col(f"_t_{name}"))
         typed.append(col.alias(name))
-    return texts.select(
+    out = evaluate_once(texts.select(
         "pos", "feed", "published_at", "value",
         name_uuid(CARD_ID_NAMESPACE, F.col("pos")).alias("id"),
         *typed,
         utc.alias("utc_time"),
-        J.first_failure(rules).alias("reason"))
+        J.first_failure(rules).alias("reason")))
+    return one_row_per_position(out) if collapse else out
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:
     """Valid messages as warehouse card rows keyed by ``pos``, copies collapsed."""
     return (parsed.where(F.col("reason").isNull())
-            .select("pos", *CARD_ROW_COLUMNS)
-            .dropDuplicates(["pos"]))
+            .select("pos", *CARD_ROW_COLUMNS))
 
 
 def card_rejects(parsed: DataFrame) -> DataFrame:
     """Refused messages with their feed, text and reason, one row per ``pos``."""
     return (parsed.where(F.col("reason").isNotNull())
-            .select("pos", "feed", "value", "reason")
-            .dropDuplicates(["pos"]))
+            .select("pos", "feed", "value", "reason"))
 
 
 def card_flatten(events: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -134,7 +137,6 @@ def card_local_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
     parsed = parse_card_messages(events, zone)
     return (parsed.where(F.col("reason").isNull())
             .select("pos", "utc_time", "transaction_time")
-            .dropDuplicates(["pos"])
             .withColumn("offset_seconds",
                         ((F.unix_micros("transaction_time") - F.unix_micros("utc_time"))
                          / F.lit(1_000_000)).cast("int")))

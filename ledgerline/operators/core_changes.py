@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
+from .messages import evaluate_once, one_row_per_position
 
 # (output column, key under "after", kind, limit)
 CORE_FIELDS = [
@@ -33,10 +34,11 @@ CHANGE_COLUMNS = ["pos", "op_type"] + INSERT_KEYS
 APPLIED_OPS = ("I", "U")
 
 
-def parse_core_messages(changes: DataFrame) -> DataFrame:
+def parse_core_messages(changes: DataFrame, collapse: bool = True) -> DataFrame:
     """Every message with ``op_type``, typed row values, ``kind`` and ``reason``.
 
-    ``kind`` is ``apply`` (a valid I or U), ``reject`` or ``ignore``.
+    ``kind`` is ``apply`` (a valid I or U), ``reject`` or ``ignore``.  With
+    ``collapse`` (batch use) copies of one position become one row.
     """
     parsed = changes.select("pos", "feed", "published_at", "value",
                             J.parse(F.col("value")).alias("_v"))
@@ -90,22 +92,22 @@ def parse_core_messages(changes: DataFrame) -> DataFrame:
             typed.append(J.epoch_to_timestamp(t).alias(name))
         else:
             typed.append(t.alias(name))
-    return texts.select("pos", "feed", "published_at", "value", "op_type", *typed,
-                        kind.alias("kind"), reason.alias("reason"))
+    out = evaluate_once(
+        texts.select("pos", "feed", "published_at", "value", "op_type", *typed,
+                     kind.alias("kind"), reason.alias("reason")))
+    return one_row_per_position(out) if collapse else out
 
 
 def change_rows(parsed: DataFrame) -> DataFrame:
     """Valid inserts and updates, one per ``pos``."""
     return (parsed.where(F.col("kind") == "apply")
-            .select(*CHANGE_COLUMNS)
-            .dropDuplicates(["pos"]))
+            .select(*CHANGE_COLUMNS))
 
 
 def change_rejects(parsed: DataFrame) -> DataFrame:
     """Unreadable messages and invalid inserts or updates, one per ``pos``."""
     return (parsed.where(F.col("kind") == "reject")
-            .select("pos", "value", "reason")
-            .dropDuplicates(["pos"]))
+            .select("pos", "value", "reason"))
 
 
 def core_change_flatten(changes: DataFrame) -> DataFrame:

@@ -84,12 +84,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that produced fewer splits than the cluster has cores.
+
+    Parsing JSON messages is the costliest step per row.  A landing folder of
+    many files already yields plenty of splits and is left alone (no shuffle);
+    only a scan of very few large row groups is redistributed so that parsing
+    is not confined to one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "card_events")
+    return spread_small_scan(read_table(spark, tables_dir, "card_events"))
 
 
 def core_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "core_changes")
+    return spread_small_scan(read_table(spark, tables_dir, "core_changes"))
 
 
 def state_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
