@@ -58,19 +58,18 @@ def state_as_of(changes: DataFrame, last_pos: int) -> DataFrame:
     return current_state(changes.where(F.col("pos") <= F.lit(last_pos)))
 
 
-def merge_changes(state_latest: DataFrame, new_changes: DataFrame) -> DataFrame:
-    """Fold a batch of new changes into a kept ``(id, last_insert, last_update)`` table.
+def merge_latest(kept: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch's ``(id, last_insert, last_update)`` rows into kept ones.
 
-    The kept table is the aggregate buffer of :func:`latest_change_aggs`; the
-    merge takes, per id, the later of the kept and the new insert and update.
-    Merging the same batch twice changes nothing.
+    Both inputs have the form of :func:`latest_changes`; the merge takes, per
+    id, the later of the kept and the new insert and update.  Merging the same
+    batch twice changes nothing.
     """
-    batch = new_changes.groupBy("id").agg(*latest_change_aggs())
-    both = state_latest.unionByName(batch)
+    both = kept.unionByName(batch)
     i, u = F.col("last_insert"), F.col("last_update")
     return both.groupBy("id").agg(
-        F.max_by(i, i["pos"]).alias("last_insert"),
-        F.max_by(u, u["pos"]).alias("last_update"))
+        F.max_by(i, i.getField("pos")).alias("last_insert"),
+        F.max_by(u, u.getField("pos")).alias("last_update"))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
