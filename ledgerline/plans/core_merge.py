@@ -22,7 +22,8 @@ from ..session import fresh_dir
 from ..sources import tables
 from .feeds import median_pos
 
-BUCKETS = 64
+# Number of id buckets; size it so one bucket holds a few hundred MB of state.
+BUCKETS = 16
 
 
 def _bucket(col: str = "id", buckets: int = BUCKETS) -> F.Column:
@@ -32,7 +33,7 @@ def _bucket(col: str = "id", buckets: int = BUCKETS) -> F.Column:
 def write_state(changes: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
     """Write the kept state computed from ``changes`` (typed change rows)."""
     (cdc.latest_changes(changes).withColumn("bucket", _bucket(buckets=buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(state_path))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(state_path))
 
 
 def merge_batch(spark: SparkSession, changes: DataFrame, state_path: str, staging_root: str,
@@ -44,7 +45,7 @@ def merge_batch(spark: SparkSession, changes: DataFrame, state_path: str, stagin
     merged = cdc.merge_latest(kept.drop("bucket"), batch.drop("bucket")) \
         .withColumn("bucket", _bucket(buckets=buckets))
     staged = os.path.join(staging_root, f"merge-{os.urandom(6).hex()}")
-    merged.write.partitionBy("bucket").parquet(staged)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
 
