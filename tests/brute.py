@@ -196,3 +196,52 @@ def apply_sequentially(changes: list[dict]) -> dict[str, dict]:
             for k in ("status", "transaction_code", "current_balance"):
                 state[ch["id"]][k] = ch[k]
     return state
+
+
+def card_rows_frame(path: str) -> pd.DataFrame:
+    """Valid card rows of a feed table with pos and published_at."""
+    msgs = feed_messages(path)
+    out = []
+    for pos, value, published in zip(msgs.pos, msgs.value, msgs.published_at):
+        row, _ = card_message(value)
+        if row is not None:
+            row["pos"] = int(pos)
+            row["published_at"] = published.tz_convert("UTC").tz_localize(None).to_pydatetime()
+            out.append(row)
+    return pd.DataFrame(out)
+
+
+def change_rows(path: str) -> list[dict]:
+    msgs = feed_messages(path)
+    out = []
+    for pos, value, published in zip(msgs.pos, msgs.value, msgs.published_at):
+        kind, row = core_message(value)
+        if kind == "apply":
+            row["pos"] = int(pos)
+            row["published_at"] = published.tz_convert("UTC").tz_localize(None).to_pydatetime()
+            out.append(row)
+    return out
+
+
+def history(changes: list[dict]) -> list[dict]:
+    """Applied versions per id in position order, with ``valid_to_pos``."""
+    state: dict[str, dict] = {}
+    versions: dict[str, list[dict]] = {}
+    for ch in sorted(changes, key=lambda c: c["pos"]):
+        i = ch["id"]
+        if ch["op_type"] == "I":
+            state[i] = {k: ch[k] for k in ("transaction_type", "account_id", "occurrence_id",
+                                           "status", "transaction_code", "current_balance",
+                                           "transaction_date")}
+        elif i in state:
+            for k in ("status", "transaction_code", "current_balance"):
+                state[i][k] = ch[k]
+        else:
+            continue
+        versions.setdefault(i, []).append(dict(state[i], id=i, pos=ch["pos"], op_type=ch["op_type"],
+                                               published_at=ch["published_at"]))
+    out = []
+    for vs in versions.values():
+        for a, b in zip(vs, vs[1:] + [None]):
+            out.append(dict(a, valid_to_pos=None if b is None else b["pos"]))
+    return out
