@@ -48,11 +48,15 @@ def run_stream_daily_account_totals(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "reject-rate")
+    result = None
     for source in ("card_events", "core_changes"):
-        jobs.run_monitor(spark, table_path(tables_dir, source), out, "reject_rate",
+        name = f"reject_rate_{source}"
+        jobs.run_monitor(spark, table_path(tables_dir, source), out, name,
                          jobs.reject_rate_partials(source))
-    return jobs.monitor_table(spark, out, "reject_rate", ["source", "hour_start"],
-                              ["messages", "rejected", "ignored"])
+        part = jobs.monitor_table(spark, out, name, ["source", "hour_start"],
+                                  ["messages", "rejected", "ignored"])
+        result = part if result is None else result.unionByName(part)
+    return result
 
 
 def run_stream_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
