@@ -77,7 +77,74 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("id").agg(*latest_change_aggs())
 
 
-def change_history(changes: DataFrame) -> DataFrame:
+# Positions per segment when walking an id's changes in order.  A segment is
+# the unit of work of the ordered scans below, so even an id with an enormous
+# number of changes is processed as many bounded pieces in parallel.
+SEGMENT_POSITIONS = 1 << 20
+
+
+def applied_versions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> DataFrame:
+    """Applied changes with their state, the next and the previous version.
+
+    The ordered scan over an id's changes is split into position segments:
+
+    1. within a segment, a running ``last`` finds the latest insert so far and
+       ``lead``/``lag`` find neighbouring applied changes;
+    2. per (id, segment) a small aggregate records the segment's last insert,
+       first and last applied change;
+    3. a window over those per-segment rows (one per segment, not per change)
+       carries the values across segment borders, and an equi-join on
+       (id, segment) brings them back.
+
+    Columns: the change columns plus ``valid_to_pos`` and ``from_status`` /
+    ``has_previous`` (the previous applied version of the id).
+    """
+    kept = F.struct(*[F.col(c) for c in KEPT_FIELDS])
+    is_i = F.col("op_type") == "I"
+    rows = changes.withColumn("_seg", F.floor(F.col("pos") / F.lit(segment)).cast("long"))
+    in_seg = Window.partitionBy("id", "_seg").orderBy("pos")
+    upto = in_seg.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_ins_here", F.last(F.when(is_i, kept), ignorenulls=True).over(upto))
+
+    by_seg = Window.partitionBy("id").orderBy("_seg")
+    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
+    seg_inserts = (rows.groupBy("id", "_seg")
+                   .agg(F.max_by(kept, F.when(is_i, F.col("pos"))).alias("_seg_ins"))
+                   .withColumn("_ins_before", F.last("_seg_ins", ignorenulls=True).over(before))
+                   .select("id", "_seg", "_ins_before"))
+    rows = rows.join(seg_inserts, ["id", "_seg"], "inner")
+    applied = (rows.withColumn("_ins", F.coalesce("_ins_here", "_ins_before"))
+               .where(F.col("_ins").isNotNull()))
+
+    applied = applied.select(
+        "id", "pos", "op_type", "_seg", "_ins", *UPDATED_FIELDS,
+        F.lead("pos").over(in_seg).alias("_next_here"),
+        F.lag("pos").over(in_seg).alias("_prev_here"),
+        F.lag("status").over(in_seg).alias("_prev_status_here"))
+    seg_ends = (applied.groupBy("id", "_seg")
+                .agg(F.min("pos").alias("_first"),
+                     F.max_by(F.struct(F.col("status")), F.col("pos")).alias("_last"))
+                .select("id", "_seg",
+                        F.lead("_first").over(by_seg).alias("_next_seg"),
+                        F.lag("_last").over(by_seg).alias("_prev_seg")))
+    joined = applied.join(seg_ends, ["id", "_seg"], "inner")
+    return joined.select(
+        "id", "pos", "op_type",
+        F.coalesce("_next_here", "_next_seg").alias("valid_to_pos"),
+        *[F.col("_ins")[c].alias(c) for c in ["transaction_type", "account_id", "occurrence_id"]],
+        *UPDATED_FIELDS,
+        F.col("_ins")["transaction_date"].alias("transaction_date"),
+        (F.col("_prev_here").isNotNull() | F.col("_prev_seg").isNotNull()).alias("has_previous"),
+        F.when(F.col("_prev_here").isNotNull(), F.col("_prev_status_here"))
+        .otherwise(F.col("_prev_seg")["status"]).alias("from_status"))
+
+
+HISTORY_COLUMNS = ["id", "pos", "op_type", "valid_to_pos", "transaction_type", "account_id",
+                   "occurrence_id", "status", "transaction_code", "current_balance",
+                   "transaction_date"]
+
+
+def change_history(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> DataFrame:
     """Every applied version of each core transaction with its validity range.
 
     A version is the row after one applied change.  Its updated fields are the
@@ -86,15 +153,12 @@ def change_history(changes: DataFrame) -> DataFrame:
     earlier insert are not applied.  ``valid_to_pos`` is the position of the
     id's next applied change, null for the current version.
     """
-    by_pos = Window.partitionBy("id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    insert = F.when(F.col("op_type") == "I",
-                    F.struct(*[F.col(c) for c in KEPT_FIELDS]))
-    with_insert = changes.withColumn("_insert", F.last(insert, ignorenulls=True).over(by_pos))
-    applied = with_insert.where(F.col("_insert").isNotNull())
-    nxt = Window.partitionBy("id").orderBy("pos")
-    return applied.select(
-        "id", "pos", "op_type",
-        F.lead("pos").over(nxt).alias("valid_to_pos"),
-        *[F.col("_insert")[c].alias(c) for c in ["transaction_type", "account_id", "occurrence_id"]],
-        *UPDATED_FIELDS,
-        F.col("_insert")["transaction_date"].alias("transaction_date"))
+    return applied_versions(changes, segment).select(*HISTORY_COLUMNS)
+
+
+def status_transitions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> DataFrame:
+    """Counts of status moves between consecutive applied versions of an id."""
+    moves = applied_versions(changes, segment).where(F.col("has_previous"))
+    return (moves.groupBy("from_status", F.col("status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.count_distinct("id").alias("ids")))

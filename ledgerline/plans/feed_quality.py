@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import seconds_between, utc_date, utc_hour
@@ -77,18 +77,6 @@ def orphan_core_updates(changes: DataFrame) -> DataFrame:
             .select("id", "updates", "first_pos", "last_pos", "last_status"))
 
 
-def core_status_transitions(history: DataFrame) -> DataFrame:
-    """Counts of status moves between consecutive applied versions of an id."""
-    prev = Window.partitionBy("id").orderBy("pos")
-    moves = (history.select("id", "pos", "status",
-                            F.lag("status").over(prev).alias("from_status"),
-                            F.lag("pos").over(prev).alias("_prev_pos"))
-             .where(F.col("_prev_pos").isNotNull()))
-    return (moves.groupBy("from_status", F.col("status").alias("to_status"))
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.count_distinct("id").alias("ids")))
-
-
 def settlement_latency(history: DataFrame, changes_feed: DataFrame) -> DataFrame:
     """Seconds from a core transaction's insert to its first successful update.
 
@@ -142,7 +130,7 @@ def run_orphan_core_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_core_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return core_status_transitions(cdc.change_history(_flat_changes(spark, tables_dir)))
+    return cdc.status_transitions(_flat_changes(spark, tables_dir))
 
 
 def run_settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,3 +132,16 @@ def test_core_state_as_of_law(spark, odd, changes):
     expected = brute.apply_sequentially([c for c in changes if c["pos"] <= p])
     got = {r.id: r for r in feeds.run_core_state_as_of(spark, odd, p).collect()}
     assert set(got) == set(expected)
+
+
+@pytest.mark.parametrize("segment", [3, 7, 64])
+def test_history_split_into_small_segments(spark, odd, changes, segment):
+    from ledgerline.operators import cdc, core_changes
+    from ledgerline.sources import tables
+    flat = core_changes.core_change_flatten(tables.core_changes(spark, odd))
+    expected = {(v["id"], v["pos"]): v["valid_to_pos"] for v in brute.history(changes)}
+    got = {(r.id, r.pos): r.valid_to_pos for r in cdc.change_history(flat, segment).collect()}
+    assert got == expected
+    whole = cdc.status_transitions(flat)
+    split = cdc.status_transitions(flat, segment)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
