@@ -52,14 +52,13 @@ def _typed(kind: str, text: Column) -> Column:
     return text
 
 
-def parse_card_messages(events: DataFrame, zone: str = "UTC",
-                        collapse: bool = True) -> DataFrame:
-    """Messages with typed card columns and a rejection ``reason``.
+def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Delivered messages with typed card columns and a rejection ``reason``.
 
     ``reason`` is null for valid messages.  Input columns ``pos``, ``feed``,
-    ``published_at`` and ``value`` are kept.  With ``collapse`` (batch use),
-    copies of a position are collapsed after parsing; a stream removes
-    redeliveries itself before parsing.
+    ``published_at`` and ``value`` are kept.  Copies are not collapsed here:
+    the batch outputs below collapse them on the columns they keep, and a
+    stream drops redeliveries before parsing.
     """
     parsed = events.select("pos", "feed", "published_at", "value",
                            J.parse(F.col("value")).alias("_v"))
@@ -103,19 +102,21 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC",
         *typed,
         utc.alias("utc_time"),
         J.first_failure(rules).alias("reason")))
-    return one_row_per_position(out) if collapse else out
+    return out
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:
     """Valid messages as warehouse card rows keyed by ``pos``, copies collapsed."""
     return (parsed.where(F.col("reason").isNull())
-            .select("pos", *CARD_ROW_COLUMNS))
+            .select("pos", *CARD_ROW_COLUMNS)
+            .transform(one_row_per_position))
 
 
 def card_rejects(parsed: DataFrame) -> DataFrame:
     """Refused messages with their feed, text and reason, one row per ``pos``."""
     return (parsed.where(F.col("reason").isNotNull())
-            .select("pos", "feed", "value", "reason"))
+            .select("pos", "feed", "value", "reason")
+            .transform(one_row_per_position))
 
 
 def card_flatten(events: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -137,6 +138,7 @@ def card_local_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
     parsed = parse_card_messages(events, zone)
     return (parsed.where(F.col("reason").isNull())
             .select("pos", "utc_time", "transaction_time")
+            .transform(one_row_per_position)
             .withColumn("offset_seconds",
                         ((F.unix_micros("transaction_time") - F.unix_micros("utc_time"))
                          / F.lit(1_000_000)).cast("int")))

@@ -34,11 +34,11 @@ CHANGE_COLUMNS = ["pos", "op_type"] + INSERT_KEYS
 APPLIED_OPS = ("I", "U")
 
 
-def parse_core_messages(changes: DataFrame, collapse: bool = True) -> DataFrame:
+def parse_core_messages(changes: DataFrame) -> DataFrame:
     """Every message with ``op_type``, typed row values, ``kind`` and ``reason``.
 
-    ``kind`` is ``apply`` (a valid I or U), ``reject`` or ``ignore``.  With
-    ``collapse`` (batch use) copies of one position become one row.
+    ``kind`` is ``apply`` (a valid I or U), ``reject`` or ``ignore``.  Copies
+    of one position are collapsed by the outputs below, on the columns they keep.
     """
     parsed = changes.select("pos", "feed", "published_at", "value",
                             J.parse(F.col("value")).alias("_v"))
@@ -95,19 +95,21 @@ def parse_core_messages(changes: DataFrame, collapse: bool = True) -> DataFrame:
     out = evaluate_once(
         texts.select("pos", "feed", "published_at", "value", "op_type", *typed,
                      kind.alias("kind"), reason.alias("reason")))
-    return one_row_per_position(out) if collapse else out
+    return out
 
 
 def change_rows(parsed: DataFrame) -> DataFrame:
     """Valid inserts and updates, one per ``pos``."""
     return (parsed.where(F.col("kind") == "apply")
-            .select(*CHANGE_COLUMNS))
+            .select(*CHANGE_COLUMNS)
+            .transform(one_row_per_position))
 
 
 def change_rejects(parsed: DataFrame) -> DataFrame:
     """Unreadable messages and invalid inserts or updates, one per ``pos``."""
     return (parsed.where(F.col("kind") == "reject")
-            .select("pos", "value", "reason"))
+            .select("pos", "value", "reason")
+            .transform(one_row_per_position))
 
 
 def core_change_flatten(changes: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Collapsing repeated deliveries of one message.
-
-Rows of a feed that share ``pos`` are copies of one message.  Collapsing them
-with an aggregate placed *after* parsing has two effects: the shuffle carries
-typed columns rather than JSON text, and filters on the computed columns
-(``reason`` and friends) stay above the aggregate.  Were they allowed to sink
-below the parsing projection, the optimizer would inline the parse into every
-reference of the filter and parse each message many times.
+"""Collapsing repeated deliveries of one message, and parsing exactly once.
+
+Rows of a feed that share ``pos`` are whole copies of one message, so after
+parsing (which is deterministic) they are still identical rows.  They are
+collapsed with ``distinct`` on just the columns a job needs: a hash aggregate
+that drops copies map-side, before the shuffle, and shuffles typed columns
+rather than JSON text.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_position(parsed: DataFrame, key: str = "pos") -> DataFrame:
-    """One row per ``key``; the copies are identical, so any copy will do."""
-    others = [c for c in parsed.columns if c != key]
-    return parsed.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others])
+def one_row_per_position(rows: DataFrame) -> DataFrame:
+    """Drop repeated copies: rows sharing a position are identical."""
+    return rows.distinct()
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def snapshot_elements(pages: DataFrame, state: str) -> DataFrame:
     plus unreadable pages with a null element.  Column ``readable`` tells which.
     """
     one = one_row_per_position(
-        pages.where(F.col("state") == state).select("page_id", "state", "body"), "page_id")
+        pages.where(F.col("state") == state).select("page_id", "state", "body"))
     parsed = one.select("page_id", "state",
                         F.try_variant_get(J.parse(F.col("body")), "$.all", "array<variant>")
                         .alias("_all"))

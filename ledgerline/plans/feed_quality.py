@@ -56,7 +56,7 @@ def late_card_events(card_events: DataFrame, lag: dt.timedelta = dt.timedelta(ho
     """Valid card events published more than ``lag`` after they happened."""
     parsed = card_ingest.parse_card_messages(card_events)
     rows = (parsed.where(F.col("reason").isNull())
-            .select("pos", "transaction_time", "published_at"))
+            .select("pos", "transaction_time", "published_at").distinct())
     delay = seconds_between(F.col("published_at"), F.col("transaction_time"))
     return (rows.where(delay > F.lit(lag.total_seconds()))
             .select("pos", "transaction_time", "published_at", delay.alias("delay_seconds"),

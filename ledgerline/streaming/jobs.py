@@ -45,7 +45,7 @@ def start_card_ingest(stream: DataFrame, out_root: str, zone: str = "UTC",
     deduped = without_redeliveries(stream, redelivery_window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = card_ingest.parse_card_messages(batch, zone, collapse=False).persist()
+        parsed = card_ingest.parse_card_messages(batch, zone).persist()
         try:
             valid = (parsed.where(F.col("reason").isNull())
                      .select(*CARD_TABLE_COLUMNS)
@@ -82,7 +82,7 @@ def start_core_state(stream: DataFrame, out_root: str):
     update mode each micro-batch emits the ids it changed, which are published
     as new rows of the state table.
     """
-    parsed = core_changes.parse_core_messages(stream, collapse=False)
+    parsed = core_changes.parse_core_messages(stream)
     latest = (parsed.where(F.col("kind") == "apply")
               .groupBy("id").agg(*cdc.latest_change_aggs()))
 
@@ -120,7 +120,7 @@ def core_state_table(spark: SparkSession, out_root: str) -> DataFrame:
 # Monitors -------------------------------------------------------------------------
 
 def _valid_cards(batch: DataFrame) -> DataFrame:
-    parsed = card_ingest.parse_card_messages(batch, collapse=False)
+    parsed = card_ingest.parse_card_messages(batch)
     return parsed.where(F.col("reason").isNull())
 
 
@@ -163,11 +163,11 @@ def reject_rate_partials(source_name: str):
     """Per-batch counts of messages, rejects and ignored messages per hour."""
     def partials(batch: DataFrame) -> DataFrame:
         if source_name == "card_events":
-            parsed = card_ingest.parse_card_messages(batch, collapse=False)
+            parsed = card_ingest.parse_card_messages(batch)
             rejected = F.col("reason").isNotNull()
             ignored = F.lit(False)
         else:
-            parsed = core_changes.parse_core_messages(batch, collapse=False)
+            parsed = core_changes.parse_core_messages(batch)
             rejected = F.col("kind") == "reject"
             ignored = F.col("kind") == "ignore"
         return (parsed.groupBy(F.lit(source_name).alias("source"),
@@ -197,14 +197,12 @@ def start_card_core_match(cards: DataFrame, changes: DataFrame, out_root: str,
     within ``bound`` of the card time.  No event-time watermark bounds the join
     state, so a late message on either side still finds its partner.
     """
-    c = card_ingest.parse_card_messages(without_redeliveries(cards, redelivery_window),
-                                        collapse=False)
+    c = card_ingest.parse_card_messages(without_redeliveries(cards, redelivery_window))
     c = c.where(F.col("reason").isNull() & F.col("occurrence_id").isNotNull()
                 & F.col("account_id").isNotNull()) \
         .select(F.col("pos").alias("card_pos"), F.col("occurrence_id").alias("c_occ"),
                 F.col("account_id").alias("c_acct"), F.col("transaction_time").alias("c_time"))
-    k = core_changes.parse_core_messages(without_redeliveries(changes, redelivery_window),
-                                         collapse=False)
+    k = core_changes.parse_core_messages(without_redeliveries(changes, redelivery_window))
     k = k.where((F.col("kind") == "apply") & (F.col("op_type") == "I")) \
         .select(F.col("pos").alias("core_pos"), F.col("occurrence_id").alias("k_occ"),
                 F.col("account_id").alias("k_acct"), "id",
@@ -228,7 +226,7 @@ def start_account_latest_balance(stream: DataFrame, out_root: str):
     ids are recomputed from the published state (only those accounts are
     read back, via a semi join) and published as new rows of the account table.
     """
-    parsed = core_changes.parse_core_messages(stream, collapse=False)
+    parsed = core_changes.parse_core_messages(stream)
     latest = (parsed.where(F.col("kind") == "apply")
               .groupBy("id").agg(*cdc.latest_change_aggs()))
     spark = stream.sparkSession
