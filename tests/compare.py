@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run by DuckDB, as multisets."""
+"""Comparing Spark results with plain SQL statements run by DuckDB, as multisets."""
 
 from __future__ import annotations
 
@@ -76,6 +76,6 @@ def assert_same(df, sql: str, tables_dir: str) -> None:
     columns, got = spark_rows(df)
     dates = {f.name for f in df.schema.fields if f.dataType.typeName() == "date"}
     expected = canon_rows(duck(sql, tables_dir), columns, dates)
-    assert len(got) == len(expected), f"{len(got)} rows, reference has {len(expected)}"
+    assert len(got) == len(expected), f"{len(got)} rows, the SQL statement gives {len(expected)}"
     diff = [(a, b) for a, b in zip(got, expected) if a != b]
     assert not diff, f"first differences: {diff[:3]}"

@@ -1,4 +1,4 @@
-"""Warehouse reports and analytics against their reference SQL, on two table sets.
+"""Warehouse reports and analytics against their plain SQL statements, on two table sets.
 
 The Spark plans are written differently from the SQL on purpose (aggregate
 before joining, ``max_by`` instead of row numbering, bucketed windows instead
@@ -68,7 +68,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_sql_statement(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), sql, tables_dir)
