@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import as_date
+from ..sinks import warehouse
 from ..sources import tables
 from .analytics import distinct_with_null
 from .reports import end_of_day_balance, last_row_per_account_day
@@ -70,6 +71,23 @@ def balance_rerun_replace(history: DataFrame, core: DataFrame, run_date) -> Data
     return kept.unionByName(end_of_day_balance(core, run_date))
 
 
+def rerun_balance_table(history_path: str, core: DataFrame, run_date) -> None:
+    """Rerun ``run_date`` into a balance table partitioned by ``transaction_date``.
+
+    Only the partition of ``run_date - 1`` is replaced; an empty result clears
+    it, and running twice leaves the same table.
+    """
+    day = as_date(run_date) - dt.timedelta(days=1)
+    warehouse.replace_date_partitions(end_of_day_balance(core, run_date), history_path, day,
+                                      column="transaction_date")
+
+
+def dedupe_balance_table(spark: SparkSession, table_root: str) -> str:
+    """Overwrite a versioned balance table with its distinct rows (a new version)."""
+    current = warehouse.read_current(spark, table_root)
+    return warehouse.replace_table(balance_history_dedupe(current), table_root)
+
+
 def balance_key_violations(history: DataFrame) -> DataFrame:
     """(date, account) groups with several rows, and every null-account group."""
     return (history.groupBy("transaction_date", "account_id")

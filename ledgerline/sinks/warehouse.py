@@ -87,23 +87,29 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_run_partitions(df: DataFrame, table_path: str, first, last=None) -> None:
-    """Make the ``run_date`` partitions ``first``..``last`` hold exactly ``df``'s rows.
+def replace_date_partitions(df: DataFrame, table_path: str, first, last=None,
+                            column: str = "run_date") -> None:
+    """Make the ``column`` partitions ``first``..``last`` hold exactly ``df``'s rows.
 
     Each date of the range is first overwritten with an empty partition (so
-    dates without rows are cleared too), then the result is appended by
-    ``run_date``.  ``df`` is computed once.
+    dates without rows are cleared too), then the rows are appended by
+    ``column``.  Other dates are untouched, and ``df`` is computed once.
     """
     spark = df.sparkSession
     d0 = as_date(first)
     d1 = as_date(last) if last is not None else d0
-    empty = spark.createDataFrame([], df.drop("run_date").schema)
+    empty = spark.createDataFrame([], df.drop(column).schema)
     day = d0
     while day <= d1:
-        empty.write.mode("overwrite").parquet(os.path.join(table_path, f"run_date={day.isoformat()}"))
+        empty.write.mode("overwrite").parquet(os.path.join(table_path, f"{column}={day.isoformat()}"))
         day += dt.timedelta(days=1)
-    (df.where(F.col("run_date").between(F.lit(d0), F.lit(d1)))
-     .write.mode("append").partitionBy("run_date").parquet(table_path))
+    (df.where(F.col(column).between(F.lit(d0), F.lit(d1)))
+     .write.mode("append").partitionBy(column).parquet(table_path))
+
+
+def replace_run_partitions(df: DataFrame, table_path: str, first, last=None) -> None:
+    """Replace the ``run_date`` partitions ``first``..``last`` of a report table."""
+    replace_date_partitions(df, table_path, first, last, "run_date")
 
 
 def replace_report_run(report: DataFrame, table_path: str, run_date) -> None:

@@ -174,3 +174,24 @@ def test_event_files_keep_order(spark, tmp_path):
     got = sorted((r.feed, r.seq, r.doc) for r in load_event_files(spark, str(folder)).collect())
     assert [(f, s) for f, s, _ in got] == [("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 0)]
     assert [json.loads(d) for _, _, d in got] == [{"k": 1}, "two", 3, {"k": {"n": None}}, {"x": "y"}]
+
+
+def test_balance_table_rerun_replaces_one_day(spark, odd, tmp_path):
+    path = str(tmp_path / "balances")
+    history = tables.balance_history(spark, odd)
+    history.write.partitionBy("transaction_date").parquet(path)
+    core = tables.wh_core(spark, odd)
+    for _ in range(2):
+        balances.rerun_balance_table(path, core, "2021-12-01")
+    stored = spark.read.parquet(path).select("transaction_date", "account_id", "current_balance")
+    expected = balances.balance_rerun_replace(history, core, "2021-12-01")
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_dedupe_balance_table(spark, odd, tmp_path):
+    root = str(tmp_path / "balance_table")
+    warehouse.replace_table(tables.balance_history(spark, odd), root)
+    balances.dedupe_balance_table(spark, root)
+    stored = warehouse.read_current(spark, root)
+    assert stored.count() == stored.distinct().count() == \
+        tables.balance_history(spark, odd).distinct().count()
