@@ -83,3 +83,8 @@ def shift_to_zone(ts: Column, zone: str) -> Column:
     instant, which is how the card stream turns event time into local time.
     """
     return F.from_utc_timestamp(ts, zone)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """A timestamp as fractional epoch seconds (microsecond precision)."""
+    return F.unix_micros(ts) / F.lit(1_000_000.0)

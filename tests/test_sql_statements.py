@@ -72,3 +72,16 @@ def test_matches_sql_statement(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_parameterised_sql_equals_dataframe_job(spark, sf01):
+    from ledgerline.plans import warehouse_sql
+    a = warehouse_sql.run_amount_report_sql(spark, sf01, "2021-11-20")
+    b = reports.run_amount_report(spark, sf01, "2021-11-20")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_amount_report_key_has_null_type_groups_only(spark, odd):
+    from ledgerline.plans import warehouse_sql
+    bad = warehouse_sql.run_amount_report_key_violations(spark, odd).collect()
+    assert all(r.transaction_type is None and r.rows == 1 for r in bad)
