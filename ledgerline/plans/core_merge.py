@@ -62,16 +62,15 @@ def run_core_state_incremental_merge(spark: SparkSession, tables_dir: str,
     raw = tables.core_changes(spark, tables_dir)
     if last_pos is None:
         last_pos = median_pos(raw)
-    changes = core_changes.core_change_flatten(raw)
     root = fresh_dir(spark, "core-merge")
     state_path = os.path.join(root, "state")
-    write_state(changes.where(F.col("pos") <= last_pos), state_path)
+    write_state(core_changes.core_change_flatten(raw.where(F.col("pos") <= last_pos)), state_path)
     top = int(raw.agg(F.max("pos")).first()[0] or last_pos)
     step = max(1, -(-(top - last_pos) // batches))
     lo = last_pos
     while lo < top:
         hi = min(top, lo + step)
-        merge_batch(spark, changes.where((F.col("pos") > lo) & (F.col("pos") <= hi)),
-                    state_path, root)
+        batch = raw.where((F.col("pos") > lo) & (F.col("pos") <= hi))
+        merge_batch(spark, core_changes.core_change_flatten(batch), state_path, root)
         lo = hi
     return read_state(spark, state_path)

@@ -60,7 +60,10 @@ def run_core_state_as_of(spark: SparkSession, tables_dir: str,
     raw = tables.core_changes(spark, tables_dir)
     if last_pos is None:
         last_pos = median_pos(raw)
-    return cdc.state_as_of(core_changes.core_change_flatten(raw), last_pos)
+    # Filtering the raw feed first lets the position bound reach the Parquet
+    # scan, so later messages are neither read nor parsed.
+    return cdc.current_state(core_changes.core_change_flatten(
+        raw.where(F.col("pos") <= F.lit(last_pos))))
 
 
 def run_core_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
