@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pytest
 
 from ledgerline.plans import feeds
 from ledgerline.streaming import jobs, queries
@@ -92,7 +91,6 @@ def test_account_latest_balance(spark, odd):
 
 def test_stream_resumes_from_checkpoint(spark, odd, tmp_path):
     # Landing files: the feed cut in three position ranges, delivered in two steps.
-    import datetime as dt
     from pyspark.sql import functions as F
     raw = spark.read.parquet(os.path.join(odd, "core_changes.parquet"))
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import snapshots
 from ledgerline.plans import balances, core_merge, feeds, reports, warehouse_jobs
-from ledgerline.sinks import messages, warehouse
+from ledgerline.sinks import warehouse
 from ledgerline.sources import tables
 from ledgerline.sources.event_files import load_event_files
 from tests import brute
