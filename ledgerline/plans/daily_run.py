@@ -1,69 +1,76 @@
 """The whole daily flow as one job.
 
-1. ingest both feeds: card messages become card rows (rejects quarantined),
-   core changes are applied to the current core state,
-2. refresh the warehouse card and core tables from the stream-state snapshot
-   pages (all-or-nothing versions, invalid elements quarantined),
-3. write the three reports for the run date into their run-date partitions,
-   replacing an earlier run of the same date.
+1. ingest both feeds: card messages become card rows partitioned by card day
+   (rejects quarantined), core changes are applied to the current core state,
+2. refresh the warehouse fact tables ``card`` and ``core`` from the
+   stream-state snapshot pages: each is written in full as a new version and
+   the catalog table is repointed only after the write committed; invalid
+   elements are quarantined,
+3. write the three reports for the run date into their ``run_date``
+   partitions with ``INSERT OVERWRITE``, replacing an earlier run of the date.
 
-Each intermediate result is written once and read back, so every later step
-starts from stored data rather than recomputing the feeds.
+Each intermediate result is written once and read back, so later steps start
+from stored data rather than recomputing the feeds.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import card_ingest, cdc, core_changes
 from ..functions.timeutil import utc_date
+from ..operators import card_ingest, cdc, core_changes, snapshots
 from ..session import fresh_dir
-from ..sinks import quarantine, warehouse
+from ..sinks import catalog, quarantine
 from ..sources import tables
 from . import reports
-from .warehouse_jobs import import_snapshots
 
 
 def daily_run(spark: SparkSession, tables_dir: str, out_root: str, run_date,
-              zone: str = "UTC") -> dict[str, str]:
-    """Run every step for ``run_date``; returns the paths written."""
-    paths = {name: os.path.join(out_root, name) for name in (
-        "feeds", "warehouse", "quarantine", "amount_report", "successful_transactions",
-        "end_of_day_balance")}
+              database: str = "dwh", zone: str = "UTC") -> dict[str, str]:
+    """Run every step for ``run_date``; returns the folders written."""
+    paths = {name: os.path.join(out_root, name) for name in ("feeds", "warehouse", "quarantine")}
     # 1. Feeds.
-    parsed_cards = card_ingest.parse_card_messages(tables.card_events(spark, tables_dir), zone)
-    parsed_cards.write.mode("overwrite").parquet(os.path.join(paths["feeds"], "card_parsed"))
-    parsed_cards = spark.read.parquet(os.path.join(paths["feeds"], "card_parsed"))
-    card_rows = card_ingest.card_rows(parsed_cards)
-    (card_rows.withColumn("card_day", utc_date(F.col("transaction_time")))
+    parsed_path = os.path.join(paths["feeds"], "card_parsed")
+    card_ingest.parse_card_messages(tables.card_events(spark, tables_dir), zone) \
+        .write.mode("overwrite").parquet(parsed_path)
+    parsed_cards = spark.read.parquet(parsed_path)
+    (card_ingest.card_rows(parsed_cards)
+     .withColumn("card_day", utc_date(F.col("transaction_time")))
      .write.mode("overwrite").partitionBy("card_day").parquet(os.path.join(paths["feeds"], "card")))
     quarantine.write_quarantine(card_ingest.card_rejects(parsed_cards),
                                 os.path.join(paths["quarantine"], "card_rejects"))
     parsed_core = core_changes.parse_core_messages(tables.core_changes(spark, tables_dir))
-    core_state = cdc.current_state(core_changes.change_rows(parsed_core))
-    core_state.write.mode("overwrite").parquet(os.path.join(paths["feeds"], "core_state"))
+    cdc.current_state(core_changes.change_rows(parsed_core)) \
+        .write.mode("overwrite").parquet(os.path.join(paths["feeds"], "core_state"))
     quarantine.write_quarantine(core_changes.change_rejects(parsed_core),
                                 os.path.join(paths["quarantine"], "core_rejects"))
     # 2. Warehouse refresh from the snapshot pages.
-    import_snapshots(tables.state_pages(spark, tables_dir), paths["warehouse"],
-                     paths["quarantine"])
-    card = warehouse.read_current(spark, os.path.join(paths["warehouse"], "card"))
-    core = warehouse.read_current(spark, os.path.join(paths["warehouse"], "core"))
+    catalog.create_warehouse_schema(spark, paths["warehouse"], database)
+    pages = tables.state_pages(spark, tables_dir)
+    catalog.refresh_fact_table(snapshots.card_snapshot_rows(pages), paths["warehouse"], "card",
+                               database)
+    catalog.refresh_fact_table(snapshots.core_snapshot_rows(pages), paths["warehouse"], "core",
+                               database)
+    quarantine.write_quarantine(snapshots.snapshot_rejects(pages),
+                                os.path.join(paths["quarantine"], "snapshot_rejects"))
+    card, core = spark.table(f"{database}.card"), spark.table(f"{database}.core")
     # 3. Reports for the run date.
-    warehouse.replace_report_run(reports.amount_report(card, core, run_date),
-                                 paths["amount_report"], run_date)
-    warehouse.replace_report_run(reports.successful_transactions(card, core, run_date),
-                                 paths["successful_transactions"], run_date)
-    warehouse.replace_report_run(reports.end_of_day_balance(core, run_date),
-                                 paths["end_of_day_balance"], run_date)
+    catalog.insert_report_run(reports.amount_report(card, core, run_date),
+                              f"{database}.amount_report", run_date)
+    catalog.insert_report_run(reports.successful_transactions(card, core, run_date),
+                              f"{database}.successful_transactions", run_date)
+    catalog.insert_report_run(reports.end_of_day_balance(core, run_date),
+                              f"{database}.end_of_day_balance", run_date)
     return paths
 
 
 def run_daily_run_end_to_end(spark: SparkSession, tables_dir: str,
                              run_date="2021-11-20") -> DataFrame:
-    """Run the daily flow into a fresh folder and return the amount report written."""
-    paths = daily_run(spark, tables_dir, fresh_dir(spark, "daily-run"), run_date)
-    return spark.read.parquet(paths["amount_report"])
+    """Run the daily flow into a fresh folder and database; return the amount report."""
+    database = f"dwh_{uuid.uuid4().hex[:8]}"
+    daily_run(spark, tables_dir, fresh_dir(spark, "daily-run"), run_date, database)
+    return spark.table(f"{database}.amount_report")
