@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.streaming.stateStore.providerClass":
@@ -29,6 +30,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    Enough partitions that none needs to exceed ``partition_bytes``; adaptive
+    execution then coalesces the small ones.  For 100 TB of feed data this is
+    about 400,000 - the figure to start a full backfill with.
+    """
+    return max(1, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
