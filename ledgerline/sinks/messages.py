@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # microseconds.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
 }
 

@@ -159,7 +159,7 @@ def test_publish_round_trip(spark, odd, tmp_path):
         assert set(msg) == set(rows[pos])
         for k, v in rows[pos].items():
             if k == "transaction_time":
-                assert msg[k].endswith("Z") and len(msg[k]) == 27
+                assert msg[k].endswith("+00:00") and len(msg[k]) == 32
             else:
                 assert msg[k] == v
 
