@@ -33,6 +33,31 @@ def node(variant: Column, path: str) -> Column:
     return F.try_variant_get(variant, path, "variant")
 
 
+def leaves_type(paths: list[str]) -> str:
+    """A struct type with a VARIANT leaf at each dotted path, e.g. "a.b" -> a.b.
+
+    Casting a JSON object to it reads all the paths in one pass over the
+    object: an absent key gives a SQL null leaf, a JSON null a variant null.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+        node[parts[-1]] = None
+
+    def render(node: dict) -> str:
+        fields = [f"`{k}`: " + ("variant" if v is None else render(v)) for k, v in node.items()]
+        return "struct<" + ", ".join(fields) + ">"
+    return render(tree)
+
+
+def leaves(variant: Column, root: str, paths: list[str]) -> Column:
+    """The struct of :func:`leaves_type` read from the object at ``root``."""
+    return F.try_variant_get(variant, root, leaves_type(paths))
+
+
 def is_object(variant: Column) -> Column:
     """True when the variant is a JSON object."""
     return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()

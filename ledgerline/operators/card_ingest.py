@@ -52,6 +52,13 @@ def _typed(kind: str, text: Column) -> Column:
     return text
 
 
+def _nested(struct: Column, path: str) -> Column:
+    col = struct
+    for part in path.split("."):
+        col = col.getField(part)
+    return col
+
+
 def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Delivered messages with typed card columns and a rejection ``reason``.
 
@@ -62,12 +69,15 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     parsed = events.select("pos", "feed", "published_at", "value",
                            J.parse(F.col("value")).alias("_v"))
-    nodes = parsed.select(
+    paths = [path for _, path, _, _ in CARD_FIELDS]
+    doc = parsed.select(
         "pos", "feed", "published_at", "value",
         F.col("_v").isNotNull().alias("_readable"),
         J.node(F.col("_v"), "$.fullDocument").isNotNull().alias("_has_doc"),
-        *[J.node(F.col("_v"), f"$.fullDocument.{path}").alias(f"_n_{name}")
-          for name, path, _, _ in CARD_FIELDS])
+        J.leaves(F.col("_v"), "$.fullDocument", paths).alias("_doc"))
+    nodes = doc.select(
+        "pos", "feed", "published_at", "value", "_readable", "_has_doc",
+        *[_nested(F.col("_doc"), path).alias(f"_n_{name}") for name, path, _, _ in CARD_FIELDS])
     texts = nodes.select(
         "pos", "feed", "published_at", "value", "_readable", "_has_doc",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CARD_FIELDS],

@@ -42,12 +42,14 @@ def parse_core_messages(changes: DataFrame) -> DataFrame:
     """
     parsed = changes.select("pos", "feed", "published_at", "value",
                             J.parse(F.col("value")).alias("_v"))
-    nodes = parsed.select(
+    row = parsed.select(
         "pos", "feed", "published_at", "value",
         (F.col("_v").isNotNull() & J.is_object(F.col("_v"))).alias("_object"),
         F.try_variant_get(F.col("_v"), "$.op_type", "string").alias("op_type"),
-        *[J.node(F.col("_v"), f"$.after.{key}").alias(f"_n_{name}")
-          for name, key, _, _ in CORE_FIELDS])
+        J.leaves(F.col("_v"), "$.after", [key for _, key, _, _ in CORE_FIELDS]).alias("_after"))
+    nodes = row.select(
+        "pos", "feed", "published_at", "value", "_object", "op_type",
+        *[F.col("_after").getField(key).alias(f"_n_{name}") for name, key, _, _ in CORE_FIELDS])
     texts = nodes.select(
         "pos", "feed", "published_at", "value", "_object", "op_type",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CORE_FIELDS],

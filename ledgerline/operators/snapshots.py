@@ -61,11 +61,13 @@ def _unwrap(node: Column) -> Column:
 
 def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
     """Typed warehouse columns and a rejection ``reason`` for each element."""
-    base = elements.where(F.col("readable"))
+    base = elements.where(F.col("readable")).select(
+        "page_id", "state", "element_index",
+        J.leaves(F.col("element"), "$", [name for name, _, _ in spec]).alias("_el"))
     nodes = base.select(
         "page_id", "state", "element_index",
-        *[(_unwrap(J.node(F.col("element"), f"$.{name}")) if unwrap_lists
-           else J.node(F.col("element"), f"$.{name}")).alias(f"_n_{name}")
+        *[(_unwrap(F.col("_el").getField(name)) if unwrap_lists
+           else F.col("_el").getField(name)).alias(f"_n_{name}")
           for name, _, _ in spec])
     texts = nodes.select(
         "page_id", "state", "element_index",
