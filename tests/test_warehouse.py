@@ -25,6 +25,25 @@ CORE_KINDS = {"id": "uuid", "transaction_date": "time", "transaction_type": "int
 CORE_LIMITS = {"status": 5, "transaction_code": 50, "occurrence_id": 100}
 
 
+def _typed_element(el, columns, kinds, unwrap):
+    """The warehouse row of a valid element, as a tuple in column order."""
+    if unwrap:
+        el = {k: (v[0] if isinstance(v, list) and len(v) == 1 else v) for k, v in el.items()}
+    out = []
+    for c in columns:
+        v = el.get(c)
+        kind = kinds.get(c)
+        if kind == "uuid":
+            out.append(v.lower())
+        elif kind == "time":
+            out.append(brute.epoch(v))
+        elif kind in ("int", "bigint"):
+            out.append(brute.whole(v, brute.BIGINT_RANGE)[1])
+        else:
+            out.append(brute.text_of(v))
+    return tuple(out)
+
+
 def _element_ok(el, kinds, limits, unwrap):
     if unwrap:
         el = {k: (v[0] if isinstance(v, list) and len(v) == 1 else v) for k, v in el.items()}
@@ -53,6 +72,7 @@ def test_snapshot_import_matches_rules(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     pages = pd.read_parquet(os.path.join(tables_dir, "state_pages.parquet")).drop_duplicates("page_id")
     expected = {"card": 0, "core": 0}
+    rows = {"card": [], "core": []}
     bad = set()
     for pid, state, body in zip(pages.page_id, pages.state, pages.body):
         doc = brute.loads(body)
@@ -66,6 +86,10 @@ def test_snapshot_import_matches_rules(spark, request, which):
                 else _element_ok(el, CORE_KINDS, CORE_LIMITS, True))
             if ok:
                 expected[state] += 1
+                if state == "card":
+                    rows["card"].append(_typed_element(el, tables.CARD_COLUMNS, CARD_KINDS, False))
+                else:
+                    rows["core"].append(_typed_element(el, tables.CORE_COLUMNS, CORE_KINDS, True))
             else:
                 bad.add((int(pid), i))
     sp = tables.state_pages(spark, tables_dir)
@@ -74,6 +98,14 @@ def test_snapshot_import_matches_rules(spark, request, which):
     got = {(r.page_id, r.element_index) for r in snapshots.snapshot_rejects(sp).collect()}
     assert got == bad
 
+    def plain(row):
+        return tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None
+                     and hasattr(v, "hour") else v for v in row)
+    card_rows = sorted(map(plain, snapshots.card_snapshot_rows(sp).collect()), key=repr)
+    core_rows = sorted(map(plain, snapshots.core_snapshot_rows(sp).collect()), key=repr)
+    assert card_rows == sorted(rows["card"], key=repr)
+    assert core_rows == sorted(rows["core"], key=repr)
+
 
 def test_import_replaces_tables_and_keeps_previous_on_failure(spark, odd, tmp_path):
     root = str(tmp_path)
