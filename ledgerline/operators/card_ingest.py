@@ -77,15 +77,17 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
         J.leaves(F.col("_v"), "$.fullDocument", paths).alias("_doc"))
     nodes = doc.select(
         "pos", "feed", "published_at", "value", "_readable", "_has_doc",
+        F.col("_doc").isNotNull().alias("_shaped"),
         *[_nested(F.col("_doc"), path).alias(f"_n_{name}") for name, path, _, _ in CARD_FIELDS])
     texts = nodes.select(
-        "pos", "feed", "published_at", "value", "_readable", "_has_doc",
+        "pos", "feed", "published_at", "value", "_readable", "_has_doc", "_shaped",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CARD_FIELDS],
         *[J.as_text(F.col(f"_n_{name}")).alias(f"_t_{name}") for name, *_ in CARD_FIELDS])
 
     rules: list[tuple[Column, str]] = [
         (F.col("_readable"), "value is not readable JSON"),
         (F.col("_has_doc"), "fullDocument is missing"),
+        (F.col("_shaped"), "fullDocument or a section of it is not a JSON object"),
     ]
     rules += [(F.col(f"_p_{name}"), f"key fullDocument.{path} is missing")
               for name, path, _, _ in CARD_FIELDS]

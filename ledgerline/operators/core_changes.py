@@ -49,15 +49,16 @@ def parse_core_messages(changes: DataFrame) -> DataFrame:
         J.leaves(F.col("_v"), "$.after", [key for _, key, _, _ in CORE_FIELDS]).alias("_after"))
     nodes = row.select(
         "pos", "feed", "published_at", "value", "_object", "op_type",
+        F.col("_after").isNotNull().alias("_shaped"),
         *[F.col("_after").getField(key).alias(f"_n_{name}") for name, key, _, _ in CORE_FIELDS])
     texts = nodes.select(
-        "pos", "feed", "published_at", "value", "_object", "op_type",
+        "pos", "feed", "published_at", "value", "_object", "op_type", "_shaped",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CORE_FIELDS],
         *[J.as_text(F.col(f"_n_{name}")).alias(f"_t_{name}") for name, *_ in CORE_FIELDS])
 
     is_insert = F.col("op_type") == F.lit("I")
     key_of = {name: key for name, key, _, _ in CORE_FIELDS}
-    rules: list[tuple[Column, str]] = []
+    rules: list[tuple[Column, str]] = [(F.col("_shaped"), "after is missing or not a JSON object")]
     for name in INSERT_KEYS:
         required = is_insert if name not in UPDATE_KEYS else F.lit(True)
         rules.append((~required | F.col(f"_p_{name}"), f"key after.{key_of[name]} is missing"))
