@@ -86,6 +86,9 @@ def test_core_changes_match_rules_and_sequential_state(spark, request, which):
     flat = {r["pos"]: r.asDict() for r in feeds.run_core_change_flatten(spark, tables_dir).collect()}
     rejects = {r["pos"] for r in feeds.run_core_change_rejects(spark, tables_dir).collect()}
     assert rejects == rejected
+    ignored = {int(p) for p in messages.pos} - set(flat) - rejects
+    assert all(brute.core_message(v)[0] == "ignore"
+               for p, v in zip(messages.pos, messages.value) if int(p) in ignored)
     assert set(flat) == {r["pos"] for r in applied}
     for row in applied:
         got = flat[row["pos"]]

@@ -143,14 +143,21 @@ def test_report_partition_rerun_and_empty_run(spark, sf01, tmp_path):
         reports.amount_report(card, core, "2021-11-21").count()
 
 
-def test_backfill_equals_daily_runs(spark, odd):
+@pytest.mark.parametrize("kind", ["amount", "successful", "balance"])
+def test_backfill_equals_daily_runs(spark, odd, kind):
     card, core = tables.wh_card(spark, odd), tables.wh_core(spark, odd)
     days = pd.date_range("2021-11-17", "2021-11-24").date
+    one_day = {"amount": lambda d: reports.amount_report(card, core, d),
+               "successful": lambda d: reports.successful_transactions(card, core, d),
+               "balance": lambda d: reports.end_of_day_balance(core, d)}[kind]
     daily = None
     for d in days:
-        part = reports.successful_transactions(card, core, d).withColumn("run_date", F.lit(d))
+        part = one_day(d).withColumn("run_date", F.lit(d))
         daily = part if daily is None else daily.unionByName(part)
-    back = reports.successful_backfill(card, core, days[0], days[-1])
+    back = {"amount": lambda: reports.amount_backfill(card, core, days[0], days[-1]),
+            "successful": lambda: reports.successful_backfill(card, core, days[0], days[-1]),
+            "balance": lambda: reports.balance_backfill(core, days[0], days[-1])}[kind]()
+    back = back.select(*daily.columns)
     assert back.exceptAll(daily).count() == 0 and daily.exceptAll(back).count() == 0
 
 
