@@ -18,13 +18,15 @@ def one_row_per_position(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, keep: str = "pos") -> DataFrame:
     """Keep the optimizer from re-deriving ``df``'s columns inside later filters.
 
     Filters are pushed down through projections by substituting the projected
     expressions; for columns derived from parsed JSON that would parse every
     message once per reference.  Passing the row through a one-element
     ``inline`` (a generator) ends the pushdown here, so each column is computed
-    once.  It needs no shuffle and works on streams as well as batches.
+    once.  It needs no shuffle and works on streams as well as batches.  Column
+    ``keep`` passes through unchanged, so a partitioning on it survives.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [c for c in df.columns if c != keep]
+    return df.select(F.col(keep), F.inline(F.array(F.struct(*[F.col(c) for c in others]))))

@@ -93,7 +93,8 @@ def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
             typed.append(t.alias(name))
     return evaluate_once(texts.select("page_id", "state", "element_index",
                                       F.col("_id_json_string").alias("element_id"),
-                                      *typed, J.first_failure(rules).alias("reason")))
+                                      *typed, J.first_failure(rules).alias("reason")),
+                         keep="page_id")
 
 
 def _typed_card(pages: DataFrame) -> DataFrame:

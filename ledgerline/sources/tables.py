@@ -84,17 +84,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, key: str = "pos") -> DataFrame:
     """Spread a scan that produced fewer splits than the cluster has cores.
 
     Parsing JSON messages is the costliest step per row.  A landing folder of
     many files already yields plenty of splits and is left alone (no shuffle);
     only a scan of very few large row groups is redistributed so that parsing
-    is not confined to one or two tasks.
+    is not confined to one or two tasks.  It is hashed on ``key``, so the
+    copies of a message meet in one task and collapsing them later needs no
+    second shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
