@@ -97,39 +97,44 @@ def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
                          keep="page_id")
 
 
-def _typed_card(pages: DataFrame) -> DataFrame:
-    return type_elements(snapshot_elements(pages, "card"), CARD_ELEMENT, unwrap_lists=False)
+SPECS = {"card": (CARD_ELEMENT, False, CARD_COLUMNS), "core": (CORE_ELEMENT, True, CORE_COLUMNS)}
 
 
-def _typed_core(pages: DataFrame) -> DataFrame:
-    return type_elements(snapshot_elements(pages, "core"), CORE_ELEMENT, unwrap_lists=True)
+def typed_state(pages: DataFrame, state: str) -> DataFrame:
+    """Every element (and unreadable page) of ``state`` with typed columns and ``reason``.
+
+    Unreadable pages appear once each with a null ``element_index``.
+    """
+    spec, unwrap, _ = SPECS[state]
+    elements = snapshot_elements(pages, state)
+    typed = type_elements(elements, spec, unwrap_lists=unwrap)
+    bad_pages = elements.where(~F.col("readable")).select(
+        "page_id", "state", "element_index", F.lit(None).cast("string").alias("element_id"),
+        F.lit("page is not a JSON object holding an array 'all'").alias("reason"))
+    return typed.unionByName(bad_pages, allowMissingColumns=True)
+
+
+def valid_rows(typed: DataFrame, state: str) -> DataFrame:
+    """Warehouse rows of the valid elements (elements are not de-duplicated)."""
+    return typed.where(F.col("reason").isNull()).select(*SPECS[state][2])
+
+
+def rejects(typed: DataFrame) -> DataFrame:
+    """Unreadable pages and invalid elements with where they came from."""
+    return typed.where(F.col("reason").isNotNull()).select(
+        "page_id", "state", "element_index", F.col("element_id").alias("id"), "reason")
 
 
 def card_snapshot_rows(pages: DataFrame) -> DataFrame:
     """Valid card elements as warehouse card rows (elements are not de-duplicated)."""
-    typed = _typed_card(pages)
-    return typed.where(F.col("reason").isNull()).select(*CARD_COLUMNS)
+    return valid_rows(typed_state(pages, "card"), "card")
 
 
 def core_snapshot_rows(pages: DataFrame) -> DataFrame:
     """Valid core elements as warehouse core rows (repeated ids stay separate)."""
-    typed = _typed_core(pages)
-    return typed.where(F.col("reason").isNull()).select(*CORE_COLUMNS)
+    return valid_rows(typed_state(pages, "core"), "core")
 
 
 def snapshot_rejects(pages: DataFrame) -> DataFrame:
-    """Unreadable pages and elements failing the warehouse types, per state."""
-    out = []
-    for state, typed_fn in (("card", _typed_card), ("core", _typed_core)):
-        elements = snapshot_elements(pages, state)
-        bad_pages = elements.where(~F.col("readable")).select(
-            "page_id", "state", "element_index", F.lit(None).cast("string").alias("id"),
-            F.lit("page is not a JSON object holding an array 'all'").alias("reason"))
-        typed = typed_fn(pages)
-        bad_elements = typed.where(F.col("reason").isNotNull()).select(
-            "page_id", "state", "element_index", F.col("element_id").alias("id"), "reason")
-        out += [bad_pages, bad_elements]
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    """Unreadable pages and elements failing the warehouse types, for both states."""
+    return rejects(typed_state(pages, "card")).unionByName(rejects(typed_state(pages, "core")))

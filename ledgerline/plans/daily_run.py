@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,15 @@ def daily_run(spark: SparkSession, tables_dir: str, out_root: str, run_date,
     # 2. Warehouse refresh from the snapshot pages.
     catalog.create_warehouse_schema(spark, paths["warehouse"], database)
     pages = tables.state_pages(spark, tables_dir)
-    catalog.refresh_fact_table(snapshots.card_snapshot_rows(pages), paths["warehouse"], "card",
-                               database)
-    catalog.refresh_fact_table(snapshots.core_snapshot_rows(pages), paths["warehouse"], "core",
-                               database)
-    quarantine.write_quarantine(snapshots.snapshot_rejects(pages),
-                                os.path.join(paths["quarantine"], "snapshot_rejects"))
+    for state in ("card", "core"):
+        typed = snapshots.typed_state(pages, state).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            catalog.refresh_fact_table(snapshots.valid_rows(typed, state), paths["warehouse"],
+                                       state, database)
+            quarantine.write_quarantine(snapshots.rejects(typed),
+                                        os.path.join(paths["quarantine"], "snapshot_rejects"))
+        finally:
+            typed.unpersist()
     card, core = spark.table(f"{database}.card"), spark.table(f"{database}.core")
     # 3. Reports for the run date.
     catalog.insert_report_run(reports.amount_report(card, core, run_date),

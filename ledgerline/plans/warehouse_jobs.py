@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import card_ingest, snapshots
@@ -23,13 +24,17 @@ def import_snapshots(pages: DataFrame, warehouse_root: str, quarantine_root: str
     """
     spark = pages.sparkSession
     warehouse.create_warehouse(spark, warehouse_root)
-    builders = {"card": snapshots.card_snapshot_rows, "core": snapshots.core_snapshot_rows}
     written = {}
     for state in states:
-        written[state] = warehouse.replace_table(builders[state](pages),
-                                                 os.path.join(warehouse_root, state))
-    quarantine.write_quarantine(snapshots.snapshot_rejects(pages),
-                                os.path.join(quarantine_root, "snapshot_rejects"))
+        # Typed once, used twice: the table and the quarantine.
+        typed = snapshots.typed_state(pages, state).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            written[state] = warehouse.replace_table(snapshots.valid_rows(typed, state),
+                                                     os.path.join(warehouse_root, state))
+            quarantine.write_quarantine(snapshots.rejects(typed),
+                                        os.path.join(quarantine_root, "snapshot_rejects"))
+        finally:
+            typed.unpersist()
     return written
 
 
