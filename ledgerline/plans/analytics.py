@@ -211,46 +211,57 @@ def core_duplicate_ids(core: DataFrame) -> DataFrame:
 
 
 def run_daily_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day: rows, amount, approvals, distinct cards."""
     return daily_account_activity(tables.wh_card(spark, tables_dir))
 
 
 def run_response_code_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and response code: rows, amount and share of the day."""
     return response_code_daily(tables.wh_card(spark, tables_dir))
 
 
 def run_terminal_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal and day: rows, amount, distinct cards, declines."""
     return terminal_daily_activity(tables.wh_card(spark, tables_dir))
 
 
 def run_top_accounts_by_amount(spark: SparkSession, tables_dir: str,
                                run_date="2021-11-20", k: int = 10) -> DataFrame:
+    """The k accounts with the largest card spending on a day."""
     return top_accounts_by_amount(tables.wh_card(spark, tables_dir), run_date, k)
 
 
 def run_account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: core rows by status and the latest transaction."""
     return account_status_summary(tables.wh_core(spark, tables_dir))
 
 
 def run_card_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card rows more than three deviations above their account mean."""
     return card_amount_outliers(tables.wh_card(spark, tables_dir))
 
 
 def run_card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card rows opening an hour with three or more uses of the card."""
     return card_velocity_alerts(tables.wh_card(spark, tables_dir))
 
 
 def run_card_core_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card and core records of each occurrence id, one-sided and inconsistent ones flagged."""
     return card_core_reconciliation(tables.wh_card(spark, tables_dir),
                                     tables.wh_core(spark, tables_dir))
 
 
 def run_card_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card: uses, accounts, terminals, first and last use, amount."""
     return card_usage_summary(tables.wh_card(spark, tables_dir))
 
 
 def run_warehouse_card_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card rows stored more than once under different ids."""
     return warehouse_card_duplicates(tables.wh_card(spark, tables_dir))
 
 
 def run_core_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core ids stored more than once and how their copies differ."""
     return core_duplicate_ids(tables.wh_core(spark, tables_dir))

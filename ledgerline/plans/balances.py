@@ -103,22 +103,27 @@ def balance_history_dedupe(history: DataFrame) -> DataFrame:
 
 def run_daily_balance_carry_forward(spark: SparkSession, tables_dir: str,
                                     first="2021-11-17", last="2021-12-31") -> DataFrame:
+    """Each account's balance at the end of every day of a range."""
     return daily_balance_carry_forward(tables.wh_core(spark, tables_dir), first, last)
 
 
 def run_balance_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing balance per active day and its change."""
     return balance_day_over_day(tables.wh_core(spark, tables_dir))
 
 
 def run_balance_rerun_replace(spark: SparkSession, tables_dir: str,
                               run_date="2021-12-01") -> DataFrame:
+    """The balance table after rerunning one date, that date replaced."""
     return balance_rerun_replace(tables.balance_history(spark, tables_dir),
                                  tables.wh_core(spark, tables_dir), run_date)
 
 
 def run_balance_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null accounts and repeated (date, account) keys of the balance table."""
     return balance_key_violations(tables.balance_history(spark, tables_dir))
 
 
 def run_balance_history_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance table without whole-row repeats."""
     return balance_history_dedupe(tables.balance_history(spark, tables_dir))

@@ -109,15 +109,18 @@ def hourly_card_volume(cards: DataFrame) -> DataFrame:
 # Jobs ------------------------------------------------------------------------
 
 def run_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions delivered more than once and whether copies differ."""
     return redelivered_messages(tables.card_events(spark, tables_dir),
                                 tables.core_changes(spark, tables_dir))
 
 
 def run_repeated_card_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical payloads sent at different positions."""
     return repeated_card_payloads(tables.card_events(spark, tables_dir))
 
 
 def run_late_card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events published long after they happened."""
     return late_card_events(tables.card_events(spark, tables_dir))
 
 
@@ -126,34 +129,41 @@ def _flat_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_orphan_core_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids with updates but no valid insert."""
     return orphan_core_updates(_flat_changes(spark, tables_dir))
 
 
 def run_core_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of status moves between consecutive versions."""
     return cdc.status_transitions(_flat_changes(spark, tables_dir))
 
 
 def run_settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from insert to first successful update."""
     return settlement_latency(cdc.change_history(_flat_changes(spark, tables_dir)),
                               tables.core_changes(spark, tables_dir))
 
 
 def run_hourly_card_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly events, amount and distinct accounts from the feed."""
     return hourly_card_volume(card_ingest.card_flatten(tables.card_events(spark, tables_dir)))
 
 
 def run_daily_amount_from_feeds(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
+    """The amount report from the raw feeds: flattened cards and the current core state."""
     cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir))
     return amount_report(cards, core_state(spark, tables_dir), run_date)
 
 
 def run_successful_from_feeds(spark: SparkSession, tables_dir: str,
                               run_date="2021-11-20") -> DataFrame:
+    """The successful-transactions report from the raw feeds."""
     cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir))
     return successful_transactions(cards, core_state(spark, tables_dir), run_date)
 
 
 def run_eod_balance_from_feeds(spark: SparkSession, tables_dir: str,
                                run_date="2021-12-01") -> DataFrame:
+    """End-of-day balances from the current core state of the change feed."""
     return end_of_day_balance(core_state(spark, tables_dir), run_date)

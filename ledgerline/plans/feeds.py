@@ -14,23 +14,28 @@ from ..sources import tables
 
 
 def run_card_flatten(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Valid card messages as typed card rows with a stable id, one per message position."""
     return card_ingest.card_flatten(tables.card_events(spark, tables_dir), zone)
 
 
 def run_card_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refused card message with the first rule it failed."""
     return card_ingest.card_event_rejects(tables.card_events(spark, tables_dir))
 
 
 def run_card_local_time(spark: SparkSession, tables_dir: str,
                         zone: str = "UTC") -> DataFrame:
+    """Card event time shifted into a configured time zone, with the offset."""
     return card_ingest.card_local_time(tables.card_events(spark, tables_dir), zone)
 
 
 def run_core_change_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid core inserts and updates as typed rows in feed order."""
     return core_changes.core_change_flatten(tables.core_changes(spark, tables_dir))
 
 
 def run_core_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable core messages and invalid inserts or updates, with a reason."""
     return core_changes.core_change_rejects(tables.core_changes(spark, tables_dir))
 
 
@@ -41,6 +46,7 @@ def core_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_core_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every core transaction (last insert patched by a newer update)."""
     return core_state(spark, tables_dir)
 
 
@@ -67,5 +73,6 @@ def run_core_state_as_of(spark: SparkSession, tables_dir: str,
 
 
 def run_core_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every applied version of each core transaction with its validity range."""
     return cdc.change_history(core_changes.core_change_flatten(
         tables.core_changes(spark, tables_dir)))

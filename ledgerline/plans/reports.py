@@ -209,51 +209,60 @@ def balance_backfill(core: DataFrame, first, last) -> DataFrame:
 
 def run_amount_report(spark: SparkSession, tables_dir: str,
                       run_date="2021-11-20") -> DataFrame:
+    """Per account and core type: count and sum of the day's card rows paired with core rows."""
     return amount_report(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
                          run_date)
 
 
 def run_amount_report_by_occurrence(spark: SparkSession, tables_dir: str,
                                     run_date="2021-11-20") -> DataFrame:
+    """The same, pairing only card and core rows of one transaction."""
     return amount_report_by_occurrence(tables.wh_card(spark, tables_dir),
                                        tables.wh_core(spark, tables_dir), run_date)
 
 
 def run_successful_transactions(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
+    """Recent card rows of accounts with a successful core row, one per pairing."""
     return successful_transactions(tables.wh_card(spark, tables_dir),
                                    tables.wh_core(spark, tables_dir), run_date)
 
 
 def run_successful_accounts(spark: SparkSession, tables_dir: str,
                             run_date="2021-11-20") -> DataFrame:
+    """Distinct account numbers and days of the last three days with such activity."""
     return successful_accounts(tables.wh_card(spark, tables_dir),
                                tables.wh_core(spark, tables_dir), run_date)
 
 
 def run_end_of_day_balance(spark: SparkSession, tables_dir: str,
                            run_date="2021-12-01") -> DataFrame:
+    """Each account's last core balance on the previous day."""
     return end_of_day_balance(tables.wh_core(spark, tables_dir), run_date)
 
 
 def run_card_core_wide(spark: SparkSession, tables_dir: str,
                        run_date="2021-11-20") -> DataFrame:
+    """Card rows of a day beside every core row of their account, prefixed columns."""
     return card_core_wide(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
                           run_date)
 
 
 def run_amount_backfill(spark: SparkSession, tables_dir: str,
                         first="2021-11-17", last="2021-12-31") -> DataFrame:
+    """The amount report for every run date from ``first`` to ``last`` in one job."""
     return amount_backfill(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
                            first, last)
 
 
 def run_successful_backfill(spark: SparkSession, tables_dir: str,
                             first="2021-11-17", last="2021-12-31") -> DataFrame:
+    """The successful-transactions report for every run date of a range in one job."""
     return successful_backfill(tables.wh_card(spark, tables_dir),
                                tables.wh_core(spark, tables_dir), first, last)
 
 
 def run_balance_backfill(spark: SparkSession, tables_dir: str,
                          first="2021-11-17", last="2021-12-31") -> DataFrame:
+    """End-of-day balances for every run date of a range in one job."""
     return balance_backfill(tables.wh_core(spark, tables_dir), first, last)

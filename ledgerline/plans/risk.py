@@ -87,8 +87,10 @@ def terminal_decline_spikes(card: DataFrame, min_rows: int = 5, min_history: int
 
 
 def run_duplicate_card_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A payment repeating card, amount and payee within 10 minutes under another occurrence id."""
     return duplicate_card_payments(tables.wh_card(spark, tables_dir))
 
 
 def run_terminal_decline_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminal hours whose decline share jumps above the terminal's preceding day."""
     return terminal_decline_spikes(tables.wh_card(spark, tables_dir))

@@ -56,6 +56,7 @@ def run_warehouse_import_core(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_snapshot_type_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable pages and elements failing the warehouse types."""
     return snapshots.snapshot_rejects(tables.state_pages(spark, tables_dir))
 
 
@@ -67,6 +68,7 @@ def publish_card_rows(spark: SparkSession, tables_dir: str, folder: str) -> Data
 
 
 def run_event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid card rows published as keyless JSON messages with explicit nulls."""
     return publish_card_rows(spark, tables_dir, fresh_dir(spark, "card-messages"))
 
 

@@ -19,18 +19,21 @@ from .sources import feed_stream
 
 
 def run_card_stream_ingest(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Card feed appended once per position to the card table by card day."""
     out = fresh_dir(spark, "card-stream")
     jobs.run_card_ingest(spark, table_path(tables_dir, "card_events"), out, zone)
     return jobs.card_table(spark, out)
 
 
 def run_core_stream_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core state kept by a streaming aggregate and published per batch."""
     out = fresh_dir(spark, "core-stream")
     jobs.run_core_state(spark, table_path(tables_dir, "core_changes"), out)
     return jobs.core_state_table(spark, out)
 
 
 def run_stream_card_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-minute card volume and amount from the card stream."""
     out = fresh_dir(spark, "minute-counts")
     jobs.run_monitor(spark, table_path(tables_dir, "card_events"), out, "minute_counts",
                      jobs.minute_partials)
@@ -39,6 +42,7 @@ def run_stream_card_minute_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_stream_daily_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-account daily card totals from the card stream."""
     out = fresh_dir(spark, "account-totals")
     jobs.run_monitor(spark, table_path(tables_dir, "card_events"), out, "account_totals",
                      jobs.daily_account_partials)
@@ -47,6 +51,7 @@ def run_stream_daily_account_totals(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and hour: messages, rejects, ignored."""
     out = fresh_dir(spark, "reject-rate")
     result = None
     for source in ("card_events", "core_changes"):
@@ -60,6 +65,7 @@ def run_stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed position passed on exactly once."""
     out = fresh_dir(spark, "dedupe")
     jobs._run_until_caught_up(jobs.start_redelivery_dedupe(
         feed_stream(spark, table_path(tables_dir, "card_events")), out))
@@ -67,6 +73,7 @@ def run_stream_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_stream_card_core_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card events matched to core inserts within ten minutes."""
     out = fresh_dir(spark, "card-core-match")
     jobs._run_until_caught_up(jobs.start_card_core_match(
         feed_stream(spark, table_path(tables_dir, "card_events")),
@@ -75,6 +82,7 @@ def run_stream_card_core_match(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stream_account_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest balance per account from the core stream."""
     out = fresh_dir(spark, "account-balance")
     jobs._run_until_caught_up(jobs.start_account_latest_balance(
         feed_stream(spark, table_path(tables_dir, "core_changes")), out))
