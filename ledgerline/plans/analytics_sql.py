@@ -179,3 +179,18 @@ SELECT min(pos) AS first_pos, max(pos) AS last_pos, count(*)::BIGINT AS position
          AS seconds_apart
 FROM m GROUP BY value HAVING count(*) >= 2
 """
+
+ACCOUNT_DAILY_NET_FLOW_SQL = """
+WITH approved AS (
+  SELECT account_id, (transaction_time AT TIME ZONE 'UTC')::DATE AS balance_date,
+         count(*)::BIGINT AS approved_rows, sum(amount)::BIGINT AS approved_amount
+  FROM wh_card WHERE response_code = '00' AND account_id IS NOT NULL
+    AND transaction_time IS NOT NULL GROUP BY 1, 2),
+moves AS (""" + BALANCE_DAY_OVER_DAY_SQL + """)
+SELECT coalesce(a.account_id, m.account_id) AS account_id,
+       coalesce(a.balance_date, m.balance_date) AS balance_date,
+       coalesce(a.approved_rows, 0) AS approved_rows, a.approved_amount,
+       m.closing_balance, m.change AS balance_change
+FROM approved a FULL OUTER JOIN moves m
+  ON a.account_id = m.account_id AND a.balance_date = m.balance_date
+"""

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import as_date
+from ..functions.timeutil import as_date, utc_date
 from ..sinks import warehouse
 from ..sources import tables
 from .analytics import distinct_with_null
@@ -127,3 +127,32 @@ def run_balance_key_violations(spark: SparkSession, tables_dir: str) -> DataFram
 def run_balance_history_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance table without whole-row repeats."""
     return balance_history_dedupe(tables.balance_history(spark, tables_dir))
+
+
+def account_daily_net_flow(card: DataFrame, core: DataFrame) -> DataFrame:
+    """Per account and UTC day: approved card spending beside the balance movement.
+
+    Card side: rows and summed amounts of approved card transactions (response
+    code '00') of the day.  Core side: the day's closing balance and its change
+    from the previous active day.  Days present on either side appear; the
+    other side's columns are null.  Both sides are one row per (account, day)
+    before the full outer join.
+    """
+    approved = (card.where((F.col("response_code") == "00") & F.col("account_id").isNotNull()
+                           & F.col("transaction_time").isNotNull())
+                .groupBy("account_id",
+                         utc_date(F.col("transaction_time")).alias("balance_date"))
+                .agg(F.count(F.lit(1)).alias("approved_rows"),
+                     F.sum("amount").alias("approved_amount")))
+    moves = balance_day_over_day(core).select("account_id", "balance_date", "closing_balance",
+                                              "change")
+    return (approved.join(moves, ["account_id", "balance_date"], "full_outer")
+            .select("account_id", "balance_date",
+                    F.coalesce("approved_rows", F.lit(0)).alias("approved_rows"),
+                    "approved_amount", "closing_balance", F.col("change").alias("balance_change")))
+
+
+def run_account_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved card spending per account and day beside the closing-balance movement."""
+    return account_daily_net_flow(tables.wh_card(spark, tables_dir),
+                                  tables.wh_core(spark, tables_dir))

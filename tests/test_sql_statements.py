@@ -85,3 +85,8 @@ def test_amount_report_key_has_null_type_groups_only(spark, odd):
     from ledgerline.plans import warehouse_sql
     bad = warehouse_sql.run_amount_report_key_violations(spark, odd).collect()
     assert all(r.transaction_type is None and r.rows == 1 for r in bad)
+
+
+def test_account_daily_net_flow(spark, odd):
+    from tests.compare import assert_same
+    assert_same(balances.run_account_daily_net_flow(spark, odd), A.ACCOUNT_DAILY_NET_FLOW_SQL, odd)
