@@ -74,3 +74,51 @@ def run_core_state_incremental_merge(spark: SparkSession, tables_dir: str,
         merge_batch(spark, core_changes.core_change_flatten(batch), state_path, root)
         lo = hi
     return read_state(spark, state_path)
+
+
+# Change history ----------------------------------------------------------------
+
+def versions_as_changes(history: DataFrame) -> DataFrame:
+    """The applied changes behind stored versions, as typed change rows.
+
+    An insert version carries its whole row and an update version its three
+    fields, which is all that applying them again needs; updates that were
+    never applied cannot apply later either, since changes apply in position
+    order.
+    """
+    is_i = F.col("op_type") == "I"
+    return history.select(
+        "pos", "op_type", "id",
+        *[F.when(is_i, F.col(c)).alias(c) for c in cdc.KEPT_FIELDS if c != "transaction_date"],
+        "status", "transaction_code", "current_balance",
+        F.when(is_i, F.col("transaction_date")).alias("transaction_date"))
+
+
+def write_history(changes: DataFrame, history_path: str, buckets: int = BUCKETS) -> None:
+    """Write the version history of typed change rows, partitioned by id bucket."""
+    (cdc.change_history(changes).withColumn("bucket", _bucket(buckets=buckets))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(history_path))
+
+
+def extend_history(spark: SparkSession, new_changes: DataFrame, history_path: str,
+                   staging_root: str, buckets: int = BUCKETS) -> None:
+    """Append the versions of later changes and close the versions they supersede.
+
+    Only the id buckets touched by the new changes are read and rewritten: their
+    stored versions are turned back into changes, combined with the new ones,
+    and their history recomputed (which sets ``valid_to_pos`` of each previous
+    current version); the result replaces those bucket partitions.
+    """
+    touched = new_changes.select(_bucket(buckets=buckets).alias("bucket")).distinct()
+    stored = spark.read.parquet(history_path).join(touched, "bucket", "left_semi")
+    combined = versions_as_changes(stored).unionByName(
+        new_changes.select(*core_changes.CHANGE_COLUMNS))
+    staged = os.path.join(staging_root, f"history-{os.urandom(6).hex()}")
+    (cdc.change_history(combined).withColumn("bucket", _bucket(buckets=buckets))
+     .repartition("bucket").write.partitionBy("bucket").parquet(staged))
+    (spark.read.parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    return spark.read.parquet(history_path).select(*cdc.HISTORY_COLUMNS)

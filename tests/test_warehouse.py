@@ -234,3 +234,16 @@ def test_dedupe_balance_table(spark, odd, tmp_path):
     stored = warehouse.read_current(spark, root)
     assert stored.count() == stored.distinct().count() == \
         tables.balance_history(spark, odd).distinct().count()
+
+
+def test_extending_history_equals_full_history(spark, odd, tmp_path):
+    from ledgerline.operators import cdc, core_changes
+    changes = core_changes.core_change_flatten(tables.core_changes(spark, odd))
+    path = str(tmp_path / "history")
+    core_merge.write_history(changes.where("pos <= 1200"), path)
+    core_merge.extend_history(spark, changes.where("pos > 1200 and pos <= 2400"), path,
+                              str(tmp_path))
+    core_merge.extend_history(spark, changes.where("pos > 2400"), path, str(tmp_path))
+    got = core_merge.read_history(spark, path)
+    full = cdc.change_history(changes)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
