@@ -190,27 +190,39 @@ def start_redelivery_dedupe(stream: DataFrame, out_root: str,
 
 def start_card_core_match(cards: DataFrame, changes: DataFrame, out_root: str,
                           bound: dt.timedelta = dt.timedelta(minutes=10),
-                          redelivery_window: str = DEFAULT_REDELIVERY_WINDOW):
+                          redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
+                          state_horizon: dt.timedelta | None = None):
     """Writer of card events matched to core inserts of the same transaction.
 
     A stream-stream inner join on occurrence and account with the insert time
-    within ``bound`` of the card time.  No event-time watermark bounds the join
-    state, so a late message on either side still finds its partner.
+    within ``bound`` of the card time.  By default no event-time watermark
+    bounds the join state, so a late message on either side still finds its
+    partner, and the state grows with the feeds.  ``state_horizon`` trades
+    that for bounded state: partners must then also have been published
+    within the horizon of each other, and state older than the horizon is
+    dropped.
     """
     c = card_ingest.parse_card_messages(without_redeliveries(cards, redelivery_window))
     c = c.where(F.col("reason").isNull() & F.col("occurrence_id").isNotNull()
                 & F.col("account_id").isNotNull()) \
         .select(F.col("pos").alias("card_pos"), F.col("occurrence_id").alias("c_occ"),
-                F.col("account_id").alias("c_acct"), F.col("transaction_time").alias("c_time"))
+                F.col("account_id").alias("c_acct"), F.col("transaction_time").alias("c_time"),
+                F.col("published_at").alias("c_pub"))
     k = core_changes.parse_core_messages(without_redeliveries(changes, redelivery_window))
     k = k.where((F.col("kind") == "apply") & (F.col("op_type") == "I")) \
         .select(F.col("pos").alias("core_pos"), F.col("occurrence_id").alias("k_occ"),
                 F.col("account_id").alias("k_acct"), "id",
-                F.col("transaction_date").alias("k_time"))
+                F.col("transaction_date").alias("k_time"), F.col("published_at").alias("k_pub"))
     seconds = int(bound.total_seconds())
     cond = ((F.col("c_occ") == F.col("k_occ")) & (F.col("c_acct") == F.col("k_acct"))
             & (F.col("k_time") >= F.col("c_time") - F.expr(f"INTERVAL {seconds} SECONDS"))
             & (F.col("k_time") <= F.col("c_time") + F.expr(f"INTERVAL {seconds} SECONDS")))
+    if state_horizon is not None:
+        # Both sides already carry a watermark on broker time (set by the
+        # redelivery filter); a range on it lets the join drop old state.
+        horizon = int(state_horizon.total_seconds())
+        cond = cond & (F.col("k_pub") >= F.col("c_pub") - F.expr(f"INTERVAL {horizon} SECONDS")) \
+            & (F.col("k_pub") <= F.col("c_pub") + F.expr(f"INTERVAL {horizon} SECONDS"))
     matched = c.join(k, cond, "inner").select(
         "card_pos", "core_pos", F.col("c_occ").alias("occurrence_id"), "id",
         seconds_between(F.col("k_time"), F.col("c_time")).alias("lag_seconds"))

@@ -103,3 +103,18 @@ def test_stream_resumes_from_checkpoint(spark, odd, tmp_path):
             jobs.run_core_state(spark, os.path.join(landing, "*"), out, files_per_batch=1)
     jobs.run_core_state(spark, os.path.join(landing, "*"), out, files_per_batch=1)
     _same(jobs.core_state_table(spark, out), feeds.run_core_current(spark, odd))
+
+
+def test_card_core_match_with_bounded_state(spark, odd, tmp_path):
+    import datetime as dt
+    from ledgerline.sources.tables import table_path
+    from ledgerline.streaming.sources import feed_stream
+    out = str(tmp_path)
+    jobs._run_until_caught_up(jobs.start_card_core_match(
+        feed_stream(spark, table_path(odd, "card_events")),
+        feed_stream(spark, table_path(odd, "core_changes")), out,
+        state_horizon=dt.timedelta(days=30)))
+    bounded = spark.read.parquet(os.path.join(out, "card_core_match"))
+    exact = queries.run_stream_card_core_match(spark, odd)
+    assert bounded.exceptAll(exact).count() == 0
+    assert bounded.count() <= exact.count()
