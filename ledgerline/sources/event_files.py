@@ -19,7 +19,7 @@ def load_event_files(spark: SparkSession, path: str, feed_from_path: bool = True
     ``feed`` is the file's partition folder value ``feed=...`` when present,
     otherwise the file name.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
     if feed_from_path and "feed" in files.columns:
         feed = F.col("feed")
     else:
