@@ -88,13 +88,15 @@ def applied_versions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> Da
 
     The ordered scan over an id's changes is split into position segments:
 
-    1. within a segment, a running ``last`` finds the latest insert so far and
-       ``lead``/``lag`` find neighbouring applied changes;
-    2. per (id, segment) a small aggregate records the segment's last insert,
-       first and last applied change;
-    3. a window over those per-segment rows (one per segment, not per change)
-       carries the values across segment borders, and an equi-join on
-       (id, segment) brings them back.
+    1. one small aggregate per (id, segment) records the segment's last
+       insert, its first insert, its first and last change and the status of
+       its last change;
+    2. windows over those per-segment rows (one per segment, not per change)
+       carry across segment borders the latest earlier insert, the previous
+       applied version and the next applied change;
+    3. joined back on (id, segment), a running ``last`` within each segment
+       finds the insert each change applies to, and ``lead``/``lag`` find
+       neighbouring applied changes inside the segment.
 
     Columns: the change columns plus ``valid_to_pos`` and ``from_status`` /
     ``has_previous`` (the previous applied version of the id).
@@ -102,33 +104,40 @@ def applied_versions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> Da
     kept = F.struct(*[F.col(c) for c in KEPT_FIELDS])
     is_i = F.col("op_type") == "I"
     rows = changes.withColumn("_seg", F.floor(F.col("pos") / F.lit(segment)).cast("long"))
-    in_seg = Window.partitionBy("id", "_seg").orderBy("pos")
-    upto = in_seg.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_ins_here", F.last(F.when(is_i, kept), ignorenulls=True).over(upto))
 
     by_seg = Window.partitionBy("id").orderBy("_seg")
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    seg_inserts = (rows.groupBy("id", "_seg")
-                   .agg(F.max_by(kept, F.when(is_i, F.col("pos"))).alias("_seg_ins"))
-                   .withColumn("_ins_before", F.last("_seg_ins", ignorenulls=True).over(before))
-                   .select("id", "_seg", "_ins_before"))
-    rows = rows.join(seg_inserts, ["id", "_seg"], "inner")
-    applied = (rows.withColumn("_ins", F.coalesce("_ins_here", "_ins_before"))
-               .where(F.col("_ins").isNotNull()))
+    earlier = by_seg.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_seg.rowsBetween(1, Window.unboundedFollowing)
+    seg = (rows.groupBy("id", "_seg")
+           .agg(F.max_by(kept, F.when(is_i, F.col("pos"))).alias("_seg_ins"),
+                F.min(F.when(is_i, F.col("pos"))).alias("_first_i"),
+                F.min("pos").alias("_first_pos"),
+                F.max_by(F.struct(F.col("status")), F.col("pos")).alias("_last_status"))
+           .withColumn("_carry", F.last("_seg_ins", ignorenulls=True).over(earlier)))
+    # A change applies once some insert precedes it (in this or an earlier segment).
+    seg = seg.select(
+        "id", "_seg", "_carry",
+        F.when(F.col("_carry").isNotNull(), F.col("_first_pos"))
+        .otherwise(F.col("_first_i")).alias("_first_applied"),
+        F.when(F.col("_carry").isNotNull() | F.col("_first_i").isNotNull(),
+               F.col("_last_status")).alias("_last_applied"))
+    seg = seg.select(
+        "id", "_seg", "_carry",
+        F.first("_first_applied", ignorenulls=True).over(later).alias("_next_seg"),
+        F.last("_last_applied", ignorenulls=True).over(earlier).alias("_prev_seg"))
 
+    in_seg = Window.partitionBy("id", "_seg").orderBy("pos")
+    upto = in_seg.rowsBetween(Window.unboundedPreceding, 0)
+    joined = rows.join(seg, ["id", "_seg"], "inner")
+    applied = (joined.withColumn("_ins_here", F.last(F.when(is_i, kept), ignorenulls=True).over(upto))
+               .withColumn("_ins", F.coalesce("_ins_here", "_carry"))
+               .where(F.col("_ins").isNotNull()))
     applied = applied.select(
-        "id", "pos", "op_type", "_seg", "_ins", *UPDATED_FIELDS,
+        "id", "pos", "op_type", "_ins", "_next_seg", "_prev_seg", *UPDATED_FIELDS,
         F.lead("pos").over(in_seg).alias("_next_here"),
         F.lag("pos").over(in_seg).alias("_prev_here"),
         F.lag("status").over(in_seg).alias("_prev_status_here"))
-    seg_ends = (applied.groupBy("id", "_seg")
-                .agg(F.min("pos").alias("_first"),
-                     F.max_by(F.struct(F.col("status")), F.col("pos")).alias("_last"))
-                .select("id", "_seg",
-                        F.lead("_first").over(by_seg).alias("_next_seg"),
-                        F.lag("_last").over(by_seg).alias("_prev_seg")))
-    joined = applied.join(seg_ends, ["id", "_seg"], "inner")
-    return joined.select(
+    return applied.select(
         "id", "pos", "op_type",
         F.coalesce("_next_here", "_next_seg").alias("valid_to_pos"),
         *[F.col("_ins")[c].alias(c) for c in ["transaction_type", "account_id", "occurrence_id"]],
