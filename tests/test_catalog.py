@@ -49,3 +49,14 @@ def test_daily_run_writes_all_reports(spark, odd, tmp_path):
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
     assert spark.table(f"{db}.end_of_day_balance").count() == \
         reports.end_of_day_balance(core, "2021-11-20").count()
+
+
+def test_command_line_backfill(spark, odd, tmp_path):
+    from ledgerline.__main__ import _backfill
+    db = "dwh_cli"
+    _backfill(spark, odd, str(tmp_path), "2021-11-17", "2021-11-20", db)
+    card, core = tables.wh_card(spark, odd), tables.wh_core(spark, odd)
+    assert spark.table(f"{db}.end_of_day_balance").count() == \
+        reports.balance_backfill(core, "2021-11-17", "2021-11-20").count()
+    assert spark.table(f"{db}.successful_transactions").count() == \
+        reports.successful_backfill(card, core, "2021-11-17", "2021-11-20").count()
