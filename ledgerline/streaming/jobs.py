@@ -25,8 +25,23 @@ from .sources import DEFAULT_REDELIVERY_WINDOW, feed_stream, without_redeliverie
 CARD_TABLE_COLUMNS = ["pos"] + card_ingest.CARD_ROW_COLUMNS
 
 
-def _run_until_caught_up(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
+def run_until_caught_up(spark: SparkSession, writer,
+                        state_partitions: int | None = None) -> None:
+    """Start ``writer``, process everything available, and stop.
+
+    A new query fixes its number of state partitions when it first starts (a
+    restart reuses the number kept in its checkpoint).  By default that is the
+    cluster's total cores rather than the session's shuffle partitions, which
+    are sized for large batch shuffles; the session setting is restored once
+    the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -62,7 +77,7 @@ def start_card_ingest(stream: DataFrame, out_root: str, zone: str = "UTC",
 
 def run_card_ingest(spark: SparkSession, source: str, out_root: str, zone: str = "UTC",
                     files_per_batch: int | None = None) -> None:
-    _run_until_caught_up(start_card_ingest(feed_stream(spark, source, files_per_batch),
+    run_until_caught_up(spark, start_card_ingest(feed_stream(spark, source, files_per_batch),
                                            out_root, zone))
 
 
@@ -106,8 +121,10 @@ def start_core_rejects(stream: DataFrame, out_root: str):
 
 def run_core_state(spark: SparkSession, source: str, out_root: str,
                    files_per_batch: int | None = None) -> None:
-    _run_until_caught_up(start_core_state(feed_stream(spark, source, files_per_batch), out_root))
-    _run_until_caught_up(start_core_rejects(feed_stream(spark, source, files_per_batch), out_root))
+    run_until_caught_up(spark, start_core_state(feed_stream(spark, source, files_per_batch),
+                                                out_root))
+    run_until_caught_up(spark, start_core_rejects(feed_stream(spark, source, files_per_batch),
+                                                  out_root))
 
 
 def core_state_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -150,7 +167,7 @@ def daily_account_partials(batch: DataFrame) -> DataFrame:
 
 def run_monitor(spark: SparkSession, source: str, out_root: str, name: str, partials,
                 files_per_batch: int | None = None) -> None:
-    _run_until_caught_up(start_additive_monitor(
+    run_until_caught_up(spark, start_additive_monitor(
         feed_stream(spark, source, files_per_batch), out_root, name, partials))
 
 

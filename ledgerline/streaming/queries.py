@@ -67,7 +67,7 @@ def run_stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed position passed on exactly once."""
     out = fresh_dir(spark, "dedupe")
-    jobs._run_until_caught_up(jobs.start_redelivery_dedupe(
+    jobs.run_until_caught_up(spark, jobs.start_redelivery_dedupe(
         feed_stream(spark, table_path(tables_dir, "card_events")), out))
     return spark.read.parquet(os.path.join(out, "deduplicated"))
 
@@ -75,7 +75,7 @@ def run_stream_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFr
 def run_stream_card_core_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card events matched to core inserts within ten minutes."""
     out = fresh_dir(spark, "card-core-match")
-    jobs._run_until_caught_up(jobs.start_card_core_match(
+    jobs.run_until_caught_up(spark, jobs.start_card_core_match(
         feed_stream(spark, table_path(tables_dir, "card_events")),
         feed_stream(spark, table_path(tables_dir, "core_changes")), out))
     return spark.read.parquet(os.path.join(out, "card_core_match"))
@@ -84,7 +84,7 @@ def run_stream_card_core_match(spark: SparkSession, tables_dir: str) -> DataFram
 def run_stream_account_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest balance per account from the core stream."""
     out = fresh_dir(spark, "account-balance")
-    jobs._run_until_caught_up(jobs.start_account_latest_balance(
+    jobs.run_until_caught_up(spark, jobs.start_account_latest_balance(
         feed_stream(spark, table_path(tables_dir, "core_changes")), out))
     published = spark.read.parquet(os.path.join(out, "account_balance"))
     from .publish import latest_per_key

@@ -110,7 +110,7 @@ def test_card_core_match_with_bounded_state(spark, odd, tmp_path):
     from ledgerline.sources.tables import table_path
     from ledgerline.streaming.sources import feed_stream
     out = str(tmp_path)
-    jobs._run_until_caught_up(jobs.start_card_core_match(
+    jobs.run_until_caught_up(spark, jobs.start_card_core_match(
         feed_stream(spark, table_path(odd, "card_events")),
         feed_stream(spark, table_path(odd, "core_changes")), out,
         state_horizon=dt.timedelta(days=30)))
