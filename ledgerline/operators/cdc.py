@@ -129,7 +129,8 @@ def applied_versions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> Da
     in_seg = Window.partitionBy("id", "_seg").orderBy("pos")
     upto = in_seg.rowsBetween(Window.unboundedPreceding, 0)
     joined = rows.join(seg, ["id", "_seg"], "inner")
-    applied = (joined.withColumn("_ins_here", F.last(F.when(is_i, kept), ignorenulls=True).over(upto))
+    last_insert = F.last(F.when(is_i, kept), ignorenulls=True).over(upto)
+    applied = (joined.withColumn("_ins_here", last_insert)
                .withColumn("_ins", F.coalesce("_ins_here", "_carry"))
                .where(F.col("_ins").isNotNull()))
     applied = applied.select(

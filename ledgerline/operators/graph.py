@@ -44,8 +44,8 @@ def component_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         # Pointer jumping: take the label of the label when it is smaller.
         hop = step.select(F.col("account_id").alias("_lab"), F.col("_l").alias("_ll"))
         jumped = (step.join(hop, step["_l"] == hop["_lab"], "left")
-                  .select("account_id", F.least("_l", F.coalesce("_ll", "_l")).alias("component_id"),
-                          "_old")
+                  .select("account_id",
+                          F.least("_l", F.coalesce("_ll", "_l")).alias("component_id"), "_old")
                   .checkpoint())
         changed = jumped.where(F.col("component_id") != F.col("_old")).count()
         labels = jumped.select("account_id", "component_id")

@@ -80,13 +80,15 @@ def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
     for name, kind, limit in spec:
         t = F.col(f"_t_{name}")
         if kind == "uuid":
-            rules.append((F.col("_id_json_string").rlike(J.UUID_TEXT), f"{name} is absent, null or not UUID text"))
+            rules.append((F.col("_id_json_string").rlike(J.UUID_TEXT),
+                          f"{name} is absent, null or not UUID text"))
             typed.append(F.lower(F.col("_id_json_string")).alias(name))
         elif kind == "time":
             rules.append((J.numeric(t).isNotNull(), f"{name} is absent, null or not numeric"))
             typed.append(J.epoch_to_timestamp(t).alias(name))
         elif kind in ("int", "bigint"):
-            rules.append((J.whole_number_ok(t, kind), f"{name} is not a whole number within {kind} range"))
+            rules.append((J.whole_number_ok(t, kind),
+                          f"{name} is not a whole number within {kind} range"))
             typed.append(J.whole_number(t, kind).alias(name))
         else:
             rules.append((J.length_ok(t, limit), f"{name} is longer than {limit} characters"))

@@ -108,7 +108,8 @@ def card_amount_outliers(card: DataFrame, min_rows: int = 20, sigmas: float = 3.
     return (card.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
             .select("id", "account_id", "amount")
             .join(stats, "account_id", "inner")
-            .where(F.col("amount") > F.col("account_mean") + F.lit(sigmas) * F.col("account_stddev"))
+            .where(F.col("amount")
+                   > F.col("account_mean") + F.lit(sigmas) * F.col("account_stddev"))
             .select("id", "account_id", "amount", "account_mean", "account_stddev"))
 
 

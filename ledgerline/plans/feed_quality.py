@@ -30,8 +30,9 @@ def redelivered_messages(card_events: DataFrame, core_feed: DataFrame) -> DataFr
         return (df.groupBy("pos")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("feed").alias("feed"),
-                     (F.count_distinct("feed", "published_at", F.coalesce("value", F.lit("\u0000null")))
-                      > 1).alias("differing"))
+                     # A struct keeps rows with a null value countable.
+                     (F.count_distinct(F.struct("feed", "published_at", "value")) > 1)
+                     .alias("differing"))
                 .where(F.col("copies") > 1)
                 .select(F.lit(source).alias("source"), "pos", "feed", "copies", "differing"))
     return one(card_events, "card_events").unionByName(one(core_feed, "core_changes"))
@@ -52,7 +53,8 @@ def repeated_card_payloads(card_events: DataFrame) -> DataFrame:
                     seconds_between(F.col("_last_at"), F.col("_first_at")).alias("seconds_apart")))
 
 
-def late_card_events(card_events: DataFrame, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def late_card_events(card_events: DataFrame,
+                     lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Valid card events published more than ``lag`` after they happened."""
     parsed = card_ingest.parse_card_messages(card_events)
     rows = (parsed.where(F.col("reason").isNull())
