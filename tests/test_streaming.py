@@ -118,3 +118,14 @@ def test_card_core_match_with_bounded_state(spark, odd, tmp_path):
     exact = queries.run_stream_card_core_match(spark, odd)
     assert bounded.exceptAll(exact).count() == 0
     assert bounded.count() <= exact.count()
+
+
+def test_stream_start_keeps_session_shuffle_setting(spark, odd, tmp_path):
+    from ledgerline.sources.tables import table_path
+    from ledgerline.streaming.sources import feed_stream
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run_until_caught_up(spark, jobs.start_redelivery_dedupe(
+        feed_stream(spark, table_path(odd, "card_events")), str(tmp_path)), state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.read.parquet(os.path.join(str(tmp_path), "deduplicated")).count() == \
+        pd.read_parquet(os.path.join(odd, "card_events.parquet")).pos.nunique()
