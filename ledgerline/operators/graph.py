@@ -1,12 +1,12 @@
-"""Connected components of accounts that share cards, with DataFrame joins.
+"""Connected components, such as accounts that share cards, with DataFrame joins.
 
 Accounts and cards form a bipartite graph.  Each round sends the smallest
 known account label from accounts to their cards and back, then lets every
 account adopt its label's own label (pointer jumping), which roughly halves
 the remaining distance per round.  Every round is two aggregations and a join,
 its result is checkpointed into the shared checkpoint folder so lineage stays
-short, and the loop ends when no label changes.  Only a count per round comes
-back to the driver.
+short, and the loop ends when no label changes.  Only whether a
+label changed comes back to the driver.
 """
 
 from __future__ import annotations
@@ -26,32 +26,28 @@ def account_card_links(card: DataFrame) -> DataFrame:
     return pairs.join(shared, "card_no", "left_semi")
 
 
-def component_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(account_id, component_id)``: the smallest account id of each component."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.select("account_id").distinct() \
-        .withColumn("component_id", F.col("account_id")).checkpoint()
-    for _ in range(max_rounds):
-        card_label = (links.join(labels, "account_id")
-                      .groupBy("card_no").agg(F.min("component_id").alias("_cl")))
-        spread = (links.join(card_label, "card_no")
-                  .groupBy("account_id").agg(F.min("_cl").alias("_l")))
-        own = labels.select("account_id", F.col("component_id").alias("_old"))
-        step = spread.join(own, "account_id").select(
-            "account_id", F.least("_l", "_old").alias("_l"), "_old")
+def component_labels(links: DataFrame, node: str = "account_id",
+                     hub: str = "card_no") -> DataFrame:
+    """``(node, component_id)``: the smallest node of each connected component.
+
+    ``links`` pairs nodes with the hubs they share.  Rounds go on until no label changes.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(node, hub).checkpoint()
+    labels = links.select(node).distinct().withColumn("component_id", F.col(node)).checkpoint()
+    while True:
+        hub_label = links.join(labels, node).groupBy(hub).agg(F.min("component_id").alias("_cl"))
+        spread = links.join(hub_label, hub).groupBy(node).agg(F.min("_cl").alias("_l"))
+        own = labels.select(node, F.col("component_id").alias("_old"))
+        step = spread.join(own, node).select(node, F.least("_l", "_old").alias("_l"), "_old")
         # Pointer jumping: take the label of the label when it is smaller.
-        hop = step.select(F.col("account_id").alias("_lab"), F.col("_l").alias("_ll"))
+        hop = step.select(F.col(node).alias("_lab"), F.col("_l").alias("_ll"))
         jumped = (step.join(hop, step["_l"] == hop["_lab"], "left")
-                  .select("account_id",
-                          F.least("_l", F.coalesce("_ll", "_l")).alias("component_id"), "_old")
+                  .select(node, F.least("_l", F.coalesce("_ll", "_l")).alias("component_id"), "_old")
                   .checkpoint())
-        changed = jumped.where(F.col("component_id") != F.col("_old")).count()
-        labels = jumped.select("account_id", "component_id")
-        if changed == 0:
+        labels = jumped.select(node, "component_id")
+        if jumped.where(F.col("component_id") != F.col("_old")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def card_sharing_components(card: DataFrame) -> DataFrame:
