@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .joins import set_aside
+from .spans import merge_spans
 from .textarrays import (NOT_ALPHANUMERIC, Words, gram_codes, map_batches, sequence_codes, slices, split_words)
 
 WINDOW_WORDS = 10
@@ -200,15 +201,6 @@ def _matcher(block) -> object:
     return run
 
 
-def merge_spans(low: np.ndarray, high: np.ndarray) -> list[dict[str, int]]:
-    """Join overlapping and touching half-open spans."""
-    order = np.argsort(low, kind="stable")
-    low, high = low[order], np.maximum.accumulate(high[order])
-    new = np.append(True, low[1:] > high[:-1])
-    ends = np.append(np.flatnonzero(new)[1:] - 1, len(low) - 1)
-    return [{"first": int(a), "last": int(b)} for a, b in zip(low[new], high[ends])]
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame,
                        columns: Sequence[str] | None = None, window: int = WINDOW_WORDS,
                        shingle: int = SHINGLE_WORDS, block_rows: int = BLOCK_ROWS) -> DataFrame:

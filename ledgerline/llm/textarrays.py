@@ -62,6 +62,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def prefix_codes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ``data[start:end]`` for many spans at once, from running sums."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, _U)
+    np.cumsum(_BYTE_CODES[data] * up[:-1], out=total[1:])
+    return lambda start, end: mix(
+        (total[end] - total[start]) * down[start] + (end - start).astype(_U))
+
+
 @dataclass
 class Slice:
     """Some documents of a batch: their bytes, and where each one starts."""
@@ -123,11 +132,7 @@ def split_words(part: Slice, breaks: np.ndarray, lower: bool = True) -> Words:
         first, last = part.offsets[filled], part.offsets[filled + 1] - 1
         opens[first], closes[last] = inside[first], inside[last]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE_CODES[data] * up[:-1], out=total[1:])
-    code = mix((total[end] - total[start]) * down[start] + (end - start).astype(_U))
-    return Words(start, end, code, np.searchsorted(start, part.offsets))
+    return Words(start, end, prefix_codes(data)(start, end), np.searchsorted(start, part.offsets))
 
 
 def gram_codes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
