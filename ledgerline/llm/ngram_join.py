@@ -4,10 +4,11 @@ Documents and shingles form a sparse incidence matrix M, and M times its transpo
 the overlap of every two documents.  Only overlaps of at least 80% matter, which allows to
 multiply small blocks of M alone and still miss no link:
 
-1. **Columns.**  Shingles are put in one order for all documents, common ones last.  Two
-   sets of sizes a <= b that link must share one of the first ``a - 0.8 a + 1`` shingles of
-   each.  Only these are shuffled, and texts that share one are put in a group, where sizes
-   further apart than 80% end a group.  Common shingles matter only to texts made of them.
+1. **Columns.**  Shingles are put in one order for all documents: those of rare words first,
+   those of frequent words later, and those that are known to be common last.  Two sets of
+   sizes a <= b that link must share one of the first ``a - 0.8 a + 1`` shingles of each.
+   Only these are shuffled, and texts that share one are put in a group, where sizes further
+   apart than 80% end a group.  Common shingles matter only to texts made of them.
 2. **Blocks.**  Each group's texts are brought together once.  A group of more than
    ``BLOCK_DOCS`` texts is cut into blocks, and every two blocks are multiplied by
    themselves, so no task holds more than two blocks.
@@ -37,30 +38,41 @@ from .textarrays import (WHITE_SPACE, Slice, Words, gram_codes, map_batches, seq
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BLOCK_DOCS = 512
-COMMON_USES = 20
-COMMON_SHINGLES = 1 << 18
+COMMON_USES = 4
+COMMON_SHINGLES = 1 << 19
+COMMON_WORDS = 1 << 16
 _COLUMNS = 4096
 
 
-def shingle_sets(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Document and hash of each distinct five-word shingle, in order of documents.
-
-    A text of fewer words has one shingle, all of it; a text without words has none.
-    """
-    words: Words = split_words(part, WHITE_SPACE)
+def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first word and hash of every shingle, repeats included."""
     code, at = gram_codes(words, SHINGLE_WORDS)
-    docs, codes = [words.doc[at]], [code]
+    docs, places, codes = [words.doc[at]], [at], [code]
     for n in range(1, SHINGLE_WORDS):
         short = np.flatnonzero(words.counts == n)
         docs.append(short)
+        places.append(words.first[short])
         codes.append(sequence_codes(words.code, words.first[short], n) if len(short) else code[:0])
-    doc, code = np.concatenate(docs), np.concatenate(codes)
-    order = np.argsort(code)
-    order = order[np.argsort(doc[order], kind="stable")]
+    return np.concatenate(docs), np.concatenate(places), np.concatenate(codes)
+
+
+def _distinct(doc: np.ndarray, code: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """One row of each document's equal shingles, by document and place in the common order."""
+    order = np.lexsort((code, place, doc)) if place is not code else np.lexsort((code, doc))
     doc, code = doc[order], code[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (code[1:] != code[:-1])
-    return doc[new], code[new]
+    return order[new]
+
+
+def shingle_sets(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Document and hash of each distinct five-word shingle, in order of documents.
+
+    A text of fewer words has one shingle, all of it; a text without words has none.
+    """
+    doc, _, code = _shingles(split_words(part, WHITE_SPACE))
+    rows = _distinct(doc, code, code)
+    return doc[rows], code[rows]
 
 
 def linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -68,53 +80,86 @@ def linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (overlap > 0) & (100 * overlap >= SIMILARITY_PERCENT * (a + b - overlap))
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
-    """Hashes of widely used shingles, the most used last.
-
-    Every task adds up shingles that three documents of a batch share, and the sums tell
-    which are common overall.  The list only orders shingles, so a shingle that is missing
-    from it, or from its ``COMMON_SHINGLES`` places, costs time but no link.
+class CommonOrder:
+    """Places shingles in one order for all documents, from likely rare to common."""
+
+    def __init__(self, shingles: np.ndarray, words: np.ndarray, levels: np.ndarray) -> None:
+        self.rank = np.argsort(shingles)
+        self.shingles = shingles[self.rank]
+        by_code = np.argsort(words)
+        self.words, self.levels = words[by_code], levels[by_code]
+
+    def place(self, words: Words, at: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Sort key of each shingle; it depends on the shingle's words alone."""
+        level = np.zeros(len(words.code) + SHINGLE_WORDS, np.uint64)
+        if len(self.words):
+            known = np.minimum(np.searchsorted(self.words, words.code), len(self.words) - 1)
+            level[:len(known)] = np.where(self.words[known] == words.code, self.levels[known], 0)
+        total = np.zeros(len(at), np.uint64)
+        full = words.first[words.doc[at] + 1] - at >= SHINGLE_WORDS
+        for i in range(SHINGLE_WORDS):
+            total += level[at + i]
+        place = np.where(full, total, 0).astype(np.uint64) << np.uint64(54) | code >> np.uint64(10)
+        if len(self.shingles):
+            known = np.minimum(np.searchsorted(self.shingles, code), len(self.shingles) - 1)
+            common = self.shingles[known] == code
+            place[common] = np.uint64(1 << 63) + self.rank[known[common]].astype(np.uint64)
+        return place
+
+
+def common_order(texts: DataFrame) -> CommonOrder:
+    """Learn from all texts which words and shingles are common.
+
+    Every task adds up what a batch uses several times, and the sums tell what is common
+    overall.  Both lists only order shingles.  A shingle missing from them, or from their
+    bounded number of places, costs time but no link.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch.column("text"), 8 << 20):
-                column = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), piece.n, [None, pa.py_buffer(piece.offsets.copy()),
-                                                 pa.py_buffer(piece.data)])
-                codes = np.sort(np.concatenate([shingle_sets(p)[1] for p in slices(column)]))
-                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else codes
-                uses = np.diff(np.append(first, len(codes)).astype(np.int64))
-                often = uses > 2
+            codes: dict[str, list[np.ndarray]] = {"word": [], "shingle": []}
+            for part in slices(batch.column("text")):
+                words = split_words(part, WHITE_SPACE)
+                codes["word"].append(words.code)
+                doc, _, code = _shingles(words)
+                codes["shingle"].append(code[_distinct(doc, code, code)])
+            for kind, least in (("word", 8), ("shingle", 2)):
+                code = np.sort(np.concatenate(codes.pop(kind)))
+                first = np.flatnonzero(np.diff(code, prepend=~code[:1]) != 0)
+                uses = np.diff(np.append(first, len(code)))
+                often = uses >= least
                 yield pa.RecordBatch.from_pydict({
-                    "code": codes[first.astype(np.int64)][often].view(np.int64), "uses": uses[often]})
+                    "kind": [kind] * int(often.sum()), "code": code[first[often]].view(np.int64),
+                    "uses": uses[often]}, schema=pa.schema(
+                        [("kind", pa.string()), ("code", pa.int64()), ("uses", pa.int64())]))
 
-    found = (texts.select("text").mapInArrow(count, "code long, uses long")
-             .groupBy("code").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= COMMON_USES)
-             .orderBy(F.desc("uses"), "code").limit(COMMON_SHINGLES).toPandas())
-    return found["code"].to_numpy(np.int64).view(np.uint64)[::-1]
+    ensure_checkpoint_dir(texts.sparkSession)
+    counts = (texts.select("text").mapInArrow(count, "kind string, code long, uses long")
+              .groupBy("kind", "code").agg(F.sum("uses").alias("uses"))
+              .where(F.col("uses") >= COMMON_USES).checkpoint())
 
+    def most_used(kind: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        found = (counts.where(F.col("kind") == kind).select("code", "uses")
+                 .orderBy(F.desc("uses"), "code").limit(limit).toPandas())[::-1]
+        return found["code"].to_numpy(np.int64).view(np.uint64), found["uses"].to_numpy(np.int64)
+
+    words, uses = most_used("word", COMMON_WORDS)
+    return CommonOrder(most_used("shingle", COMMON_SHINGLES)[0], words,
+                       np.minimum(2 * np.log2(np.maximum(uses, 1)), 100).astype(np.uint64))
 
-def leading_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """``(code, n, key)``: the shingles of each text that a linked text must share one of."""
-    by_code = np.argsort(common)
-    known = common[by_code]
 
+def leading_shingles(texts: DataFrame, order: CommonOrder) -> DataFrame:
+    """``(code, n, key)``: the shingles of each text that a linked text must share one of."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
             once = np.zeros(len(keys), bool)
             once[np.unique(keys, return_index=True)[1]] = True
             for part in slices(batch.column("text")):
-                doc, code = shingle_sets(part)
+                words = split_words(part, WHITE_SPACE)
+                doc, at, code = _shingles(words)
+                rows = _distinct(doc, code, order.place(words, at, code))
+                doc, code = doc[rows], code[rows]
                 n = np.bincount(doc, minlength=part.n)
-                place = code >> np.uint64(1)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-                    hit = known[at] == code
-                    place[hit] = np.uint64(1 << 63) + by_code[at[hit]].astype(np.uint64)
-                    order = np.argsort(place)
-                    order = order[np.argsort(doc[order], kind="stable")]
-                    doc, code = doc[order], code[order]
                 rank = np.arange(len(doc)) - (np.cumsum(n) - n)[doc]
                 needed = -(-SIMILARITY_PERCENT * n // 100)
                 keep = (rank <= (n - needed)[doc]) & once[part.rows.start:part.rows.stop][doc]
@@ -215,7 +260,7 @@ def _components(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` with ``n_shingles`` and ``component``, a number for each component."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    groups = candidate_groups(leading_shingles(texts, common_shingles(docs))).checkpoint()
+    groups = candidate_groups(leading_shingles(texts, common_order(docs))).checkpoint()
     blocks = block_pairs(groups).checkpoint()
     keys = broadcast_if_small(blocks.select("key").distinct().checkpoint())
     members = texts.join(keys, "key").groupBy("key").agg(F.first("text").alias("text"))
