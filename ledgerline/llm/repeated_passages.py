@@ -19,6 +19,7 @@ Copies of a text are worked on once; texts are told apart by a 64-bit hash.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,7 +36,7 @@ from .textarrays import Slice, map_batches, mix, prefix_codes, slices
 LENGTH = 200
 GRAM = 80
 STRETCHES_PER_BLOCK = 1000
-BYTES_PER_SORT = 1 << 18
+BYTES_PER_SORT = 1 << 17
 _U = np.uint64
 
 
@@ -148,22 +149,43 @@ def repeated_starts(stretches: list[bytes], group: np.ndarray, ahead: np.ndarray
     offset = order - (ends - sizes)[of]
     whole = offset + length <= sizes[of]
     of, offset, same = of[whole], offset[whole], same[whole]
-    key = np.stack([same, group[of], offset - ahead[of]])
-    _, number = np.unique(key, axis=1, return_inverse=True)
-    again = np.bincount(number.ravel(), copies[of])[number.ravel()] > 1
+    key = mix(mix(same.astype(_U)) + group[of].astype(_U)) + (offset - ahead[of]).astype(_U)
+    _, number = np.unique(key, return_inverse=True)
+    again = np.bincount(number, copies[of], 1)[number] > 1
     return of[again], offset[again]
 
 
-def compare_stretches(stretches: DataFrame, length: int) -> DataFrame:
+def may_repeat(table: pa.Table, length: int, gram: int) -> np.ndarray:
+    """Which stretches can share a string with another one of their block.
+
+    A string around the anchor reaches half of what it has besides to the left of it or to
+    the right, so one of these two longer grams must be shared as well.
+    """
+    half = (length - gram) // 2
+    found = np.zeros(table.num_rows, bool)
+    texts = table.column("bytes").to_pylist()
+    block, ahead, copies = (table.column(c).to_pylist() for c in ("block", "ahead", "copies"))
+    for left, right in ((half, gram), (0, gram + half)):
+        grams = [(b, t[a - left:a + right]) if a >= left and len(t) >= a + right else None
+                 for b, t, a in zip(block, texts, ahead)]
+        uses: Counter = Counter()
+        for key, n in zip(grams, copies):
+            uses[key] += n
+        found |= np.array([key is not None and uses[key] > 1 for key in grams], bool)
+    return found
+
+
+def compare_stretches(stretches: DataFrame, length: int, gram: int) -> DataFrame:
     """``(anchor, stretch, spans)``: repeated parts of stretches, counted from the anchor."""
     def compare(table: pa.Table) -> pa.Table:
+        table = table.filter(pa.array(may_repeat(table, length, gram)))
         table = table.sort_by([("block", "ascending")]).combine_chunks()
         texts = [t.as_py() for t in table.column("bytes")]
         block, ahead, copies = (table.column(c).to_numpy() for c in ("block", "ahead", "copies"))
         sizes = np.cumsum([len(t) for t in texts])
-        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if texts else block
         rows, spans, low = [], [], 0
-        for at in [*starts[1:], len(texts)]:
+        for at in [*starts[1:], len(texts)] if texts else ():
             following = starts[np.searchsorted(starts, at, side="right"):]
             after = following[0] if len(following) else len(texts)
             if at < len(texts) and sizes[after - 1] - (sizes[low] - len(texts[low])) <= BYTES_PER_SORT:
@@ -183,8 +205,11 @@ def compare_stretches(stretches: DataFrame, length: int) -> DataFrame:
         return found.append_column("spans", pa.array(spans, kind))
 
     bins = F.pmod(F.xxhash64("block"), F.lit(max(1, stretches.count() // 5000)))
-    return stretches.groupBy(bins.alias("bin")).applyInArrow(
+    found = stretches.groupBy(bins.alias("bin")).applyInArrow(
         compare, "anchor long, stretch long, spans array<struct<first: long, last: long>>")
+    # A stretch has a row for each block it was compared in.
+    return found.groupBy("anchor", "stretch").agg(
+        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
 def stretch_blocks(places: DataFrame) -> DataFrame:
@@ -225,7 +250,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     blocks = stretch_blocks(differing).checkpoint()
     wanted = blocks.groupBy("key").agg(F.collect_set("place").alias("places"))
     low = lambda p: F.greatest(p + (gram - length), F.lit(0))
-    cut = (texts.join(broadcast_if_small(wanted.checkpoint(), 50_000), "key")
+    cut = (texts.join(broadcast_if_small(wanted.checkpoint()), "key")
            .withColumn("bytes", F.encode("text", "UTF-8"))
            .select("key", F.explode(F.transform("places", lambda p: F.struct(
                p.alias("place"), (p - low(p)).alias("ahead"),
@@ -233,7 +258,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
            .select("key", "cut.*").groupBy("key", "place").agg(
                F.first("ahead").alias("ahead"), F.first("bytes").alias("bytes")))
     compared = compare_stretches(blocks.join(cut, ["key", "place"]).select(
-        "block", "anchor", "stretch", "copies", "ahead", "bytes").checkpoint(), length)
+        "block", "anchor", "stretch", "copies", "ahead", "bytes").checkpoint(), length, gram)
     found = differing.join(compared, ["anchor", "stretch"]).select("key", "place", "spans")
 
     def join_spans(table: pa.Table) -> pa.Table:
