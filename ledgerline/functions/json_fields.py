@@ -9,22 +9,29 @@ JVM-side and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by digits: the accepted spelling of a whole
 # number, whether it arrives as a JSON integer or as text.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 # UUID text: 8-4-4-4-12 hexadecimal digits, any case.
-UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Precision used when epoch seconds are converted to an instant (microseconds).
 EPOCH_DECIMAL = "decimal(24,6)"
 
+# Epoch seconds of the years 1 to 9999, the times that warehouse and reports can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to a variant; unreadable text becomes null."""
+    """Parse JSON text to a variant; unreadable text becomes null.
+
+    Of a repeated key the last value counts, which Spark leaves to a session setting.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 
@@ -70,6 +77,16 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def whole_text(value: Column) -> Column:
+    """Text of a variant leaf for a whole number.
+
+    Only JSON integers and text qualify.  Other numbers, such as 250.0, stay invalid even
+    though Spark would write them without their fraction.
+    """
+    fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT|BOOLEAN)")
+    return F.when(fraction, F.lit("not whole")).otherwise(as_text(value))
+
+
 def present(value: Column) -> Column:
     """True when the key exists (its value may be JSON null)."""
     return value.isNotNull()
@@ -90,9 +107,14 @@ def numeric(text: Column) -> Column:
     return text.try_cast(EPOCH_DECIMAL)
 
 
+def epoch_ok(text: Column) -> Column:
+    """Whether ``text`` holds epoch seconds of a time from year 1 to 9999."""
+    return F.coalesce(numeric(text).between(FIRST_SECOND, LAST_SECOND), F.lit(False))
+
+
 def epoch_to_timestamp(text: Column) -> Column:
-    """Epoch seconds (possibly fractional, possibly text) to a timestamp."""
-    return F.timestamp_seconds(numeric(text))
+    """Epoch seconds (possibly fractional, possibly text) to a timestamp; else null."""
+    return F.timestamp_seconds(F.when(epoch_ok(text), numeric(text)))
 
 
 def length_ok(text: Column, limit: int) -> Column:

@@ -82,7 +82,8 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
     texts = nodes.select(
         "pos", "feed", "published_at", "value", "_readable", "_has_doc", "_shaped",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CARD_FIELDS],
-        *[J.as_text(F.col(f"_n_{name}")).alias(f"_t_{name}") for name, *_ in CARD_FIELDS])
+        *[(J.whole_text if kind in ("int", "bigint") else J.as_text)(F.col(f"_n_{name}"))
+          .alias(f"_t_{name}") for name, _, kind, _ in CARD_FIELDS])
 
     rules: list[tuple[Column, str]] = [
         (F.col("_readable"), "value is not readable JSON"),
@@ -95,7 +96,7 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
         t = F.col(f"_t_{name}")
         if kind == "time":
             rules.append((t.isNotNull(), f"{path} is null"))
-            rules.append((J.numeric(t).isNotNull(), f"{path} is not numeric"))
+            rules.append((J.epoch_ok(t), f"{path} is not a number in the range of times"))
         elif kind in ("int", "bigint"):
             rules.append((J.whole_number_ok(t, kind),
                           f"{path} is not a whole number within {kind} range"))

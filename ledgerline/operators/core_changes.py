@@ -54,7 +54,8 @@ def parse_core_messages(changes: DataFrame) -> DataFrame:
     texts = nodes.select(
         "pos", "feed", "published_at", "value", "_object", "op_type", "_shaped",
         *[F.col(f"_n_{name}").isNotNull().alias(f"_p_{name}") for name, *_ in CORE_FIELDS],
-        *[J.as_text(F.col(f"_n_{name}")).alias(f"_t_{name}") for name, *_ in CORE_FIELDS])
+        *[(J.whole_text if kind in ("int", "bigint") else J.as_text)(F.col(f"_n_{name}"))
+          .alias(f"_t_{name}") for name, _, kind, _ in CORE_FIELDS])
 
     is_insert = F.col("op_type") == F.lit("I")
     key_of = {name: key for name, key, _, _ in CORE_FIELDS}
@@ -72,8 +73,8 @@ def parse_core_messages(changes: DataFrame) -> DataFrame:
         elif kind == "text":
             rules.append((J.length_ok(t, limit), f"after.{key} is longer than {limit} characters"))
         else:
-            rules.append((~is_insert | J.numeric(t).isNotNull(),
-                          f"after.{key} of an insert is null or not numeric"))
+            rules.append((~is_insert | J.epoch_ok(t),
+                          f"after.{key} of an insert is null or no number in the range of times"))
 
     applied = F.col("op_type").isin(*APPLIED_OPS)
     failure = J.first_failure(rules)

@@ -74,7 +74,8 @@ def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
         F.try_variant_get(F.col("_n_id"), "$", "string").alias("_id_string"),
         F.when(F.col("_n_id").isNotNull() & (F.schema_of_variant(F.col("_n_id")) == "STRING"),
                J.as_text(F.col("_n_id"))).alias("_id_json_string"),
-        *[J.as_text(F.col(f"_n_{name}")).alias(f"_t_{name}") for name, _, _ in spec])
+        *[(J.whole_text if kind in ("int", "bigint") else J.as_text)(F.col(f"_n_{name}"))
+          .alias(f"_t_{name}") for name, kind, _ in spec])
     rules: list[tuple[Column, str]] = []
     typed: list[Column] = []
     for name, kind, limit in spec:
@@ -84,7 +85,7 @@ def type_elements(elements: DataFrame, spec, unwrap_lists: bool) -> DataFrame:
                           f"{name} is absent, null or not UUID text"))
             typed.append(F.lower(F.col("_id_json_string")).alias(name))
         elif kind == "time":
-            rules.append((J.numeric(t).isNotNull(), f"{name} is absent, null or not numeric"))
+            rules.append((J.epoch_ok(t), f"{name} is absent, null or no number in the range of times"))
             typed.append(J.epoch_to_timestamp(t).alias(name))
         elif kind in ("int", "bigint"):
             rules.append((J.whole_number_ok(t, kind),
