@@ -20,7 +20,7 @@ from ..functions.timeutil import seconds_between, utc_date, utc_hour
 from ..operators import card_ingest, cdc, core_changes
 from ..sources.tables import CARD_SCHEMA, CORE_SCHEMA
 from . import publish
-from .sources import DEFAULT_REDELIVERY_WINDOW, feed_stream, without_redeliveries
+from .sources import feed_stream, without_redeliveries
 
 CARD_TABLE_COLUMNS = ["pos"] + card_ingest.CARD_ROW_COLUMNS
 
@@ -49,15 +49,14 @@ def run_until_caught_up(spark: SparkSession, writer,
 
 # Card ingestion ---------------------------------------------------------------
 
-def start_card_ingest(stream: DataFrame, out_root: str, zone: str = "UTC",
-                      redelivery_window: str = DEFAULT_REDELIVERY_WINDOW):
+def start_card_ingest(stream: DataFrame, out_root: str, zone: str = "UTC"):
     """Writer that appends each valid card message once to the card table.
 
     Redeliveries are dropped on the way in; each micro-batch is parsed once
     (cached for its two outputs), valid rows go to ``card`` partitioned by card
     day and rejects to ``card_rejects``, both under the batch's id.
     """
-    deduped = without_redeliveries(stream, redelivery_window)
+    deduped = without_redeliveries(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = card_ingest.parse_card_messages(batch, zone).persist()
@@ -115,7 +114,7 @@ def start_core_rejects(stream: DataFrame, out_root: str):
         rejects = core_changes.change_rejects(core_changes.parse_core_messages(batch))
         publish.write_batch(rejects, os.path.join(out_root, "core_rejects"), batch_id)
 
-    return (stream.writeStream.foreachBatch(write)
+    return (without_redeliveries(stream).writeStream.foreachBatch(write)
             .option("checkpointLocation", publish.checkpoint_path(out_root, "core_rejects")))
 
 
@@ -127,10 +126,12 @@ def run_core_state(spark: SparkSession, source: str, out_root: str,
                                                   out_root))
 
 
-def core_state_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The published state: the newest published row of every id."""
+def core_state_table(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame:
+    """The published state: the newest row of every id, of batches under ``before`` if given."""
     schema = T.StructType(CORE_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
     published = publish.read_batches(spark, os.path.join(out_root, "core_state"), schema)
+    if before is not None:
+        published = published.where(F.col("batch_id") < before)
     return publish.latest_per_key(published, ["id"]).select(*cdc.STATE_COLUMNS)
 
 
@@ -141,10 +142,9 @@ def _valid_cards(batch: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def start_additive_monitor(stream: DataFrame, out_root: str, name: str, partials,
-                           redelivery_window: str = DEFAULT_REDELIVERY_WINDOW):
+def start_additive_monitor(stream: DataFrame, out_root: str, name: str, partials):
     """Writer of per-batch partial aggregates (counts and sums) of a deduplicated feed."""
-    deduped = without_redeliveries(stream, redelivery_window)
+    deduped = without_redeliveries(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish.write_batch(partials(batch), os.path.join(out_root, name), batch_id)
@@ -195,10 +195,9 @@ def reject_rate_partials(source_name: str):
     return partials
 
 
-def start_redelivery_dedupe(stream: DataFrame, out_root: str,
-                            redelivery_window: str = DEFAULT_REDELIVERY_WINDOW):
+def start_redelivery_dedupe(stream: DataFrame, out_root: str):
     """Writer passing each feed position on exactly once (Parquet file sink)."""
-    return (without_redeliveries(stream, redelivery_window)
+    return (without_redeliveries(stream)
             .select("pos", "feed", "published_at", "value")
             .writeStream.format("parquet").outputMode("append")
             .option("path", os.path.join(out_root, "deduplicated"))
@@ -206,40 +205,28 @@ def start_redelivery_dedupe(stream: DataFrame, out_root: str,
 
 
 def start_card_core_match(cards: DataFrame, changes: DataFrame, out_root: str,
-                          bound: dt.timedelta = dt.timedelta(minutes=10),
-                          redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-                          state_horizon: dt.timedelta | None = None):
+                          bound: dt.timedelta = dt.timedelta(minutes=10)):
     """Writer of card events matched to core inserts of the same transaction.
 
     A stream-stream inner join on occurrence and account with the insert time
-    within ``bound`` of the card time.  By default no event-time watermark
-    bounds the join state, so a late message on either side still finds its
-    partner, and the state grows with the feeds.  ``state_horizon`` trades
-    that for bounded state: partners must then also have been published
-    within the horizon of each other, and state older than the horizon is
-    dropped.
+    within ``bound`` of the card time.  No event-time watermark bounds the join
+    state, so a late message on either side still finds its partner, and the
+    state grows with the feeds.
     """
-    c = card_ingest.parse_card_messages(without_redeliveries(cards, redelivery_window))
+    c = card_ingest.parse_card_messages(without_redeliveries(cards))
     c = c.where(F.col("reason").isNull() & F.col("occurrence_id").isNotNull()
                 & F.col("account_id").isNotNull()) \
         .select(F.col("pos").alias("card_pos"), F.col("occurrence_id").alias("c_occ"),
-                F.col("account_id").alias("c_acct"), F.col("transaction_time").alias("c_time"),
-                F.col("published_at").alias("c_pub"))
-    k = core_changes.parse_core_messages(without_redeliveries(changes, redelivery_window))
+                F.col("account_id").alias("c_acct"), F.col("transaction_time").alias("c_time"))
+    k = core_changes.parse_core_messages(without_redeliveries(changes))
     k = k.where((F.col("kind") == "apply") & (F.col("op_type") == "I")) \
         .select(F.col("pos").alias("core_pos"), F.col("occurrence_id").alias("k_occ"),
                 F.col("account_id").alias("k_acct"), "id",
-                F.col("transaction_date").alias("k_time"), F.col("published_at").alias("k_pub"))
+                F.col("transaction_date").alias("k_time"))
     seconds = int(bound.total_seconds())
     cond = ((F.col("c_occ") == F.col("k_occ")) & (F.col("c_acct") == F.col("k_acct"))
             & (F.col("k_time") >= F.col("c_time") - F.expr(f"INTERVAL {seconds} SECONDS"))
             & (F.col("k_time") <= F.col("c_time") + F.expr(f"INTERVAL {seconds} SECONDS")))
-    if state_horizon is not None:
-        # Both sides already carry a watermark on broker time (set by the
-        # redelivery filter); a range on it lets the join drop old state.
-        horizon = int(state_horizon.total_seconds())
-        cond = cond & (F.col("k_pub") >= F.col("c_pub") - F.expr(f"INTERVAL {horizon} SECONDS")) \
-            & (F.col("k_pub") <= F.col("c_pub") + F.expr(f"INTERVAL {horizon} SECONDS"))
     matched = c.join(k, cond, "inner").select(
         "card_pos", "core_pos", F.col("c_occ").alias("occurrence_id"), "id",
         seconds_between(F.col("k_time"), F.col("c_time")).alias("lag_seconds"))
@@ -251,9 +238,9 @@ def start_card_core_match(cards: DataFrame, changes: DataFrame, out_root: str,
 def start_account_latest_balance(stream: DataFrame, out_root: str):
     """Writer of the core state that also publishes each touched account's latest row.
 
-    After a micro-batch has published its changed ids, the accounts of those
-    ids are recomputed from the published state (only those accounts are
-    read back, via a semi join) and published as new rows of the account table.
+    A changed id touches its new account and the one it was under before.  Both
+    are recomputed from the published state and published as new rows of the
+    account table; an account without rows left gets a row with a null ``id``.
     """
     parsed = core_changes.parse_core_messages(stream)
     latest = (parsed.where(F.col("kind") == "apply")
@@ -263,11 +250,16 @@ def start_account_latest_balance(stream: DataFrame, out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = cdc.state_from_latest(batch).select(*cdc.STATE_COLUMNS).persist()
         try:
+            before = core_state_table(spark, out_root, batch_id).join(
+                rows.select("id"), "id", "left_semi").select("account_id")
+            touched = (rows.select("account_id").union(before)
+                       .where(F.col("account_id").isNotNull()).distinct().persist())
+            touched.count()
             publish.write_batch(rows, os.path.join(out_root, "core_state"), batch_id)
-            touched = rows.where(F.col("account_id").isNotNull()).select("account_id").distinct()
             state = core_state_table(spark, out_root).join(touched, "account_id", "left_semi")
-            publish.write_batch(latest_row_per_account(state),
+            publish.write_batch(touched.join(latest_row_per_account(state), "account_id", "left"),
                                 os.path.join(out_root, "account_balance"), batch_id)
+            touched.unpersist()
         finally:
             rows.unpersist()
 

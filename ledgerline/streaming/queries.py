@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import table_path
@@ -88,5 +89,5 @@ def run_stream_account_latest_balance(spark: SparkSession, tables_dir: str) -> D
         feed_stream(spark, table_path(tables_dir, "core_changes")), out))
     published = spark.read.parquet(os.path.join(out, "account_balance"))
     from .publish import latest_per_key
-    return latest_per_key(published, ["account_id"]).select(
+    return latest_per_key(published, ["account_id"]).where(F.col("id").isNotNull()).select(
         "account_id", "id", "transaction_date", "current_balance")

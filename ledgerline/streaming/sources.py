@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import FEED_SCHEMA
 
-# How long after its broker time a redelivered copy of a message can still
-# arrive.  Copies repeat the broker time of the original, and broker time only
-# grows along the feed, so a copy older than this is already behind the
-# watermark and is dropped as the duplicate it is.
-DEFAULT_REDELIVERY_WINDOW = "1 day"
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,6 +52,10 @@ def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
         F.col("value").cast("string").alias("value"))
 
 
-def without_redeliveries(stream: DataFrame, window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Drop repeated deliveries of a position, keeping state for ``window`` only."""
-    return stream.withWatermark("published_at", window).dropDuplicatesWithinWatermark(["pos"])
+def without_redeliveries(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a position, however late they or the first one arrive.
+
+    The state keeps every position seen (in RocksDB, on disk), as no watermark may expire it:
+    a feed partition that falls days behind must lose nothing.
+    """
+    return stream.dropDuplicates(["pos"])

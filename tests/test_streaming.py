@@ -105,19 +105,40 @@ def test_stream_resumes_from_checkpoint(spark, odd, tmp_path):
     _same(jobs.core_state_table(spark, out), feeds.run_core_current(spark, odd))
 
 
-def test_card_core_match_with_bounded_state(spark, odd, tmp_path):
+def test_late_feed_partition_loses_nothing(spark, tmp_path):
+    """Made-up messages: one feed partition arrives three days behind, then everything again."""
     import datetime as dt
-    from ledgerline.sources.tables import table_path
+    from ledgerline.sources.tables import FEED_SCHEMA
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    day = dt.datetime(2021, 11, 20)
+    ahead = [(i, "card/0", day + dt.timedelta(hours=i), "{}") for i in range(10, 20)]
+    behind = [(i, "card/1", day - dt.timedelta(days=3, hours=i), "{}") for i in range(5)]
+    for number, rows in enumerate((ahead, behind, behind + ahead)):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/{number}")
+        jobs.run_card_ingest(spark, f"{landing}/*", out, files_per_batch=1)
+    rejects = spark.read.parquet(os.path.join(out, "card_rejects"))
+    assert sorted(r.pos for r in rejects.collect()) == [0, 1, 2, 3, 4, *range(10, 20)]
+
+
+def test_moved_transaction_leaves_its_old_account(spark, tmp_path):
+    """Made-up changes: an id is inserted again under another account, then under none."""
+    import datetime as dt
+    import json
+    from ledgerline.sources.tables import FEED_SCHEMA
+    from ledgerline.streaming.publish import latest_per_key
     from ledgerline.streaming.sources import feed_stream
-    out = str(tmp_path)
-    jobs.run_until_caught_up(spark, jobs.start_card_core_match(
-        feed_stream(spark, table_path(odd, "card_events")),
-        feed_stream(spark, table_path(odd, "core_changes")), out,
-        state_horizon=dt.timedelta(days=30)))
-    bounded = spark.read.parquet(os.path.join(out, "card_core_match"))
-    exact = queries.run_stream_card_core_match(spark, odd)
-    assert bounded.exceptAll(exact).count() == 0
-    assert bounded.count() <= exact.count()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for pos, account in enumerate((1, 2, None)):
+        row = {"id": "00000000-0000-0000-0000-000000000001", "transaction_type_enum": 1,
+               "account_id": account, "occurrence_id": "o", "status": "200", "transaction_code": "c",
+               "current_balance": 5, "transaction_date": 1637398800 + pos}
+        message = (pos, "core/0", dt.datetime(2021, 11, 20), json.dumps({"op_type": "I", "after": row}))
+        spark.createDataFrame([message], FEED_SCHEMA).write.parquet(f"{landing}/{pos}")
+        jobs.run_until_caught_up(spark, jobs.start_account_latest_balance(
+            feed_stream(spark, f"{landing}/*"), out))
+        table = latest_per_key(spark.read.parquet(os.path.join(out, "account_balance")), ["account_id"])
+        assert [r.account_id for r in table.where("id IS NOT NULL").collect()] == \
+            ([account] if account else [])
 
 
 def test_stream_start_keeps_session_shuffle_setting(spark, odd, tmp_path):
