@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..functions.timeutil import as_date
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import BALANCE_SCHEMA, CARD_SCHEMA, CORE_SCHEMA
 from . import warehouse
 
@@ -68,8 +69,13 @@ def refresh_fact_table(df: DataFrame, root: str, name: str, database: str = "dwh
 
 
 def insert_report_run(report: DataFrame, table: str, run_date) -> None:
-    """Replace partition ``run_date`` of report ``table`` with ``report``'s rows."""
+    """Replace partition ``run_date`` of report ``table`` with ``report``'s rows.
+
+    The report is computed and stored before the old rows go, so a failed run leaves them.
+    """
     spark = report.sparkSession
+    ensure_checkpoint_dir(spark)
+    report = report.checkpoint()
     day = as_date(run_date)
     columns = [f.name for f in spark.table(table).schema.fields if f.name != "run_date"]
     view = f"_report_run_{abs(hash((table, day.isoformat())))}"
@@ -84,24 +90,18 @@ def insert_report_run(report: DataFrame, table: str, run_date) -> None:
 def insert_report_range(report: DataFrame, table: str, first, last) -> None:
     """Replace the partitions ``first``..``last`` with ``report`` (which has ``run_date``).
 
-    Every date of the range is cleared with an empty static overwrite (so
-    dates that now have no rows are emptied), then the rows are appended with
-    their dynamic ``run_date``; the report is computed once.
+    The report is computed and stored before any old rows go, so a failed run leaves them.
+    Dates with rows are then overwritten in one job, and only dates without any are cleared.
     """
     spark = report.sparkSession
+    ensure_checkpoint_dir(spark)
     d0, d1 = as_date(first), as_date(last)
     fields = [f for f in spark.table(table).schema.fields if f.name != "run_date"]
-    columns = [f.name for f in fields]
+    stored = (report.where(report["run_date"].between(d0, d1))
+              .select(*[f.name for f in fields], "run_date").checkpoint())
+    filled = {row.run_date for row in stored.select("run_date").distinct().collect()}
+    stored.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     empty = spark.createDataFrame([], T.StructType(fields))
-    day = d0
-    while day <= d1:
-        insert_report_run(empty, table, day)
-        day += dt.timedelta(days=1)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    view = f"_report_range_{abs(hash((table, d0.isoformat(), d1.isoformat())))}"
-    report.where(report["run_date"].between(d0, d1)).select(*columns, "run_date") \
-        .createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT INTO TABLE {table} SELECT {cols}, run_date FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    for day in (d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)):
+        if day not in filled:
+            insert_report_run(empty, table, day)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timeutil import as_date
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import CARD_SCHEMA, CORE_SCHEMA
 
 COMMIT_MARKER = "_SUCCESS"
@@ -91,20 +92,22 @@ def replace_date_partitions(df: DataFrame, table_path: str, first, last=None,
                             column: str = "run_date") -> None:
     """Make the ``column`` partitions ``first``..``last`` hold exactly ``df``'s rows.
 
-    Each date of the range is first overwritten with an empty partition (so
-    dates without rows are cleared too), then the rows are appended by
-    ``column``.  Other dates are untouched, and ``df`` is computed once.
+    The rows are computed and stored before any old ones go, so a failed run leaves them.
+    Dates with rows are then overwritten in one job, and only dates without any are cleared.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     d0 = as_date(first)
     d1 = as_date(last) if last is not None else d0
+    stored = df.where(F.col(column).between(F.lit(d0), F.lit(d1))).checkpoint()
+    filled = {row[0] for row in stored.select(column).distinct().collect()}
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path))
     empty = spark.createDataFrame([], df.drop(column).schema)
-    day = d0
-    while day <= d1:
-        empty.write.mode("overwrite").parquet(os.path.join(table_path, f"{column}={day.isoformat()}"))
-        day += dt.timedelta(days=1)
-    (df.where(F.col(column).between(F.lit(d0), F.lit(d1)))
-     .write.mode("append").partitionBy(column).parquet(table_path))
+    for day in (d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)):
+        if day not in filled:
+            empty.write.mode("overwrite").parquet(
+                os.path.join(table_path, f"{column}={day.isoformat()}"))
 
 
 def replace_run_partitions(df: DataFrame, table_path: str, first, last=None) -> None:
