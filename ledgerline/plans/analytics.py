@@ -139,7 +139,9 @@ def card_velocity_alerts(card: DataFrame, window: dt.timedelta = dt.timedelta(ho
                           F.lit(0).alias("_own"), F.lit(1).alias("_next"))
     both = own.unionByName(shifted)
     part = Window.partitionBy("card_no", "_b").orderBy("_t")
-    later_own = part.rangeBetween(0, Window.unboundedFollowing)
+    # Latest first, so that the frame only grows and every row is added once.
+    later_own = (Window.partitionBy("card_no", "_b").orderBy(F.col("_t").desc())
+                 .rangeBetween(Window.unboundedPreceding, 0))
     earlier_next = part.rangeBetween(Window.unboundedPreceding, -1)
     counted = both.select(
         "id", "card_no", "transaction_time", "_own",

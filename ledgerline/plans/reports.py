@@ -104,12 +104,6 @@ def successful_accounts(card: DataFrame, core: DataFrame, run_date) -> DataFrame
             .distinct())
 
 
-def _last_row_order() -> list:
-    """Order of core rows within a day, latest first: time, then id, then balance."""
-    return [F.col("transaction_date").desc(), F.col("id").desc(),
-            F.col("current_balance").desc_nulls_last()]
-
-
 def last_row_per_account_day(core: DataFrame) -> DataFrame:
     """Per (account, UTC day) the latest core row as ``(account_id, day, balance)``.
 

@@ -10,7 +10,6 @@ the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +17,23 @@ from pyspark.sql import functions as F
 from ..sources import tables
 from .reports import amount_backfill
 
-# The daily amount report written as SQL with a bound run date; times are UTC.
+# Both sides are summed per account before they meet, so no account multiplies rows.
 AMOUNT_REPORT_STATEMENT = """
-SELECT k.transaction_type, c.account_id,
-       count(c.id) AS transaction_count, sum(c.amount) AS transaction_amount,
-       :run_date AS transaction_date
-FROM wh_card c JOIN wh_core k ON c.account_id = k.account_id
-WHERE c.transaction_time >= timestamp_seconds(unix_date(:run_date) * 86400)
-  AND c.transaction_time < timestamp_seconds((unix_date(:run_date) + 1) * 86400)
-GROUP BY c.account_id, k.transaction_type
+WITH spent AS (
+  SELECT account_id, count(*) AS uses, sum(amount) AS total
+  FROM wh_card
+  WHERE account_id IS NOT NULL
+    AND transaction_time >= timestamp_seconds(unix_date(:run_date) * 86400)
+    AND transaction_time < timestamp_seconds((unix_date(:run_date) + 1) * 86400)
+  GROUP BY account_id
+), held AS (
+  SELECT account_id, transaction_type, count(*) AS entries
+  FROM wh_core WHERE account_id IS NOT NULL
+  GROUP BY account_id, transaction_type
+)
+SELECT transaction_type, account_id, uses * entries AS transaction_count,
+       total * entries AS transaction_amount, :run_date AS transaction_date
+FROM held JOIN spent USING (account_id)
 """
 
 
@@ -34,7 +41,7 @@ def register_tables(spark: SparkSession, tables_dir: str) -> list[str]:
     """Register every ``<name>.parquet`` table of the folder as a temporary view."""
     names = []
     for name in tables.SCHEMAS:
-        if os.path.exists(tables.table_path(tables_dir, name)) or "://" in tables_dir:
+        if tables.path_exists(spark, tables.table_path(tables_dir, name)):
             tables.read_table(spark, tables_dir, name).createOrReplaceTempView(name)
             names.append(name)
     return names

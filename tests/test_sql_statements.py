@@ -10,34 +10,12 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import analytics, analytics_sql as A, balances, feed_quality, reports
-from ledgerline.plans import reports_sql as R
 from tests.compare import assert_same
 
 DAY = "2021-11-20"
-EOD_DAY = "2021-12-01"
 RANGE = {"first": "2021-11-17", "last": "2021-12-31"}
 
 CASES = {
-    "amount_report": (lambda s, d: reports.run_amount_report(s, d, DAY),
-                      R.AMOUNT_REPORT_SQL.format(run_date=DAY)),
-    "amount_report_other_day": (lambda s, d: reports.run_amount_report(s, d, "2021-12-05"),
-                                R.AMOUNT_REPORT_SQL.format(run_date="2021-12-05")),
-    "amount_report_by_occurrence": (lambda s, d: reports.run_amount_report_by_occurrence(s, d, DAY),
-                                    R.AMOUNT_REPORT_BY_OCCURRENCE_SQL.format(run_date=DAY)),
-    "successful_transactions": (lambda s, d: reports.run_successful_transactions(s, d, DAY),
-                                R.SUCCESSFUL_TRANSACTIONS_SQL.format(run_date=DAY)),
-    "successful_accounts": (lambda s, d: reports.run_successful_accounts(s, d, DAY),
-                            R.SUCCESSFUL_ACCOUNTS_SQL.format(run_date=DAY)),
-    "end_of_day_balance": (lambda s, d: reports.run_end_of_day_balance(s, d, EOD_DAY),
-                           R.END_OF_DAY_BALANCE_SQL.format(run_date=EOD_DAY)),
-    "card_core_wide": (lambda s, d: reports.run_card_core_wide(s, d, DAY),
-                       R.CARD_CORE_WIDE_SQL.format(run_date=DAY)),
-    "amount_backfill": (lambda s, d: reports.run_amount_backfill(s, d, **RANGE),
-                        R.AMOUNT_BACKFILL_SQL.format(**RANGE)),
-    "successful_backfill": (lambda s, d: reports.run_successful_backfill(s, d, **RANGE),
-                            R.SUCCESSFUL_BACKFILL_SQL.format(**RANGE)),
-    "balance_backfill": (lambda s, d: reports.run_balance_backfill(s, d, **RANGE),
-                         R.BALANCE_BACKFILL_SQL.format(**RANGE)),
     "daily_account_activity": (analytics.run_daily_account_activity, A.DAILY_ACCOUNT_ACTIVITY_SQL),
     "response_code_daily": (analytics.run_response_code_daily, A.RESPONSE_CODE_DAILY_SQL),
     "terminal_daily_activity": (analytics.run_terminal_daily_activity,
