@@ -23,7 +23,7 @@ from .learning import feature_rows, held_out, labelled_sample, sigmoid, unique_f
 from .textarrays import NOT_ALPHANUMERIC, Slice, gram_codes, map_batches, mix, slices, split_words
 
 BITS = 20
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 THRESHOLD = 0.5
 
 
