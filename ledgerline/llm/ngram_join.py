@@ -7,8 +7,9 @@ multiply small blocks of M alone and still miss no link:
 1. **Columns.**  Shingles are put in one order for all documents: those of rare words first,
    those of frequent words later, and those that are known to be common last.  Two sets of
    sizes a <= b that link must share one of the first ``a - 0.8 a + 1`` shingles of each.
-   Only these are shuffled, and texts that share one are put in a group, where sizes further
-   apart than 80% end a group.  Common shingles matter only to texts made of them.
+   Only these are shuffled.  The later the first shared shingle comes, the less is left to
+   share, which bounds the size of the other set.  Texts that share a shingle within these
+   bounds are put in a group.  Common shingles matter only to texts made of them.
 2. **Blocks.**  Each group's texts are brought together once.  A group of more than
    ``BLOCK_DOCS`` texts is cut into blocks, and every two blocks are multiplied by
    themselves, so no task holds more than two blocks.
@@ -42,6 +43,7 @@ COMMON_USES = 4
 COMMON_SHINGLES = 1 << 19
 COMMON_WORDS = 1 << 16
 _COLUMNS = 4096
+_RANKS = 500
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +150,11 @@ def common_order(texts: DataFrame) -> CommonOrder:
 
 
 def leading_shingles(texts: DataFrame, order: CommonOrder) -> DataFrame:
-    """``(code, n, key)``: the shingles of each text that a linked text must share one of."""
+    """``(code, size, key)``: the shingles of each text that a linked text must share one of.
+
+    ``size`` packs two numbers, to keep the shuffled rows short: the size of the text's set,
+    and in the last 7 bits how many 500ths of the set come before the shingle.
+    """
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
@@ -163,25 +169,37 @@ def leading_shingles(texts: DataFrame, order: CommonOrder) -> DataFrame:
                 rank = np.arange(len(doc)) - (np.cumsum(n) - n)[doc]
                 needed = -(-SIMILARITY_PERCENT * n // 100)
                 keep = (rank <= (n - needed)[doc]) & once[part.rows.start:part.rows.stop][doc]
+                total = n[doc[keep]]
                 yield pa.RecordBatch.from_pydict({
-                    "code": code[keep].view(np.int64), "n": n[doc[keep]].astype(np.int32),
+                    "code": code[keep].view(np.int64),
+                    "size": total << 7 | _RANKS * rank[keep] // total,
                     "key": keys[part.rows.start:part.rows.stop][doc[keep]]})
 
-    return texts.select("key", "text").mapInArrow(lead, "code long, n int, key long")
+    return texts.select("key", "text").mapInArrow(lead, "code long, size long, key long")
 
 
 def candidate_groups(leading: DataFrame) -> DataFrame:
     """``(lead, key, n)``: texts that share a leading shingle and have sizes that can link.
 
-    Each group is named after its smallest text.  Any two texts that link are in a group.
+    If the first shingle that two sets share has ``r`` others before it in a set of ``n``,
+    they share at most ``n - r``.  A similarity of ``s`` then needs the other set to have
+    ``(n - r) (1 + s) / s - n`` shingles at most.  A group ends where no smaller text allows
+    the next size, and is named after its smallest text.  Any two texts that link are in a
+    group.
     """
-    by_size = Window.partitionBy("code").orderBy("n", "key")
-    smaller = F.lag("n").over(by_size)
-    opens = F.coalesce(smaller * 100 < F.col("n") * SIMILARITY_PERCENT, F.lit(True))
-    runs = leading.withColumn("opens", opens).withColumn(
+    n, rank = F.shiftright("size", 7), F.col("size").bitwiseAND(127)
+    # Both sides of the bound are multiplied by s and _RANKS, to stay with whole numbers.
+    allowed = n * ((100 + SIMILARITY_PERCENT) * (_RANKS - rank) - SIMILARITY_PERCENT * _RANKS)
+    needed = F.lit(SIMILARITY_PERCENT * _RANKS)
+    by_size = Window.partitionBy("code").orderBy("size", "key")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    sized = leading.withColumns({"n": n, "allowed": allowed})
+    opens = F.coalesce(F.max("allowed").over(before) < F.col("n") * needed, F.lit(True))
+    runs = sized.withColumn("opens", opens).withColumn(
         "lead", F.last(F.when(F.col("opens"), F.struct("key", "n")), ignorenulls=True).over(
             by_size.rowsBetween(Window.unboundedPreceding, 0)))
-    members = runs.where(F.col("lead.key") != F.col("key"))
+    members = runs.where((F.col("lead.key") != F.col("key"))
+                         & (F.col("allowed") >= F.col("lead.n") * needed))
     return members.select(F.col("lead.key").alias("lead"), F.inline(F.array(
         F.struct("key", "n"), F.col("lead")))).distinct()
 
