@@ -14,6 +14,8 @@ one row (see :mod:`.messages`).  Valid and rejected messages together account fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,10 +120,13 @@ def parse_card_messages(events: DataFrame, zone: str = "UTC") -> DataFrame:
     return out
 
 
-def card_rows(parsed: DataFrame) -> DataFrame:
-    """Valid messages as warehouse card rows keyed by ``pos``, copies collapsed."""
+def card_rows(parsed: DataFrame, columns: Sequence[str] = CARD_ROW_COLUMNS) -> DataFrame:
+    """Valid messages as warehouse card rows keyed by ``pos``, copies collapsed.
+
+    ``columns`` names the card columns wanted; only these are shuffled.
+    """
     return (parsed.where(F.col("reason").isNull())
-            .select("pos", *CARD_ROW_COLUMNS)
+            .select("pos", *columns)
             .transform(one_row_per_position))
 
 
@@ -132,9 +137,10 @@ def card_rejects(parsed: DataFrame) -> DataFrame:
             .transform(one_row_per_position))
 
 
-def card_flatten(events: DataFrame, zone: str = "UTC") -> DataFrame:
+def card_flatten(events: DataFrame, zone: str = "UTC",
+                 columns: Sequence[str] = CARD_ROW_COLUMNS) -> DataFrame:
     """Typed card rows of every valid message: ``pos`` plus the warehouse columns."""
-    return card_rows(parse_card_messages(events, zone))
+    return card_rows(parse_card_messages(events, zone), columns)
 
 
 def card_event_rejects(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .core_changes import KEPT_FIELDS, UPDATED_FIELDS
 
 STATE_COLUMNS = ["id", "transaction_type", "account_id", "occurrence_id", "status",
@@ -103,7 +104,9 @@ def applied_versions(changes: DataFrame, segment: int = SEGMENT_POSITIONS) -> Da
     """
     kept = F.struct(*[F.col(c) for c in KEPT_FIELDS])
     is_i = F.col("op_type") == "I"
-    rows = changes.withColumn("_seg", F.floor(F.col("pos") / F.lit(segment)).cast("long"))
+    # Stored once, since both steps read the changes and parsing them is costly.
+    ensure_checkpoint_dir(changes.sparkSession)
+    rows = changes.checkpoint().withColumn("_seg", F.floor(F.col("pos") / F.lit(segment)).cast("long"))
 
     by_seg = Window.partitionBy("id").orderBy("_seg")
     earlier = by_seg.rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +41,9 @@ def decline_features(card: DataFrame) -> DataFrame:
                 # Day of week with Monday as 0 (1970-01-01 was a Thursday).
                 F.pmod(F.datediff(utc_date(t), F.lit("1970-01-01").cast("date")) + 3, F.lit(7))
                 .cast("double").alias("weekday"),
-                F.coalesce(F.col("terminal_type"), F.lit(-1)).alias("_tt"),
-                F.coalesce(F.col("request_code"), F.lit(-1)).alias("_rc"))
-            # Category codes become small non-negative indexes for one-hot encoding.
-            .withColumn("terminal_type_ix", F.pmod(F.col("_tt") + 1, F.lit(64)).cast("double"))
-            .withColumn("request_code_ix", F.pmod(F.col("_rc") + 1, F.lit(128)).cast("double")))
+                # A missing code is a category of its own.
+                *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(c)
+                  for c in ("terminal_type", "request_code")]))
 
 
 def decline_risk_model(card: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> DataFrame:
@@ -58,6 +56,9 @@ def decline_risk_model(card: DataFrame, test_fraction: float = 0.2, seed: int =
     data = decline_features(card).withColumn(
         "split", F.when(keep_with_probability(F.col("id"), test_fraction, seed), "test")
         .otherwise("train"))
+    indexer = StringIndexer(inputCols=["terminal_type", "request_code"],
+                            outputCols=["terminal_type_ix", "request_code_ix"],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["terminal_type_ix", "request_code_ix"],
                             outputCols=["terminal_type_oh", "request_code_oh"],
                             handleInvalid="keep")
@@ -66,7 +67,7 @@ def decline_risk_model(card: DataFrame, test_fraction: float = 0.2, seed: int =
                    "terminal_type_oh", "request_code_oh"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="declined", maxIter=50,
                             regParam=0.01)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(data.where(F.col("split") == "train"))
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn(
         "score", vector_to_array(F.col("probability"))[1])
     auc = BinaryClassificationEvaluator(labelCol="declined", rawPredictionCol="rawPrediction") \

@@ -194,3 +194,38 @@ SELECT coalesce(a.account_id, m.account_id) AS account_id,
 FROM approved a FULL OUTER JOIN moves m
   ON a.account_id = m.account_id AND a.balance_date = m.balance_date
 """
+
+# Stored end-of-day balances that the core table does not bear out.
+BALANCE_HISTORY_AUDIT_SQL = """
+WITH ranked AS (
+    SELECT account_id, CAST(transaction_date AS DATE) AS day, current_balance,
+           row_number() OVER (
+               PARTITION BY account_id, CAST(transaction_date AS DATE)
+               ORDER BY transaction_date DESC, id DESC, current_balance DESC NULLS LAST) AS place
+    FROM wh_core
+), closing AS (
+    SELECT account_id, day, current_balance FROM ranked
+    WHERE place = 1 AND day BETWEEN (SELECT min(transaction_date) FROM balance_history)
+                                AND (SELECT max(transaction_date) FROM balance_history)
+), pairs AS (
+    SELECT coalesce(b.transaction_date, c.day) AS transaction_date,
+           coalesce(b.account_id, c.account_id) AS account_id,
+           b.transaction_date IS NOT NULL AS stored, c.day IS NOT NULL AS supported,
+           b.current_balance IS NOT DISTINCT FROM c.current_balance AS alike,
+           c.current_balance AS right_balance
+    FROM balance_history b
+    FULL JOIN closing c
+      ON b.transaction_date = c.day AND b.account_id IS NOT DISTINCT FROM c.account_id
+), audited AS (
+    SELECT transaction_date, account_id, bool_or(supported) AS supported,
+           count(*) FILTER (WHERE stored) AS stored_rows,
+           count(*) FILTER (WHERE stored AND NOT (supported AND alike)) AS wrong_rows,
+           max(right_balance) AS right_balance
+    FROM pairs GROUP BY transaction_date, account_id
+)
+SELECT transaction_date, account_id,
+       CASE WHEN stored_rows = 0 THEN 'missing'
+            WHEN NOT supported THEN 'unsupported' ELSE 'different' END AS issue,
+       stored_rows, wrong_rows, right_balance
+FROM audited WHERE stored_rows = 0 OR wrong_rows > 0
+"""

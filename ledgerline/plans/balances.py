@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import as_date, utc_date
+from ..functions.timeutil import as_date, between_utc_days, utc_date
 from ..sinks import warehouse
 from ..sources import tables
 from .analytics import distinct_with_null
@@ -156,3 +156,41 @@ def run_account_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFram
     """Approved card spending per account and day beside the closing-balance movement."""
     return account_daily_net_flow(tables.wh_card(spark, tables_dir),
                                   tables.wh_core(spark, tables_dir))
+
+
+def balance_history_audit(history: DataFrame, core: DataFrame) -> DataFrame:
+    """Stored end-of-day balances that the core table does not bear out.
+
+    Covers every day from the first to the last stored one.  ``issue`` is ``missing`` (a
+    balance was never stored), ``unsupported`` (the account has no core row on that day) or
+    ``different`` (a stored balance is not the day's last one).
+    """
+    first, last = history.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    covered = between_utc_days(F.col("transaction_date"), first, last) if first else F.lit(False)
+    right = last_row_per_account_day(core.where(covered)).select(
+        F.col("balance_date").alias("_day"), F.col("account_id").alias("_account"),
+        F.col("last.current_balance").alias("right_balance"))
+    stored = history.groupBy("transaction_date", "account_id", "current_balance").agg(
+        F.count(F.lit(1)).alias("copies"))
+    pairs = stored.join(right, (F.col("transaction_date") == F.col("_day"))
+                        & F.col("account_id").eqNullSafe(F.col("_account")), "full_outer")
+    supported = F.col("_day").isNotNull()
+    wrong = ~(supported & F.col("current_balance").eqNullSafe(F.col("right_balance")))
+    audited = pairs.groupBy(
+        F.coalesce("transaction_date", "_day").alias("transaction_date"),
+        F.coalesce("account_id", "_account").alias("account_id")).agg(
+            F.bool_or(supported).alias("supported"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("stored_rows"),
+            F.coalesce(F.sum(F.when(wrong, F.col("copies"))), F.lit(0)).alias("wrong_rows"),
+            F.max("right_balance").alias("right_balance"))
+    issue = F.when(F.col("stored_rows") == 0, "missing").when(
+        ~F.col("supported"), "unsupported").otherwise("different")
+    return audited.where("stored_rows = 0 OR wrong_rows > 0").select(
+        "transaction_date", "account_id", issue.alias("issue"), "stored_rows", "wrong_rows",
+        "right_balance")
+
+
+def run_balance_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported end-of-day balances that late or changed core rows have made wrong."""
+    return balance_history_audit(tables.balance_history(spark, tables_dir),
+                                 tables.wh_core(spark, tables_dir))

@@ -7,31 +7,37 @@ never met an insert, and measure how core transactions move between statuses.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import seconds_between, utc_date, utc_hour
 from ..operators import card_ingest, cdc, core_changes
+from ..session import fresh_dir
+from ..sinks import warehouse
 from ..sources import tables
 from .feeds import core_state
 from .reports import amount_report, end_of_day_balance, successful_transactions
 
 SUCCESS = "200"
+AMOUNT_COLUMNS = ("transaction_time", "amount", "account_id")
 
 
 def redelivered_messages(card_events: DataFrame, core_feed: DataFrame) -> DataFrame:
     """Positions delivered more than once in either feed, with their copy count.
 
     ``differing`` compares whole rows: a position whose copies are not all
-    identical has more than one distinct row.
+    identical has more than one distinct row.  Texts are compared by digest, so
+    that they are not shuffled.
     """
     def one(df: DataFrame, source: str) -> DataFrame:
-        return (df.groupBy("pos")
+        return (df.select("pos", "feed", "published_at", F.sha2("value", 256).alias("digest"))
+                .groupBy("pos")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("feed").alias("feed"),
                      # A struct keeps rows with a null value countable.
-                     (F.count_distinct(F.struct("feed", "published_at", "value")) > 1)
+                     (F.count_distinct(F.struct("feed", "published_at", "digest")) > 1)
                      .alias("differing"))
                 .where(F.col("copies") > 1)
                 .select(F.lit(source).alias("source"), "pos", "feed", "copies", "differing"))
@@ -41,10 +47,11 @@ def redelivered_messages(card_events: DataFrame, core_feed: DataFrame) -> DataFr
 def repeated_card_payloads(card_events: DataFrame) -> DataFrame:
     """Groups of positions whose message text is byte-for-byte identical."""
     messages = (card_events.where(F.col("value").isNotNull())
-                .select("pos", "value", "published_at").dropDuplicates(["pos"]))
+                .select("pos", F.sha2("value", 256).alias("_digest"),
+                        F.length("value").alias("_len"), "published_at").dropDuplicates(["pos"]))
     first = F.min_by(F.col("published_at"), F.col("pos"))
     last = F.max_by(F.col("published_at"), F.col("pos"))
-    return (messages.groupBy(F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len"))
+    return (messages.groupBy("_digest", "_len")
             .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"),
                  F.count(F.lit(1)).alias("positions"),
                  first.alias("_first_at"), last.alias("_last_at"))
@@ -148,20 +155,37 @@ def run_settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_hourly_card_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly events, amount and distinct accounts from the feed."""
-    return hourly_card_volume(card_ingest.card_flatten(tables.card_events(spark, tables_dir)))
+    return hourly_card_volume(card_ingest.card_flatten(
+        tables.card_events(spark, tables_dir), columns=AMOUNT_COLUMNS))
 
 
 def run_daily_amount_from_feeds(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
     """The amount report from the raw feeds: flattened cards and the current core state."""
-    cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir))
+    return local_day_amount_report(spark, tables_dir, run_date)
+
+
+def local_day_amount_report(spark: SparkSession, tables_dir: str, run_date,
+                            zone: str = "UTC") -> DataFrame:
+    """The amount report from the raw feeds, with card days as they fall in ``zone``."""
+    cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir), zone, AMOUNT_COLUMNS)
     return amount_report(cards, core_state(spark, tables_dir), run_date)
 
 
+def run_local_day_amount_report(spark: SparkSession, tables_dir: str, run_date="2021-11-20",
+                                zone: str = "Asia/Tehran") -> DataFrame:
+    """Store the local-day amount report as the partition of its run date and return it."""
+    table = os.path.join(fresh_dir(spark, "reports"), "local_day_amount_report")
+    warehouse.replace_report_run(local_day_amount_report(spark, tables_dir, run_date, zone),
+                                 table, run_date)
+    return warehouse.read_runs(spark, table).drop("run_date")
+
+
 def run_successful_from_feeds(spark: SparkSession, tables_dir: str,
                               run_date="2021-11-20") -> DataFrame:
     """The successful-transactions report from the raw feeds."""
-    cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir))
+    cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir), columns=(
+        "transaction_time", "account_id", "account_number"))
     return successful_transactions(cards, core_state(spark, tables_dir), run_date)
 
 

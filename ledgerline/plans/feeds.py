@@ -50,14 +50,27 @@ def run_core_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core_state(spark, tables_dir)
 
 
-def median_pos(changes: DataFrame) -> int:
-    """The (lower) median message position of a feed.
+def median_pos(changes: DataFrame, ranges: int = 1000) -> int:
+    """The middle one of a feed's distinct positions, the smaller of two (0 if it has none).
 
-    ``percentile_approx`` keeps a bounded summary per task instead of every
-    value, and with this accuracy its rank error is below one position for
-    feeds of up to a million messages.
+    Counts positions in at most ``ranges`` equal ranges, then does the same within
+    the range that holds the middle one, until a single position is left.
     """
-    return int(changes.select(F.percentile_approx("pos", 0.5, 1_000_000)).first()[0])
+    positions = changes.select("pos").distinct()
+    low, high, total = positions.agg(F.min("pos"), F.max("pos"), F.count("pos")).first()
+    if not total:
+        return 0
+    ahead = (total - 1) // 2
+    while low < high:
+        width = -(-(high - low + 1) // ranges)
+        counts = (positions.where(F.col("pos").between(low, high))
+                  .groupBy(F.expr(f"(pos - {low}) div {width}").alias("part")).count())
+        for part, count in sorted(counts.collect()):
+            if ahead < count:
+                break
+            ahead -= count
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return low
 
 
 def run_core_state_as_of(spark: SparkSession, tables_dir: str,

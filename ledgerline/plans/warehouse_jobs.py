@@ -6,9 +6,11 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import card_ingest, snapshots
-from ..session import fresh_dir
+from ..functions.timeutil import utc_date
+from ..operators import card_ingest, cdc, core_changes, snapshots
+from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sinks import jdbc, messages, quarantine, warehouse
 from ..sources import tables
 
@@ -38,6 +40,45 @@ def import_snapshots(pages: DataFrame, warehouse_root: str, quarantine_root: str
     return written
 
 
+def refresh_from_feeds(spark: SparkSession, tables_dir: str, warehouse_root: str,
+                       quarantine_root: str) -> None:
+    """Replace the warehouse card and core tables with what the two feeds hold.
+
+    Each feed is parsed once.  The rows of both tables are stored before either table is
+    replaced, so a failed load keeps the previous ones.  Refused messages go to quarantine.
+    """
+    ensure_checkpoint_dir(spark)
+    card = card_ingest.parse_card_messages(tables.card_events(spark, tables_dir)).checkpoint()
+    core = core_changes.parse_core_messages(tables.core_changes(spark, tables_dir)).checkpoint()
+    rows = {"card": card_ingest.card_rows(card).drop("pos").checkpoint(),
+            "core": cdc.current_state(core_changes.change_rows(core)).checkpoint()}
+    quarantine.write_quarantine(card_ingest.card_rejects(card),
+                                os.path.join(quarantine_root, "card_rejects"))
+    quarantine.write_quarantine(core_changes.change_rejects(core),
+                                os.path.join(quarantine_root, "core_rejects"))
+    for name, table in rows.items():
+        warehouse.replace_table(table, os.path.join(warehouse_root, name))
+
+
+def control_totals(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Rows, accounts and summed amounts of each warehouse table and UTC day."""
+    def totals(name: str, time: str, amount: str) -> DataFrame:
+        table = warehouse.read_current(spark, os.path.join(warehouse_root, name))
+        return table.groupBy(F.lit(name).alias("table_name"), utc_date(F.col(time)).alias("day")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("account_id").alias("accounts"),
+            F.sum(amount).alias("total"))
+    return totals("card", "transaction_time", "amount").unionByName(
+        totals("core", "transaction_date", "current_balance"))
+
+
+def run_warehouse_refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both feeds into a new warehouse and return its control totals."""
+    root = fresh_dir(spark, "warehouse")
+    refresh_from_feeds(spark, tables_dir, os.path.join(root, "tables"),
+                       os.path.join(root, "quarantine"))
+    return control_totals(spark, os.path.join(root, "tables"))
+
+
 def _import_one(spark: SparkSession, tables_dir: str, state: str) -> DataFrame:
     root = fresh_dir(spark, "warehouse")
     import_snapshots(tables.state_pages(spark, tables_dir), os.path.join(root, "tables"),

@@ -1,10 +1,13 @@
 """JSON-array event files: each file holds one JSON array of messages.
 
-This is how the producers read their input: a file per feed, elements in
+This is how the producers read their input: files per feed, elements in
 order.  Files are read whole (a file is one task, files load in parallel), and
 each element becomes one row with its 0-based position in the file, so the
 file order is kept as ``seq``.  Elements are parsed one by one into VARIANT
 values and written back as JSON text, so a string element stays a JSON string.
+
+A file that is not one readable array, such as one cut off while it was copied,
+gives no elements.  ``unreadable_event_files`` lists these files.
 """
 
 from __future__ import annotations
@@ -13,19 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _event_files(spark: SparkSession, path: str, feed_from_path: bool) -> DataFrame:
+    """``(feed, file, elements)`` of every file; unreadable ones have null elements."""
+    files = spark.read.text(path, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
+    if feed_from_path and "feed" in files.columns:
+        feed = F.col("feed")
+    else:
+        feed = F.regexp_extract("file", r"([^/]+)$", 1)
+    return files.select(feed.alias("feed"), "file",
+                        F.from_json(F.col("value"), "array<variant>").alias("elements"))
+
+
 def load_event_files(spark: SparkSession, path: str, feed_from_path: bool = True) -> DataFrame:
-    """Rows ``(feed, seq, doc)`` of every element of every array file under ``path``.
+    """Rows ``(feed, seq, doc)`` of every element of every readable file under ``path``.
 
     ``feed`` is the file's partition folder value ``feed=...`` when present,
     otherwise the file name.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
-    if feed_from_path and "feed" in files.columns:
-        feed = F.col("feed")
-    else:
-        feed = F.regexp_extract(F.col("_file"), r"([^/]+)$", 1)
-    return files.select(
-        feed.alias("feed"),
-        F.posexplode(F.from_json(F.col("value"), "array<variant>")).alias("seq", "_element")
+    return _event_files(spark, path, feed_from_path).select(
+        "feed", F.posexplode("elements").alias("seq", "_element")
     ).select("feed", F.col("seq").cast("long").alias("seq"),
              F.to_json(F.col("_element")).alias("doc"))
+
+
+def unreadable_event_files(spark: SparkSession, path: str,
+                           feed_from_path: bool = True) -> DataFrame:
+    """Rows ``(feed, file, reason)`` of the files that ``load_event_files`` gets nothing from."""
+    return (_event_files(spark, path, feed_from_path).where(F.col("elements").isNull())
+            .select("feed", "file", F.lit("file is not a readable JSON array").alias("reason")))

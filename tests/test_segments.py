@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from ledgerline.functions.text import name_key_text
-from ledgerline.operators import approx
+from ledgerline.operators import approx, models
 from ledgerline.plans import segments
 from ledgerline.sources import tables
 
@@ -156,14 +156,26 @@ def test_name_key_merges_variants():
     assert {name_key_text(v) for v in variants} == {"josé pérez"}
 
 
-def test_decline_model_beats_chance_on_held_out_rows(spark, sf01):
-    scored = segments.run_decline_risk_model(spark, sf01)
-    row = scored.select("test_auc").first()
-    assert 0.0 <= row.test_auc <= 1.0
-    assert scored.count() == tables.wh_card(spark, sf01).where("response_code is not null").count()
-
-
-def test_activity_clusters_cover_accounts(spark, sf01):
-    seg = segments.run_account_activity_clusters(spark, sf01)
-    assert seg.select("account_id").distinct().count() == seg.count()
-    assert {r.cluster for r in seg.select("cluster").distinct().collect()} <= set(range(4))
+def test_decline_model_finds_declined_terminal_types(spark):
+    # Made-up payments: every one at a terminal of type 65 is declined, none at type 1.
+    card = spark.range(2000).selectExpr(
+        "CAST(id AS STRING) AS id", "TIMESTAMP '2021-11-20 10:00:00' AS transaction_time",
+        "IF(id % 2 = 0, '51', '00') AS response_code", "100L AS amount",
+        "IF(id % 2 = 0, 65, 1) AS terminal_type", "CAST(NULL AS INT) AS request_code")
+    scored = models.decline_risk_model(card)
+    assert scored.count() == 2000
+    assert scored.first().test_auc > 0.99
+
+
+def test_accounts_that_behave_alike_share_a_cluster(spark):
+    # Made-up accounts: the first ten pay little and seldom, the others much and often.
+    card = spark.range(20).selectExpr(
+        "CAST(id AS INT) AS account_id", "explode(sequence(1, IF(id < 10, 2, 60))) AS n").selectExpr(
+        "account_id", "IF(account_id < 10, 5L, 90000L) AS amount",
+        "CAST(n AS STRING) AS terminal_id", "'00' AS response_code")
+    core = spark.createDataFrame([], "account_id int, status string")
+    cluster = {r.account_id: r.cluster
+               for r in models.account_activity_clusters(card, core, k=2).collect()}
+    assert len(cluster) == 20
+    assert {cluster[a] for a in range(10)} != {cluster[a] for a in range(10, 20)}
+    assert len({cluster[a] for a in range(10)}) == len({cluster[a] for a in range(10, 20)}) == 1

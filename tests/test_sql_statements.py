@@ -37,6 +37,7 @@ CASES = {
         A.DAILY_BALANCE_CARRY_FORWARD_SQL.format(**RANGE)),
     "balance_day_over_day": (balances.run_balance_day_over_day, A.BALANCE_DAY_OVER_DAY_SQL),
     "balance_key_violations": (balances.run_balance_key_violations, A.BALANCE_KEY_VIOLATIONS_SQL),
+    "balance_history_audit": (balances.run_balance_history_audit, A.BALANCE_HISTORY_AUDIT_SQL),
     "balance_history_dedupe": (balances.run_balance_history_dedupe, A.BALANCE_HISTORY_DEDUPE_SQL),
     "redelivered_messages": (feed_quality.run_redelivered_messages, A.REDELIVERED_MESSAGES_SQL),
     "repeated_card_payloads": (feed_quality.run_repeated_card_payloads,
