@@ -8,10 +8,10 @@ Sorting all suffixes of a corpus is out of reach, and not needed: two equal stri
 2. **Copies.**  Around an anchor lies the stretch with all strings that contain it.  Places
    where the whole stretch is equal are counted, and go on as one stretch with a weight.
    If an anchor has no other stretch, all strings of it repeat and nothing is left to compare.
-3. **Suffix arrays.**  Where stretches of an anchor differ, their suffixes are sorted and a
-   Burrows-Wheeler transform is taken.  Backward extension goes through its intervals
-   breadth-first, so common prefixes of neighbouring suffixes appear in increasing length.
-   It stops at ``length``: suffixes that no shorter prefix has parted by then are equal.
+3. **Suffix order.**  Where stretches of an anchor differ, they are laid below each other and
+   a positional Burrows-Wheeler transform keeps their suffixes sorted.  Backward extension
+   takes all its intervals on by one letter at a time, so common prefixes appear in
+   increasing length.  It stops at ``length``: suffixes still together by then are equal.
 4. The spans found at all places are joined for each text.
 
 Copies of a text are worked on once; texts are told apart by a 64-bit hash.
@@ -19,7 +19,6 @@ Copies of a text are worked on once; texts are told apart by a 64-bit hash.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,8 +34,9 @@ from .textarrays import Slice, map_batches, mix, prefix_codes, slices
 
 LENGTH = 200
 GRAM = 80
-STRETCHES_PER_BLOCK = 1000
-BYTES_PER_SORT = 1 << 17
+STRETCHES_PER_BLOCK = 5000
+STRETCHES_PER_TASK = 5000
+ABSENT = 0xFF  # never a byte of UTF-8 text
 _U = np.uint64
 
 
@@ -82,134 +82,77 @@ def anchor_places(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.mapInArrow(find, "anchor long, stretch long, key long, place int, copies int")
 
 
-def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in the order of their first ``depth`` symbols or more (prefix doubling)."""
-    rank, known = symbols.astype(np.int64), 1
-    while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-known] = rank[known:] + 1
-        key = rank * (int(rank.max()) + 2) + after
-        order = np.argsort(key)
-        steps = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        rank = np.empty_like(rank)
-        rank[order] = steps
-        known *= 2
-        if known >= depth or steps[-1] == len(rank) - 1:
-            return order
-
-
-def equal_prefixes(symbols: np.ndarray, letters: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes, and a number that suffixes share if ``length`` symbols are equal.
-
-    ``symbols`` below ``letters`` are text; the others are end marks, each used once.  A
-    border between two neighbours in suffix order, found for a common prefix of n symbols,
-    gives one border for each letter before them, for n + 1 symbols.  So borders spread from
-    those between first letters, and every border is met at its smallest n.
+def aligned(stretches: pa.Array, ahead: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """Stretches as rows of letters with their anchors below each other, given by column.
+
+    ``ABSENT`` fills columns before and after a stretch.
     """
-    order = sort_suffixes(symbols, length)
-    before = symbols[order - 1]
-    total = np.bincount(symbols, minlength=letters)[:letters]
-    base = np.cumsum(total) - total
-    seen = np.zeros((len(symbols) + 1, letters), np.int32)
-    text = np.flatnonzero(before < letters)
-    seen[text + 1, before[text]] = 1
-    np.cumsum(seen, axis=0, out=seen)
-    parted = np.zeros(len(symbols) + 1, bool)
-    front = np.unique(np.concatenate([[0], base, np.arange(total.sum(), len(symbols) + 1)]))
-    parted[front] = True
-    for _ in range(1, length):
-        use = seen[front]
-        inner = (use > 0) & (use < total)
-        front = (use + base)[inner]
-        front = np.unique(front[~parted[front]])
-        if not len(front):
-            break
-        parted[front] = True
-    return order, np.cumsum(parted[:-1])
-
-
-def repeated_starts(stretches: list[bytes], group: np.ndarray, ahead: np.ndarray,
-                    copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Stretch and offset of every string of ``length`` bytes that has an equal elsewhere.
-
-    Strings count as elsewhere if they lie alike around the anchor of another stretch of the
-    group, or of a copy of their own.  ``ahead`` is how far the anchor is into its stretch.
+    stretches = stretches.cast(pa.large_binary())
+    _, offsets, data = stretches.buffers()
+    ends = np.frombuffer(offsets, np.int64)[stretches.offset:stretches.offset + len(stretches) + 1]
+    row = np.repeat(np.arange(len(stretches)), np.diff(ends))
+    column = np.arange(ends[0], ends[-1]) - (ends[:-1] + ahead - (length - gram))[row]
+    letters = np.full((2 * length - gram, len(stretches)), ABSENT, np.uint8)
+    letters[column, row] = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
+    return letters
+
+
+def repeated_parts(letters: np.ndarray, block: np.ndarray, copies: np.ndarray, length: int,
+                   gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last column at which a repeated string of each stretch starts (-1: none).
+
+    A positional Burrows-Wheeler transform: going back through the columns, the stretches of
+    a block stay sorted by what follows.  Each step puts one letter before the strings of all
+    intervals at once, so their common prefixes grow by one.  ``differ`` holds the column at
+    which a stretch stops being equal to the one sorted before it; once ``length`` letters
+    lie between, both are in one interval, and no longer prefixes are asked for.
     """
-    sizes = np.array([len(s) for s in stretches])
-    data = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
-    ends = np.cumsum(sizes + 1) - 1
-    is_text = np.ones(len(data), bool)
-    is_text[ends] = False
-    used, letter = np.unique(data[is_text], return_inverse=True)
-    symbols = np.empty(len(data), np.int64)
-    symbols[is_text] = letter
-    symbols[ends] = len(used) + np.arange(len(ends))
-    order, same = equal_prefixes(symbols, len(used), length)
-    of = np.searchsorted(ends, order)
-    offset = order - (ends - sizes)[of]
-    whole = offset + length <= sizes[of]
-    of, offset, same = of[whole], offset[whole], same[whole]
-    key = mix(mix(same.astype(_U)) + group[of].astype(_U)) + (offset - ahead[of]).astype(_U)
-    _, number = np.unique(key, return_inverse=True)
-    again = np.bincount(number, copies[of], 1)[number] > 1
-    return of[again], offset[again]
-
-
-def may_repeat(table: pa.Table, length: int, gram: int) -> np.ndarray:
-    """Which stretches can share a string with another one of their block.
-
-    A string around the anchor reaches half of what it has besides to the left of it or to
-    the right, so one of these two longer grams must be shared as well.
+    width, n = letters.shape
+    order = np.argsort(block, kind="stable")
+    differ = np.full(n + 1, width, np.int32)
+    number = np.unique(block, return_inverse=True)[1].astype(np.int32) * 256
+    first, last = np.full(n, -1, np.int32), np.full(n, -1, np.int32)
+    for column in range(width - 1, -1, -1):
+        key = (number + letters[column])[order]
+        if not length - gram <= column < length:
+            step = np.argsort(key, kind="stable")
+            order, key = order[step], key[step]
+            between = np.repeat(step + 1, 2)[1:-1]
+            differ[1:n] = np.minimum.reduceat(differ, between)[::2] if n > 1 else width
+        new = np.append(True, key[1:] != key[:-1])
+        differ[:n][new] = column
+        if column <= length - gram:
+            starts = np.flatnonzero(differ[:n] < column + length)
+            uses = np.add.reduceat(copies[order], starts)
+            again = order[np.repeat(uses > 1, np.diff(np.append(starts, n)))]
+            again = again[(letters[column, again] != ABSENT)
+                          & (letters[column + length - 1, again] != ABSENT)]
+            first[again] = column
+            last[again] = np.maximum(last[again], column)
+    return first, last
+
+
+def compare_stretches(stretches: DataFrame, bins: int, length: int, gram: int) -> DataFrame:
+    """``(anchor, stretch, first, last)``: the repeated part of stretches, from the anchor on.
+
+    It is in one piece, as every repeated string of a stretch holds the anchor.
     """
-    half = (length - gram) // 2
-    found = np.zeros(table.num_rows, bool)
-    texts = table.column("bytes").to_pylist()
-    block, ahead, copies = (table.column(c).to_pylist() for c in ("block", "ahead", "copies"))
-    for left, right in ((half, gram), (0, gram + half)):
-        grams = [(b, t[a - left:a + right]) if a >= left and len(t) >= a + right else None
-                 for b, t, a in zip(block, texts, ahead)]
-        uses: Counter = Counter()
-        for key, n in zip(grams, copies):
-            uses[key] += n
-        found |= np.array([key is not None and uses[key] > 1 for key in grams], bool)
-    return found
-
-
-def compare_stretches(stretches: DataFrame, length: int, gram: int) -> DataFrame:
-    """``(anchor, stretch, spans)``: repeated parts of stretches, counted from the anchor."""
     def compare(table: pa.Table) -> pa.Table:
-        table = table.filter(pa.array(may_repeat(table, length, gram)))
-        table = table.sort_by([("block", "ascending")]).combine_chunks()
-        texts = [t.as_py() for t in table.column("bytes")]
+        table = table.combine_chunks()
         block, ahead, copies = (table.column(c).to_numpy() for c in ("block", "ahead", "copies"))
-        sizes = np.cumsum([len(t) for t in texts])
-        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if texts else block
-        rows, spans, low = [], [], 0
-        for at in [*starts[1:], len(texts)] if texts else ():
-            following = starts[np.searchsorted(starts, at, side="right"):]
-            after = following[0] if len(following) else len(texts)
-            if at < len(texts) and sizes[after - 1] - (sizes[low] - len(texts[low])) <= BYTES_PER_SORT:
-                continue
-            own = slice(low, at)
-            of, offset = repeated_starts(texts[own], block[own], ahead[own], copies[own], length)
-            order = np.lexsort((offset, of))
-            of, offset = of[order], offset[order]
-            cuts = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else of
-            for a, b in zip(cuts, np.append(cuts[1:], len(of))):
-                begin = offset[a:b] - ahead[low + of[a]]
-                rows.append(low + of[a])
-                spans.append(merge_spans(begin, begin + length))
-            low = at
-        kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-        found = table.select(["anchor", "stretch"]).take(pa.array(rows, pa.int64()))
-        return found.append_column("spans", pa.array(spans, kind))
-
-    bins = F.pmod(F.xxhash64("block"), F.lit(max(1, stretches.count() // 5000)))
-    found = stretches.groupBy(bins.alias("bin")).applyInArrow(
-        compare, "anchor long, stretch long, spans array<struct<first: long, last: long>>")
+        letters = aligned(table.column("bytes").combine_chunks(), ahead, length, gram)
+        first, last = repeated_parts(letters, block, copies, length, gram)
+        found = pa.array(np.flatnonzero(first >= 0))
+        return (table.select(["anchor", "stretch"])
+                .append_column("first", pa.array(first + gram - length, pa.int64()))
+                .append_column("last", pa.array(last + gram, pa.int64())).take(found))
+
+    number = F.pmod(F.xxhash64("block"), F.lit(bins))
+    found = stretches.groupBy(number.alias("bin")).applyInArrow(
+        compare, "anchor long, stretch long, first long, last long")
     # A stretch has a row for each block it was compared in.
     return found.groupBy("anchor", "stretch").agg(
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
+        F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def stretch_blocks(places: DataFrame) -> DataFrame:
@@ -242,9 +185,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
               .withColumn("all", F.sum("copies").over(same))
               .withColumn("alike", F.min("stretch").over(same) == F.max("stretch").over(same))
               .where(F.col("all") > 1).drop("all").checkpoint())
-    around = F.array(F.struct((F.lit(gram) - length).cast("long").alias("first"),
-                              F.lit(length).cast("long").alias("last")))
-    plain = shared.where("alike").select("key", "place", around.alias("spans"))
+    plain = shared.where("alike").select(
+        "key", "place", F.lit(gram - length).cast("long").alias("first"),
+        F.lit(length).cast("long").alias("last"))
 
     differing = shared.where("NOT alike")
     blocks = stretch_blocks(differing).checkpoint()
@@ -257,9 +200,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                F.substr("bytes", low(p) + 1, p + length - low(p)).alias("bytes")))).alias("cut"))
            .select("key", "cut.*").groupBy("key", "place").agg(
                F.first("ahead").alias("ahead"), F.first("bytes").alias("bytes")))
-    compared = compare_stretches(blocks.join(cut, ["key", "place"]).select(
-        "block", "anchor", "stretch", "copies", "ahead", "bytes").checkpoint(), length, gram)
-    found = differing.join(compared, ["anchor", "stretch"]).select("key", "place", "spans")
+    compared = compare_stretches(
+        blocks.join(cut, ["key", "place"]).select(
+            "block", "anchor", "stretch", "copies", "ahead", "bytes"),
+        max(1, blocks.count() // STRETCHES_PER_TASK), length, gram)
+    found = differing.join(compared, ["anchor", "stretch"]).select("key", "place", "first", "last")
 
     def join_spans(table: pa.Table) -> pa.Table:
         table = table.sort_by("key").combine_chunks()
@@ -269,7 +214,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             [merge_spans(low[a:b], high[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(key)))],
             pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))})
 
-    spans = (plain.unionByName(found).select("key", "place", F.inline("spans"))
+    spans = (plain.unionByName(found)
              .select("key", F.greatest(F.col("place") + F.col("first"), F.lit(0)).alias("low"),
                      (F.col("place") + F.col("last")).alias("high")).distinct())
     bins = F.pmod(F.xxhash64("key"), F.lit(max(1, shared.count() // 50_000)))
