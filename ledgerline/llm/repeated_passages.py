@@ -23,7 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -180,11 +180,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    same = Window.partitionBy("anchor")
-    shared = (anchor_places(texts, length, gram)
-              .withColumn("all", F.sum("copies").over(same))
-              .withColumn("alike", F.min("stretch").over(same) == F.max("stretch").over(same))
-              .where(F.col("all") > 1).drop("all").checkpoint())
+    places = anchor_places(texts, length, gram)
+    # Sums and a join take a passage of very many texts in parts; a window would need it whole.
+    repeated = (places.groupBy("anchor").agg(
+                    F.sum("copies").alias("all"),
+                    (F.min("stretch") == F.max("stretch")).alias("alike"))
+                .where(F.col("all") > 1).select("anchor", "alike").checkpoint())
+    shared = places.join(broadcast_if_small(repeated), "anchor").checkpoint()
     plain = shared.where("alike").select(
         "key", "place", F.lit(gram - length).cast("long").alias("first"),
         F.lit(length).cast("long").alias("last"))
