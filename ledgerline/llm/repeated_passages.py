@@ -206,7 +206,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         blocks.join(cut, ["key", "place"]).select(
             "block", "anchor", "stretch", "copies", "ahead", "bytes"),
         max(1, blocks.count() // STRETCHES_PER_TASK), length, gram)
-    found = differing.join(compared, ["anchor", "stretch"]).select("key", "place", "first", "last")
+    # Stored, so that the join has an exchange of its own and can split a stretch of many texts.
+    found = (differing.join(broadcast_if_small(compared.checkpoint()), ["anchor", "stretch"])
+             .select("key", "place", "first", "last"))
 
     def join_spans(table: pa.Table) -> pa.Table:
         table = table.sort_by("key").combine_chunks()
