@@ -14,8 +14,8 @@ are by tag, role or class (menus, footers, adverts, forms, comments) have no imp
 all, and are not even entered in the tree.  Where a page marks its article, only that part
 counts, and a text in it goes only if practically every page of the host repeats it.
 
-Pages under one title count once in the tree, so copies of an article on a host don't make
-its text look like a template.
+Pages with the same blocks count once in the tree, so copies of an article on a host don't
+make its text look like a template.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from .html_blocks import text_blocks
 from .joins import broadcast_if_small, set_aside
 from .textarrays import map_batches
 
-MIN_TITLES = 8
+MIN_PAGES = 8
 MIN_IMPORTANCE = 0.2
 MIN_ARTICLE_IMPORTANCE = 0.05
 
@@ -67,13 +67,13 @@ def template_texts(blocks: DataFrame) -> DataFrame:
     """``(host, texts)``: hashes of the branch texts of each host that are no content.
 
     ``blocks`` has ``host`` and ``blocks``.  Every step groups by hashes and counts, so a
-    host with very many pages is added up in parts.  Hosts with fewer than ``MIN_TITLES``
-    titles show no template and are left out.
+    host with very many pages is added up in parts.  Hosts with fewer than ``MIN_PAGES``
+    different pages show no template and are left out.
     """
     seen = (blocks.where(F.size("blocks") > 0)
-            .select("host", F.xxhash64(F.col("blocks")[0]["text"]).alias("title"),
+            .select("host", F.xxhash64("blocks").alias("page"),
                     F.explode("blocks").alias("b"))
-            .select("host", "title", F.xxhash64("b.branch").alias("branch"),
+            .select("host", "page", F.xxhash64("b.branch").alias("branch"),
                     F.xxhash64("b.branch", "b.text").alias("text"),
                     F.col("b.article").alias("article")).distinct())
     texts = seen.groupBy("host", "branch", "text", "article").agg(F.count("*").alias("pages"))
@@ -82,12 +82,12 @@ def template_texts(blocks: DataFrame) -> DataFrame:
         total.alias("total"),
         (1 - F.try_divide(F.sum(F.col("pages") * F.log("pages")), total * F.log(total)))
         .alias("presentation"))
-    hosts = (seen.select("host", "title").distinct().groupBy("host")
-             .agg(F.count("*").alias("titles")).where(F.col("titles") >= MIN_TITLES))
-    content = 1 - F.log("pages") / F.log("titles")
+    hosts = (seen.select("host", "page").distinct().groupBy("host")
+             .agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= MIN_PAGES))
+    content = 1 - F.log("pages") / F.log("host_pages")
     ordinary = ~F.col("article") & (
         (content < MIN_IMPORTANCE)
-        | (F.col("presentation") < MIN_IMPORTANCE) & (F.col("total") >= MIN_TITLES))
+        | (F.col("presentation") < MIN_IMPORTANCE) & (F.col("total") >= MIN_PAGES))
     return (texts.join(branches, ["host", "branch"]).join(hosts, "host")
             .where(ordinary | (content < MIN_ARTICLE_IMPORTANCE))
             .groupBy("host").agg(F.collect_set("text").alias("texts")))

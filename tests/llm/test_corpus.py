@@ -220,4 +220,4 @@ def test_main_text_keeps_only_the_article(spark):
     assert got[200] == got[201] == ""
     assert got[202] == "plain < text"
     assert len(got) == len(rows)
-    assert got[105] in ("Story number 5", "Same on every page\n\nStory number 5")
+    assert got[105] == "Story number 5"
