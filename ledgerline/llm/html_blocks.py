@@ -24,7 +24,10 @@ FURNITURE_NAMES = frozenset("""
     subscribe subscription signup login search share sharing social related recommended
     comment comments disqus reply replies respond discussion pagination pager widget widgets toolbar
     copyright""".split())
-COMMENT_NAMES = frozenset("comment comments disqus reply replies respond discussion".split())
+# A container whose whole name is made of these words holds readers' comments, but "comment"
+# alone may also be a remark of the author.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+_COMMENT_PARTS = COMMENT_NAMES | frozenset("area container list section thread wrapper".split())
 
 _BLOCK_TAGS = frozenset("""
     address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
@@ -44,20 +47,24 @@ _TOKEN = re.compile(
     rf"|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
-_ATTRIBUTE = re.compile(
-    r"""(?:^|\s)(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?(?=\s|/|$)""",
-    re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(frozen=True)
 class Node:
-    """One open element: its tag, label in the site's tree, and what it is for."""
+    """One open element: its tag, label in the site's tree, and what it is for.
+
+    ``furniture`` has no text of the article.  ``doubtful`` is a part of an article that is
+    named like furniture; a name alone is no proof there.
+    """
 
     tag: str
     label: str
     furniture: bool
     article: bool
+    doubtful: bool
 
 
 @dataclass
@@ -65,26 +72,33 @@ class Block:
     branch: str
     text: str
     in_article: bool
+    doubtful: bool
 
 
 @lru_cache(maxsize=20_000)
 def read_node(tag: str, rest: str, within_article: bool) -> Node:
     """Judge an element by its tag and attributes."""
-    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(rest)}
+    values: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(rest):
+        values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     names = [n for k in ("class", "id") for n in values.get(k, "").split()]
     parts = [[p.lower() for p in _NAME_PART.findall(n)] for n in names]
-    outer = tag in ("html", "body", "main", "article")
-    named = any(FURNITURE_NAMES & set(p) and p[0] not in ("has", "with", "no", "without")
-                for p in parts if p)
-    about_comments = any(COMMENT_NAMES & set(p) for p in parts)
-    title_part = within_article and (tag == "header" or any("header" in p for p in parts))
+    role = values.get("role", "").lower()
+    article = tag in ("article", "main") or role == "main"
+    outer = article or tag in ("html", "body")
+    # The id of a heading is made from its words.
+    named = not outer and tag not in _HEADINGS and any(
+        FURNITURE_NAMES & set(p) and p[0] not in ("has", "with", "no", "without")
+        for p in parts if p)
+    comments = named and tag in _CONTAINERS and any(
+        COMMENT_NAMES & set(p) and _COMMENT_PARTS >= set(p) and p != ["comment"] for p in parts)
+    title_part = tag == "header" or any("header" in p for p in parts)
     unseen = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""), re.I)
-    furniture = bool(unseen or about_comments and tag not in ("html", "body") or not outer and (
-        tag in FURNITURE_TAGS or values.get("role", "").lower() in FURNITURE_ROLES
-        or (named or tag == "header") and not title_part))
+    furniture = bool(unseen or comments or not outer and (
+        tag in FURNITURE_TAGS or role in FURNITURE_ROLES
+        or (named or tag == "header") and not within_article))
     label = tag + "".join(f".{n}" for n in sorted(values.get("class", "").split()))
-    return Node(tag, label, furniture, tag in ("article", "main")
-                or values.get("role", "").lower() == "main")
+    return Node(tag, label, furniture, article, named and within_article and not title_part)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -95,21 +109,22 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[Node] = []
     pieces: list[str] = []
-    silent = articles = 0
+    silent = articles = doubts = 0
 
     def end_block() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
                 blocks.append(Block("/".join(n.label for n in stack if n.tag in _BLOCK_TAGS), text,
-                                    articles > 0))
+                                    articles > 0, doubts > 0))
             pieces.clear()
 
     def close(depth: int) -> None:
-        nonlocal silent, articles
+        nonlocal silent, articles, doubts
         for node in stack[depth:]:
             silent -= node.furniture
             articles -= node.article
+            doubts -= node.doubtful
         del stack[depth:]
 
     at = 0
@@ -143,6 +158,7 @@ def text_blocks(page: str) -> list[Block]:
                 stack.append(node)
                 silent += node.furniture
                 articles += node.article
+                doubts += node.doubtful
     if not silent:
         pieces.append(page[at:])
     end_block()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    chat_format, decontamination, mixing, ngram_join, quality_ranking, quality_rules,
+    chat_format, decontamination, html_blocks, mixing, ngram_join, quality_ranking, quality_rules,
     repeated_passages, sharding, site_tree, toxicity)
 from tests.llm import plain
 
@@ -221,3 +221,18 @@ def test_main_text_keeps_only_the_article(spark):
     assert got[202] == "plain < text"
     assert len(got) == len(rows)
     assert got[105] == "Story number 5"
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><h2 id='search-results'>A</h2><h3 id='sharing-data'>B</h3></article>", "A B"),
+    ("<article><section id='discussion'><p>A</p></section><div class='related-work'>B</div></article>", "A B"),
+    ("<article class='no-comments'>A</article>", "A"),
+    ("<main class='has-comments'>A</main>", "A"),
+    ("<div role='main' class='sidebar-left'>A</div>", "A"),
+    ("<div><a title='Show hidden files'>A</a> <b data-x='a class=ad b'>B</b></div>", "A B"),
+    ("<article>A<pre>x <i class='comment'># B</i></pre></article>", "A x # B"),
+    ("<article>A<p hidden>x</p><div class='comments-area'>x</div><nav>x</nav></article>", "A"),
+    ("<div class='ad'>x</div><div id=comments><article>x</article></div><p>A</p>", "A"),
+])
+def test_names_do_not_remove_parts_of_an_article(page, want):
+    assert " ".join(b.text for b in html_blocks.text_blocks(page)) == want
