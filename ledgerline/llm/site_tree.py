@@ -12,9 +12,9 @@ tell the article from what surrounds it:
 Branches and texts of low importance are cut from each page.  Branches that say what they
 are by tag, role or class (menus, footers, adverts, forms, comments) have no importance at
 all, and are not even entered in the tree.  Within an article a name is weaker evidence, as
-authors name their sections too: it only takes the article's added importance away.  Where
-a page marks its article, only that part counts, and a text in it goes only if practically
-every page of the host repeats it.
+authors name their sections too: it only takes the article's added importance away.  A
+text in a marked article goes only if practically every page of the host repeats it.  The mark
+does not rule out the rest of a page: its story may lie beside teasers that are marked, too.
 
 Pages with the same blocks count once in the tree, so copies of an article on a host don't
 make its text look like a template.
@@ -49,11 +49,9 @@ def page_blocks(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         out = []
         for page in batch.column("html"):
-            blocks = text_blocks(page.as_py() or "")
-            if any(b.in_article for b in blocks):
-                blocks = [b for b in blocks if b.in_article]
             out.append([{"branch": b.branch, "text": b.text,
-                         "article": b.in_article and not b.doubtful} for b in blocks])
+                         "article": b.in_article and not b.doubtful}
+                        for b in text_blocks(page.as_py() or "")])
         return {"blocks": pa.array(out, kind)}
 
     return map_batches(pages, cut, columns, _BLOCKS)

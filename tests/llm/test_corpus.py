@@ -236,3 +236,12 @@ def test_main_text_keeps_only_the_article(spark):
 ])
 def test_names_do_not_remove_parts_of_an_article(page, want):
     assert " ".join(b.text for b in html_blocks.text_blocks(page)) == want
+
+
+def test_marked_teasers_do_not_replace_the_story(spark):
+    page = "<div class='top'>Daily</div><div><p>Story {i}</p></div><article>Teaser {i}</article>"
+    rows = [("http://a.example", page.format(i=i)) for i in range(10)]
+    rows.append(("http://b.example", page.format(i=10)))
+    pages = spark.createDataFrame(rows, "url string, html string")
+    got = {r.main_text for r in site_tree.extract_main_text(pages, []).collect()}
+    assert got == {f"Story {i}\n\nTeaser {i}" for i in range(10)} | {"Daily\n\nStory 10\n\nTeaser 10"}
