@@ -1,20 +1,17 @@
 """Main text of web pages by a site style tree.
 
 Pages of one host are built from one template, so their element trees are merged into one
-tree for the host.  A branch of it is a path of elements with their classes.  Two figures
-tell the article from what surrounds it:
-
-* **Presentation**: how much the content of a branch differs between pages, as entropy from
-  0 (the same everywhere) to 1 (always new).
-* **Content**: how evenly one text of a branch is spread over the pages, 1 for a text that
-  one page has and 0 for a text that all have.
-
-Branches and texts of low importance are cut from each page.  Branches that say what they
-are by tag, role or class (menus, footers, adverts, forms, comments) have no importance at
-all, and are not even entered in the tree.  Within an article a name is weaker evidence, as
-authors name their sections too: it only takes the article's added importance away.  A
-text in a marked article goes only if practically every page of the host repeats it.  The mark
-does not rule out the rest of a page: its story may lie beside teasers that are marked, too.
+tree for the host.  A branch of it is a path of elements with their classes.  What tells the
+article from its surroundings is the share of the host's pages that have one text at one
+branch.  The limit for it is the same for hosts of every size, so a licence line or quotation
+that some articles share stays on a large host, too.
+
+Branches that say what they are by tag, role or class (menus, footers, adverts, forms,
+comments) have no importance at all, and are not even entered in the tree.  Within an article
+a name is weaker evidence, as authors name their sections too: it only takes the article's
+added importance away.  A text in a marked article goes only if practically every page of the
+host repeats it.  The mark does not rule out the rest of a page: its story may lie beside
+teasers that are marked, too.
 
 Pages with the same blocks count once in the tree, so copies of an article on a host don't
 make its text look like a template.
@@ -35,8 +32,8 @@ from .joins import broadcast_if_small, set_aside
 from .textarrays import map_batches
 
 MIN_PAGES = 8
-MIN_IMPORTANCE = 0.2
-MIN_ARTICLE_IMPORTANCE = 0.05
+TEMPLATE_SHARE = 0.75
+ARTICLE_TEMPLATE_SHARE = 0.9
 
 _BLOCKS = "blocks array<struct<branch: string, text: string, article: boolean>>"
 
@@ -64,32 +61,23 @@ def host_of(url: Column) -> Column:
 
 
 def template_texts(blocks: DataFrame) -> DataFrame:
-    """``(host, texts)``: hashes of the branch texts of each host that are no content.
+    """``(host, texts)``: hashes of the blocks of each host that are no content.
 
     ``blocks`` has ``host`` and ``blocks``.  Every step groups by hashes and counts, so a
     host with very many pages is added up in parts.  Hosts with fewer than ``MIN_PAGES``
     different pages show no template and are left out.
     """
     seen = (blocks.where(F.size("blocks") > 0)
-            .select("host", F.xxhash64("blocks").alias("page"),
-                    F.explode("blocks").alias("b"))
-            .select("host", "page", F.xxhash64("b.branch").alias("branch"),
-                    F.xxhash64("b.branch", "b.text").alias("text"),
+            .select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+            .select("host", "page", F.xxhash64("b").alias("text"),
                     F.col("b.article").alias("article")).distinct())
-    texts = seen.groupBy("host", "branch", "text", "article").agg(F.count("*").alias("pages"))
-    total = F.sum("pages")
-    branches = texts.groupBy("host", "branch").agg(
-        total.alias("total"),
-        (1 - F.try_divide(F.sum(F.col("pages") * F.log("pages")), total * F.log(total)))
-        .alias("presentation"))
     hosts = (seen.select("host", "page").distinct().groupBy("host")
              .agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= MIN_PAGES))
-    content = 1 - F.log("pages") / F.log("host_pages")
-    ordinary = ~F.col("article") & (
-        (content < MIN_IMPORTANCE)
-        | (F.col("presentation") < MIN_IMPORTANCE) & (F.col("total") >= MIN_PAGES))
-    return (texts.join(branches, ["host", "branch"]).join(hosts, "host")
-            .where(ordinary | (content < MIN_ARTICLE_IMPORTANCE))
+    share = F.when(F.col("article"), ARTICLE_TEMPLATE_SHARE).otherwise(TEMPLATE_SHARE)
+    # No host is small enough for rarer texts to reach the share, so they needn't be joined.
+    texts = (seen.groupBy("host", "text", "article").agg(F.count("*").alias("pages"))
+             .where(F.col("pages") >= share * MIN_PAGES))
+    return (texts.join(hosts, "host").where(F.col("pages") >= share * F.col("host_pages"))
             .groupBy("host").agg(F.collect_set("text").alias("texts")))
 
 
@@ -113,7 +101,7 @@ def extract_main_text(pages: DataFrame, columns: Sequence[str] | None = None) ->
     carried = [c for c in pages.columns if c != "html" or "html" in columns]
     kept = page_blocks(pages, carried)
     content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(
-        "texts", F.xxhash64(b["branch"], b["text"])), F.lit(False)))
+        "texts", F.xxhash64(b)), F.lit(False)))
     return (kept.join(broadcast_if_small(cut, 20_000), host_of(F.col("url")) == F.col("_host"), "left")
             .select(*own[:len(columns)], F.array_join(F.transform(content, lambda b: b["text"]), "\n\n")
                     .alias("main_text")))

@@ -245,3 +245,15 @@ def test_marked_teasers_do_not_replace_the_story(spark):
     pages = spark.createDataFrame(rows, "url string, html string")
     got = {r.main_text for r in site_tree.extract_main_text(pages, []).collect()}
     assert got == {f"Story {i}\n\nTeaser {i}" for i in range(10)} | {"Daily\n\nStory 10\n\nTeaser 10"}
+
+
+@pytest.mark.parametrize("n_pages", [10, 1000])
+def test_a_text_is_judged_by_its_share_of_pages(spark, n_pages):
+    rows = [(i, "http://a.example", f"<div>Notice</div><div>Story {i}</div>"
+             + "<div class='terms'>Free to copy</div>" * (i % 10 < 4)
+             + f"<article><p>Part {i}</p>{'<p>Quote</p>' * (i % 10 < 8)}<p>Thanks</p></article>")
+            for i in range(n_pages)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in site_tree.extract_main_text(pages).collect()}
+    assert got == {i: "\n\n".join([f"Story {i}", *["Free to copy"] * (i % 10 < 4), f"Part {i}",
+                                   *["Quote"] * (i % 10 < 8)]) for i in range(n_pages)}
