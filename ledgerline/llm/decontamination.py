@@ -11,9 +11,10 @@ search is a containment join of window shingles with document shingles:
    start; it must fit between the first and last word of the document.
 4. What is left is compared over the whole length of the window.
 
-Benchmark windows travel to the tasks in blocks of at most ``block_rows``, one scan
-stage for each block, so a benchmark of any size needs the same memory.  Documents are
-never shuffled, and each is judged where it was read.
+Benchmark windows travel to the tasks in blocks of about ``block_rows``, one scan of the
+documents for each block.  What a scan finds is stored before the next block is collected, so
+a benchmark of any size needs the same memory.  Documents are judged where they were read;
+they are only shuffled if several blocks find more texts than a broadcast can hold.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from .joins import set_aside
+from .joins import broadcast_if_small, set_aside
 from .spans import merge_spans
 from .textarrays import (NOT_ALPHANUMERIC, Words, gram_codes, map_batches, sequence_codes, slices, split_words)
 
@@ -34,6 +36,9 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 BLOCK_ROWS = 250_000
 
+_MATCHES = ("matches struct<words: long, spans: array<struct<first: long, last: long>>, "
+            "items: array<string>>")
+
 
 class TokenTable:
     """Sorted hashes with a bitmap in front, to test many hashes at once."""
@@ -89,7 +94,8 @@ def shingle_frequencies(docs: DataFrame, shingles: DataFrame,
                         block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(shingle, size, uses)``: how often the documents use each given shingle."""
     counted = None
-    for block in _blocks(shingles, "shingle", block_rows):
+    blocks = _blocks(shingles, "shingle", block_rows)
+    for block in blocks:
         known = block.toPandas()
         tables = {int(size): TokenTable(rows["shingle"].to_numpy(np.int64).view(np.uint64))
                   for size, rows in known.groupby("size")}
@@ -109,6 +115,8 @@ def shingle_frequencies(docs: DataFrame, shingles: DataFrame,
                     "size": np.full(len(used), size, np.int32), "uses": uses[size][used]})
 
         part = docs.select("text").mapInArrow(count, "shingle long, size int, uses long")
+        if len(blocks) > 1:
+            part = part.groupBy("shingle", "size").agg(F.sum("uses").alias("uses")).checkpoint()
         counted = part if counted is None else counted.union(part)
     if counted is None:
         return shingles.withColumn("uses", F.lit(0).cast("long"))
@@ -181,9 +189,9 @@ def _matcher(block) -> object:
                 old = before[part.rows[d]] if before else None
                 own = slice(cut[d], cut[d + 1])
                 n_words.append(int(words.first[d + 1] - words.first[d]))
-                if cut[d] == cut[d + 1]:
-                    spans.append(old["spans"] if old else [])
-                    ids.append(old["items"] if old else [])
+                if cut[d] == cut[d + 1] and not old:
+                    spans.append([])
+                    ids.append([])
                     continue
                 low = start[own] - words.first[d]
                 high = low + length[window[own]]
@@ -201,6 +209,20 @@ def _matcher(block) -> object:
     return run
 
 
+def _earlier_matches(docs: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
+    """``(key, matches)``: what the blocks find in each text, by the hash of the text."""
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    found = None
+    for block in blocks:
+        part = (map_batches(texts, _matcher(block.toPandas()), ["key"], _MATCHES)
+                .where(F.size("matches.spans") > 0).dropDuplicates(["key"]).checkpoint())
+        found = part if found is None else found.union(part)
+    return found.groupBy("key").agg(F.struct(
+        F.first("matches.words").alias("words"),
+        F.flatten(F.collect_list("matches.spans")).alias("spans"),
+        F.flatten(F.collect_list("matches.items")).alias("items")).alias("matches")).checkpoint()
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame,
                        columns: Sequence[str] | None = None, window: int = WINDOW_WORDS,
                        shingle: int = SHINGLE_WORDS, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -223,16 +245,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
     shingles = windows.select(
         F.explode("shingles").alias("shingle"),
         (F.col("words") - F.size("shingles") + 1).alias("size")).distinct()
-    tokens = prefix_tokens(windows, shingle_frequencies(docs, shingles, block_rows))
-    blocks = [b.toPandas() for b in _blocks(tokens, "code", block_rows)]
-    if not blocks:
-        blocks = [tokens.limit(0).toPandas()]
-    schema = ("matches struct<words: long, spans: array<struct<first: long, last: long>>, "
-              "items: array<string>>")
-    for i, block in enumerate(blocks):
-        kept = columns if i == len(blocks) - 1 else docs.columns
-        docs = map_batches(docs, _matcher(block), kept, schema)
-    return docs
+    ensure_checkpoint_dir(docs.sparkSession)
+    tokens = prefix_tokens(windows, shingle_frequencies(docs, shingles, block_rows)).checkpoint()
+    *earlier, last = _blocks(tokens, "code", block_rows) or [tokens]
+    if earlier:
+        found = broadcast_if_small(_earlier_matches(docs, earlier))
+        docs = docs.join(found, F.xxhash64(docs["text"]) == found["key"], "left").select(
+            *[docs[f"`{c}`"] for c in docs.columns], found["matches"])
+    return map_batches(docs, _matcher(last.toPandas()), columns, _MATCHES)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -55,6 +55,8 @@ def test_contamination_equals_plain_search(spark, docs, texts):
         got = sorted((r.doc_id, r.matches.words, sum(s["last"] - s["first"] for s in r.matches.spans),
                       sorted(r.matches["items"])) for r in found.collect())
         assert got == want
+        # One block of windows is held at a time, however many there are.
+        assert found._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
     clean = decontamination.clean_documents(docs.withColumn("matches", F.lit(1)), benchmark)
     assert {r.doc_id for r in clean.collect()} == {i for i, _, hit, _ in want if not hit}
     assert clean.columns == [*docs.columns, "matches"]
