@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+                       weight: Column | None = None) -> DataFrame:
     """Mark a stored, narrow table for broadcast once its rows are counted and few.
 
-    A larger table is left to a shuffled join, whose skewed keys adaptive execution splits.
+    A row that holds a list counts as ``weight`` rows: give the list's length.  A larger
+    table is left to a shuffled join, whose skewed keys adaptive execution splits.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    few = df.limit(max_rows + 1).count() <= max_rows
+    if few and weight is not None:
+        few = (df.agg(F.sum(weight)).first()[0] or 0) <= max_rows
+    return F.broadcast(df) if few else df
 
 
 def set_aside(df: DataFrame, *taken: str) -> tuple[DataFrame, list[Column]]:
