@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .joins import broadcast_if_small
-from .textarrays import SLICE_BYTES
 
 # What lies between terms: all of ASCII but letters.
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -32,6 +31,8 @@ LEAST_DOCUMENTS = 3
 REPORTED_TERMS = 200
 SHARES = 10 ** 9
 BLOCK_BITS = 9
+# Text of one source that a task counts at a time.
+TEXT_BYTES = 4 << 20
 
 
 def term_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -49,19 +50,20 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, count, documents)`` of ``(lang, source, text)`` rows."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
-            groups = table.append_column("part", pa.array(size // SLICE_BYTES)) \
-                .append_column("row", pa.array(np.arange(len(size)))) \
-                .group_by(["lang", "source", "part"]).aggregate([("row", "list")]).to_pylist()
-            for group in groups:
-                text = batch.column("text").take(pa.array(group["row_list"]))
-                terms, count, documents = term_counts(text)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([group["lang"]] * len(terms), pa.string()),
-                    pa.array([group["source"]] * len(terms), pa.string()),
-                    terms.cast(pa.string()), pa.array(count), pa.array(documents)],
-                    names=["lang", "source", "term", "count", "documents"])
+            size = pc.binary_length(batch.column("text")).to_numpy()
+            groups = pa.table([batch.column("lang"), batch.column("source"), np.arange(len(size))],
+                              names=["lang", "source", "row"])
+            groups = groups.group_by(["lang", "source"]).aggregate([("row", "list")])
+            for group in groups.to_pylist():
+                row = np.array(group["row_list"])
+                part = np.cumsum(size[row]) // TEXT_BYTES
+                for some in np.split(row, np.flatnonzero(np.diff(part)) + 1):
+                    terms, count, documents = term_counts(batch.column("text").take(pa.array(some)))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([group["lang"]] * len(terms), pa.string()),
+                        pa.array([group["source"]] * len(terms), pa.string()),
+                        terms.cast(pa.string()), pa.array(count), pa.array(documents)],
+                        names=["lang", "source", "term", "count", "documents"])
 
     found = docs.mapInArrow(
         rows, "lang string, source string, term string, count long, documents long")
