@@ -162,6 +162,8 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     terms = (counts.groupBy("lang", "term")
              .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
              .where(F.col("documents") >= least_documents)
+             # Blocks are then full of one language's terms.
+             .sortWithinPartitions("lang")
              .select("lang", "term", "lang_count", F.monotonically_increasing_id().alias("id"))
              .checkpoint())
     kept = counts.join(terms, ["lang", "term"]).drop("documents").checkpoint()
