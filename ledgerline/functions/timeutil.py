@@ -88,3 +88,19 @@ def shift_to_zone(ts: Column, zone: str) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """A timestamp as fractional epoch seconds (microsecond precision)."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def iso_utc(ts: Column) -> Column:
+    """A timestamp as ISO-8601 UTC text without an offset, in any session time zone.
+
+    Six digits of the second follow a point only if they are not all zero.
+    """
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+
+    def part(unit: int, size: int) -> Column:
+        return F.lpad((F.call_function("div", micros, F.lit(unit)) % size).cast("string"), 2, "0")
+
+    time = F.concat_ws(":", part(MICROS_PER_HOUR, 24), part(MICROS_PER_MINUTE, 60), part(1_000_000, 60))
+    rest = micros % 1_000_000
+    fraction = F.when(rest > 0, F.concat(F.lit("."), F.lpad(rest.cast("string"), 6, "0"))).otherwise("")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), time, fraction)

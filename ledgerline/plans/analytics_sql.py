@@ -229,3 +229,39 @@ SELECT transaction_date, account_id,
        stored_rows, wrong_rows, right_balance
 FROM audited WHERE stored_rows = 0 OR wrong_rows > 0
 """
+
+OVERDRAWN_CARD_PAYMENTS_SQL = """
+WITH known AS (
+    SELECT p.id, p.account_id, p.transaction_time, p.amount, c.current_balance AS balance_before,
+           c.transaction_date AS balance_time,
+           row_number() OVER (PARTITION BY p.id ORDER BY c.transaction_date DESC, c.id DESC,
+                              c.current_balance DESC NULLS LAST) AS place
+    FROM wh_card p
+    JOIN wh_core c ON c.account_id = p.account_id AND c.transaction_date < p.transaction_time
+     AND (p.occurrence_id IS NULL OR c.occurrence_id IS DISTINCT FROM p.occurrence_id)
+    WHERE p.response_code = '00' AND p.amount IS NOT NULL
+)
+SELECT id, account_id, transaction_time, amount, balance_before, balance_time
+FROM known WHERE place = 1 AND amount > balance_before
+"""
+
+MONTHLY_ACCOUNT_STATEMENT_SQL = """
+WITH ordered AS (
+    SELECT *, lag(current_balance) OVER account AS previous_balance,
+           row_number() OVER account AS place
+    FROM wh_core WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL
+    WINDOW account AS (PARTITION BY account_id ORDER BY transaction_date, id, current_balance NULLS FIRST,
+        transaction_type NULLS FIRST, occurrence_id NULLS FIRST, status NULLS FIRST,
+        transaction_code NULLS FIRST)
+), payments AS (
+    SELECT account_id, occurrence_id, amount, terminal_id, credit_name,
+           row_number() OVER (PARTITION BY account_id, occurrence_id ORDER BY id) AS place
+    FROM wh_card WHERE occurrence_id IS NOT NULL
+)
+SELECT c.account_id, row_number() OVER (PARTITION BY c.account_id ORDER BY c.place) AS line_no, c.id,
+       c.transaction_date, c.transaction_type, c.status, c.previous_balance, c.current_balance,
+       p.amount AS card_amount, p.terminal_id, p.credit_name
+FROM ordered c
+LEFT JOIN payments p ON p.account_id = c.account_id AND p.occurrence_id = c.occurrence_id AND p.place = 1
+WHERE strftime(c.transaction_date, '%Y-%m') = '{month}'
+"""
