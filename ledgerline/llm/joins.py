@@ -22,11 +22,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS,
 
 
 def set_aside(df: DataFrame, *taken: str) -> tuple[DataFrame, list[Column]]:
-    """Rename columns called like one in ``taken``; also returns how to get all columns back."""
+    """Rename columns called like one in ``taken``, and names with dots or backticks.
+
+    Also returns how to get each column back, in order.
+    """
     names, own = [], []
     used = {c.lower() for c in df.columns} | set(taken)
     for column in df.columns:
-        name = column
+        name = column.replace(".", "_").replace("`", "_")
         while name != column and name.lower() in used or name.lower() in taken:
             name = f"_{name}"
         used.add(name.lower())

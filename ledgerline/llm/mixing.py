@@ -123,14 +123,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
     ``repeats`` says how often the mix takes the whole document, from 0 to
     ``max_repeats``.  The repeats of a source's documents add up to its target, give or
-    take half of the document at its threshold.  ``docs`` needs ``doc_id``, ``source`` and
+    take half of the document at its threshold and of those that equal it in id and text.  ``docs`` needs ``doc_id``, ``source`` and
     ``text``; ``columns`` names the ones to keep (default all).
 
     Documents without words have size 0 and change no sum.  A null source is a source of
     its own.  Rows with the same id and text share a hash, so they are taken alike.  An
     empty table gives an empty result.
     """
-    columns = [c for c in (docs.columns if columns is None else columns) if c.lower() != "mix"]
+    wanted = [c for c in (docs.columns if columns is None else columns) if c.lower() != "mix"]
+    names = docs.columns
+    docs, own = set_aside(docs, "_source", "source_size", "target", "whole", "digits")
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select("source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("key")).checkpoint()
@@ -147,7 +149,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
             .checkpoint())
     key = F.xxhash64("doc_id", "text")
     return (docs.join(broadcast_if_small(plan), docs["source"].eqNullSafe(plan["_source"]), "left")
-            .select(*[docs[c] for c in columns], F.struct(
+            .select(*[own[names.index(c)] for c in wanted], F.struct(
                 word_count(docs["text"]).alias("size"), "source_size", "target",
                 (F.col("whole") + below_threshold(key, F.col("digits")).cast("int"))
                 .alias("repeats")).alias("mix")))

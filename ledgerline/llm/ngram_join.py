@@ -323,7 +323,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     lowest hash).  Documents without words all stay.  Only the ids and text hashes of the
     documents that go are joined with the texts.
     """
-    docs, own = set_aside(docs, "_text_key", "_id")
+    docs, own = set_aside(docs, "_text_key", "_id", "_key", "_stays")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text_key")
     placed = _components(keyed, ["doc_id", "_text_key"]).where("n_shingles > 0").withColumn("row", row)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from .joins import broadcast_if_small
+from .joins import broadcast_if_small, set_aside
 from .spans import merge_spans
 from .textarrays import Slice, map_batches, mix, prefix_codes, slices
 
@@ -240,6 +240,10 @@ def remove_repeats(docs: DataFrame, columns: Sequence[str], length: int = LENGTH
     """
     spans = broadcast_if_small(repeated_spans(docs, length).withColumnRenamed("key", "_key")
                                .checkpoint())
+    results = ["kept", "n_bytes", "n_removed", "n_spans"]
+    columns = [c for c in columns if c.lower() not in results]
+    docs, _ = set_aside(docs.select(*[f"`{c}`" for c in dict.fromkeys([*columns, "text"])]), "_key", "spans")
+    stored = docs.columns[:len(columns)]
     marked = docs.join(spans, F.xxhash64("text") == F.col("_key"), "left")
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -257,7 +261,8 @@ def remove_repeats(docs: DataFrame, columns: Sequence[str], length: int = LENGTH
                  "n_spans": pa.int64()}
         return {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*rows))}
 
-    return map_batches(marked, cut, columns, "kept binary, n_bytes long, n_removed long, n_spans long")
+    return map_batches(marked, cut, stored, "kept binary, n_bytes long, n_removed long, n_spans long") \
+        .toDF(*columns, *results)
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

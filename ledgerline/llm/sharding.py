@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from .joins import set_aside
 
 SHARDS = 40
 VIRTUAL_NODES = 64
@@ -81,8 +82,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS,
     slots.  With fewer rows than shards, some shards stay empty; an empty table gives an
     empty result.  Reruns over the same rows give the same shards.
     """
-    columns = [c for c in (docs.columns if columns is None else columns)
-               if c.lower() not in ("shard", "slot")]
+    wanted = [c for c in (docs.columns if columns is None else columns)
+              if c.lower() not in ("shard", "slot")]
+    docs, _ = set_aside(docs.select(*[f"`{c}`" for c in dict.fromkeys([*wanted, "doc_id", "text"])]),
+                        "_key", "_cell", "_at", "_parts", "_rank", "_part")
+    columns = docs.columns[:len(wanted)]
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     key = F.xxhash64("doc_id", "text")
@@ -101,8 +105,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS,
                     & (F.col("_rank") < p["_last"]))[0]
     return (ranked.join(F.broadcast(parts), F.col("_cell") == F.col("_at"))
             .withColumn("_part", part)
-            .select(*columns, F.col("_part.shard").alias("shard"),
-                    (F.col("_part._slot") + F.col("_rank") - F.col("_part._first")).alias("slot")))
+            .select(*columns, F.col("_part.shard"),
+                    F.col("_part._slot") + F.col("_rank") - F.col("_part._first"))
+            .toDF(*wanted, "shard", "slot"))
 
 
 def run_shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .joins import set_aside
+
 SLICE_BYTES = 1 << 20
 
 _U = np.uint64
@@ -169,13 +171,16 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, pa
     taken = {name.lower() for name in added.names}
     kept = [name for name in columns if name.lower() not in taken]
     full = T.StructType([df.schema[name] for name in kept] + added.fields)
+    names = df.columns
+    df, _ = set_aside(df)
+    stored = [df.columns[names.index(name)] for name in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 out = function(batch)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(name) for name in kept] + [out[name] for name in added.names],
+                    [batch.column(name) for name in stored] + [out[name] for name in added.names],
                     names=kept + added.names)
 
     return df.mapInArrow(run, full)
