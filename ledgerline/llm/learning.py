@@ -35,36 +35,38 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
             .groupBy("doc_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text")))
 
 
-def feature_rows(sample: DataFrame, features: Callable[[Slice], tuple[np.ndarray, ...]]
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def feature_rows(sample: DataFrame, features: Callable[[Slice], tuple[np.ndarray, ...]],
+                 valued: bool = True) -> tuple[np.ndarray, ...]:
     """Feature rows of a bounded sample: ``(labels, first, index, value)``.
 
     ``features`` gives the document, index and value of every feature of a slice, in order
-    of documents.  Row r owns the features ``first[r]:first[r + 1]``.
+    of documents.  Row r owns the features ``first[r]:first[r + 1]``.  Where features only
+    occur or don't, ``valued`` is false, and ``features`` and the result have no values.
     """
+    lists = {"index": np.int32, "value": np.float32} if valued else {"index": np.int32}
+
     def rows(batches):
         for batch in batches:
             for part in slices(batch.column("text")):
-                doc, index, value = features(part)
+                doc, *found = features(part)
                 cut = np.searchsorted(doc, np.arange(part.n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(part.rows.start, part.n),
                     batch.column("label").slice(part.rows.start, part.n).cast(pa.int32()),
-                    pa.ListArray.from_arrays(cut, index.astype(np.int32)),
-                    pa.ListArray.from_arrays(cut, value.astype(np.float32))],
-                    names=["doc_id", "label", "index", "value"])
+                    *[pa.ListArray.from_arrays(cut, x.astype(kind))
+                      for x, kind in zip(found, lists.values())]], names=["doc_id", "label", *lists])
 
     key = sample.schema["doc_id"].dataType.simpleString()
-    table = sample.mapInArrow(
-        rows, f"doc_id {key}, label int, index array<int>, value array<float>").toArrow()
+    schema = f"doc_id {key}, label int, index array<int>" + ", value array<float>" * valued
+    table = sample.mapInArrow(rows, schema).toArrow()
     table = table.sort_by("doc_id").combine_chunks()
     if not table.num_rows:
-        return np.zeros(0), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    index, value = (table.column(c).combine_chunks() for c in ("index", "value"))
-    index, value = (x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in (index, value))
-    first = np.concatenate([[0], np.cumsum(index.value_lengths().to_numpy())])
-    return (table.column("label").to_numpy().astype(float), first,
-            index.flatten().to_numpy(), value.flatten().to_numpy().astype(float))
+        return np.zeros(0), np.zeros(1, np.int64), *[np.zeros(0, kind) for kind in lists.values()]
+    columns = [table.column(c).combine_chunks() for c in lists]
+    columns = [x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in columns]
+    first = np.concatenate([[0], np.cumsum(columns[0].value_lengths().to_numpy())])
+    index, *value = (x.flatten().to_numpy() for x in columns)
+    return (table.column("label").to_numpy().astype(float), first, index, *[v.astype(float) for v in value])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -38,9 +38,8 @@ def word_features(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([doc, doc[at], doc[skip]]), (codes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _distinct_features(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    doc, index, counts = unique_features(*word_features(part), BITS)
-    return doc, index, np.ones(len(counts))
+def _distinct_features(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    return unique_features(*word_features(part), BITS)[:2]
 
 
 @dataclass
@@ -60,7 +59,10 @@ def fit(y: np.ndarray, first: np.ndarray, index: np.ndarray, alpha: float = 1.0,
     Toxic rows are few, so each counts ``toxic_weight`` times.  Features of a single row
     could never outweigh ``l1`` and are skipped.
     """
-    shared = np.bincount(index, minlength=1 << BITS)[index] > 1
+    seen = np.zeros(1 << BITS, np.int32)
+    for start in range(0, len(index), 1 << BITS):
+        seen += np.bincount(index[start:start + (1 << BITS)], minlength=1 << BITS).astype(np.int32)
+    shared = (seen > 1)[index]
     first = np.concatenate([[0], np.cumsum(shared)])[first]
     index = index[shared]
     bias_at = 1 << BITS
@@ -89,11 +91,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
     Without labelled rows nothing is known to be toxic, and every document scores about 0.
     """
-    y, first, index, _ = feature_rows(labelled_sample(docs, labels, "toxic", max_rows),
-                                      _distinct_features)
+    y, first, index = feature_rows(labelled_sample(docs, labels, "toxic", max_rows),
+                                   _distinct_features, valued=False)
     if not len(y):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -35.0)
-    return fit(y, first, index)
+    model = fit(y, first, index)
+    # The driver needs the memory for what comes next.
+    del y, first, index
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel,
