@@ -1,74 +1,62 @@
 """The whole daily flow as one job.
 
-1. ingest both feeds: card messages become card rows partitioned by card day
-   (rejects quarantined), core changes are applied to the current core state,
-2. refresh the warehouse fact tables ``card`` and ``core`` from the
-   stream-state snapshot pages: each is written in full as a new version and
-   the catalog table is repointed only after the write committed; invalid
-   elements are quarantined,
-3. write the three reports for the run date into their ``run_date``
-   partitions with ``INSERT OVERWRITE``, replacing an earlier run of the date.
+1. ingest both feeds: valid card messages become card transactions, core changes are
+   applied to the current core state, and refused messages go to quarantine,
+2. refresh the warehouse tables ``card`` and ``core`` with them: only days that changed are
+   written, and the catalog points to them after all are complete,
+3. write the three reports for the run date from the warehouse tables, replacing an earlier
+   run of the date, and check the key of the stored amount report.
 
-Each intermediate result is written once and read back, so later steps start
-from stored data rather than recomputing the feeds.
+So a late message changes the reports of its day at the next run for that day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import utc_date
-from ..operators import card_ingest, cdc, core_changes, snapshots
+from ..functions.timeutil import as_date
 from ..session import fresh_dir
 from ..sinks import catalog, quarantine
-from ..sources import tables
 from . import reports
+from .warehouse_jobs import ingest_feeds
+from .warehouse_sql import AMOUNT_REPORT_KEY, key_violations
+
+
+def write_reports(spark: SparkSession, run_date, database: str = "dwh") -> None:
+    """Write the three reports for ``run_date`` from the warehouse tables of ``database``.
+
+    Of the tables partitioned by day, each report reads the days that it covers.
+    """
+    date = as_date(run_date)
+    card, core = spark.table(f"{database}.card"), spark.table(f"{database}.core")
+    day = F.col("day")
+    runs = {
+        "amount_report": reports.amount_report(card.where(day == date), core, date),
+        "successful_transactions": reports.successful_transactions(
+            card.where(day >= date - dt.timedelta(days=2)), core, date),
+        "end_of_day_balance": reports.end_of_day_balance(
+            core.where(day == date - dt.timedelta(days=1)), date),
+    }
+    for name, report in runs.items():
+        catalog.insert_report_run(report, f"{database}.{name}", date)
 
 
 def daily_run(spark: SparkSession, tables_dir: str, out_root: str, run_date,
               database: str = "dwh", zone: str = "UTC") -> dict[str, str]:
     """Run every step for ``run_date``; returns the folders written."""
-    paths = {name: os.path.join(out_root, name) for name in ("feeds", "warehouse", "quarantine")}
-    # 1. Feeds.
-    parsed_path = os.path.join(paths["feeds"], "card_parsed")
-    card_ingest.parse_card_messages(tables.card_events(spark, tables_dir), zone) \
-        .write.mode("overwrite").parquet(parsed_path)
-    parsed_cards = spark.read.parquet(parsed_path)
-    (card_ingest.card_rows(parsed_cards)
-     .withColumn("card_day", utc_date(F.col("transaction_time")))
-     .write.mode("overwrite").partitionBy("card_day").parquet(os.path.join(paths["feeds"], "card")))
-    quarantine.write_quarantine(card_ingest.card_rejects(parsed_cards),
-                                os.path.join(paths["quarantine"], "card_rejects"))
-    parsed_core = core_changes.parse_core_messages(tables.core_changes(spark, tables_dir))
-    cdc.current_state(core_changes.change_rows(parsed_core)) \
-        .write.mode("overwrite").parquet(os.path.join(paths["feeds"], "core_state"))
-    quarantine.write_quarantine(core_changes.change_rejects(parsed_core),
-                                os.path.join(paths["quarantine"], "core_rejects"))
-    # 2. Warehouse refresh from the snapshot pages.
+    paths = {name: os.path.join(out_root, name) for name in ("warehouse", "quarantine")}
     catalog.create_warehouse_schema(spark, paths["warehouse"], database)
-    pages = tables.state_pages(spark, tables_dir)
-    for state in ("card", "core"):
-        typed = snapshots.typed_state(pages, state).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            catalog.refresh_fact_table(snapshots.valid_rows(typed, state), paths["warehouse"],
-                                       state, database)
-            quarantine.write_quarantine(snapshots.rejects(typed),
-                                        os.path.join(paths["quarantine"], "snapshot_rejects"))
-        finally:
-            typed.unpersist()
-    card, core = spark.table(f"{database}.card"), spark.table(f"{database}.core")
-    # 3. Reports for the run date.
-    catalog.insert_report_run(reports.amount_report(card, core, run_date),
-                              f"{database}.amount_report", run_date)
-    catalog.insert_report_run(reports.successful_transactions(card, core, run_date),
-                              f"{database}.successful_transactions", run_date)
-    catalog.insert_report_run(reports.end_of_day_balance(core, run_date),
-                              f"{database}.end_of_day_balance", run_date)
+    for name, rows in ingest_feeds(spark, tables_dir, paths["quarantine"], zone).items():
+        catalog.refresh_fact_table(rows, paths["warehouse"], name, database)
+    write_reports(spark, run_date, database)
+    stored = spark.table(f"{database}.amount_report").where(F.col("run_date") == as_date(run_date))
+    quarantine.write_quarantine(key_violations(stored, AMOUNT_REPORT_KEY),
+                                os.path.join(paths["quarantine"], "amount_report_keys"))
     return paths
 
 

@@ -40,23 +40,36 @@ def import_snapshots(pages: DataFrame, warehouse_root: str, quarantine_root: str
     return written
 
 
-def refresh_from_feeds(spark: SparkSession, tables_dir: str, warehouse_root: str,
-                       quarantine_root: str) -> None:
-    """Replace the warehouse card and core tables with what the two feeds hold.
+def ingest_feeds(spark: SparkSession, tables_dir: str, quarantine_root: str,
+                 zone: str = "UTC") -> dict[str, DataFrame]:
+    """The card transactions and the current core state that both feeds hold, both stored.
 
-    Each feed is parsed once.  The rows of both tables are stored before either table is
-    replaced, so a failed load keeps the previous ones.  Refused messages go to quarantine.
+    Each feed is parsed once; of its text only refused messages are kept, in quarantine.
     """
     ensure_checkpoint_dir(spark)
-    card = card_ingest.parse_card_messages(tables.card_events(spark, tables_dir)).checkpoint()
-    core = core_changes.parse_core_messages(tables.core_changes(spark, tables_dir)).checkpoint()
-    rows = {"card": card_ingest.card_rows(card).drop("pos").checkpoint(),
-            "core": cdc.current_state(core_changes.change_rows(core)).checkpoint()}
+
+    def stored(parsed: DataFrame) -> DataFrame:
+        refused = F.when(F.col("reason").isNotNull(), F.col("value"))
+        return parsed.withColumn("value", refused).checkpoint()
+
+    card = stored(card_ingest.parse_card_messages(tables.card_events(spark, tables_dir), zone))
+    core = stored(core_changes.parse_core_messages(tables.core_changes(spark, tables_dir)))
     quarantine.write_quarantine(card_ingest.card_rejects(card),
                                 os.path.join(quarantine_root, "card_rejects"))
     quarantine.write_quarantine(core_changes.change_rejects(core),
                                 os.path.join(quarantine_root, "core_rejects"))
-    for name, table in rows.items():
+    return {"card": card_ingest.card_rows(card).drop("pos").checkpoint(),
+            "core": cdc.current_state(core_changes.change_rows(core)).checkpoint()}
+
+
+def refresh_from_feeds(spark: SparkSession, tables_dir: str, warehouse_root: str,
+                       quarantine_root: str) -> None:
+    """Replace the warehouse card and core tables with what the two feeds hold.
+
+    The rows of both tables are stored before either table is replaced, so a failed load
+    keeps the previous ones.
+    """
+    for name, table in ingest_feeds(spark, tables_dir, quarantine_root).items():
         warehouse.replace_table(table, os.path.join(warehouse_root, name))
 
 

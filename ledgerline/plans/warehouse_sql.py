@@ -10,10 +10,13 @@ the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
+from ..sinks import warehouse
 from ..sources import tables
 from .reports import amount_backfill
 
@@ -61,6 +64,9 @@ def run_amount_report_sql(spark: SparkSession, tables_dir: str,
     return run_sql(spark, tables_dir, AMOUNT_REPORT_STATEMENT, {"run_date": day})
 
 
+AMOUNT_REPORT_KEY = ["transaction_type", "transaction_date", "account_id"]
+
+
 def key_violations(report: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``report`` whose key is repeated or has a null part.
 
@@ -76,7 +82,9 @@ def key_violations(report: DataFrame, keys: list[str]) -> DataFrame:
 
 def run_amount_report_key_violations(spark: SparkSession, tables_dir: str,
                                      first="2021-11-17", last="2021-12-31") -> DataFrame:
-    """Key check (type, date, account) over the amount report of a date range."""
-    report = amount_backfill(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
-                             first, last)
-    return key_violations(report, ["transaction_type", "transaction_date", "account_id"])
+    """Key check (type, date, account) over the stored amount reports of a date range."""
+    path = os.path.join(fresh_dir(spark, "amount-reports"), "amount_report")
+    warehouse.replace_run_partitions(
+        amount_backfill(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir), first, last),
+        path, first, last)
+    return key_violations(warehouse.read_runs(spark, path), AMOUNT_REPORT_KEY)

@@ -1,27 +1,30 @@
 """The ``dwh`` schema as Spark catalog tables over the warehouse folders.
 
-``create_warehouse_schema`` declares the five tables - card and core facts and
-the three reports, the reports partitioned by ``run_date`` - as external
-Parquet tables, so they can be queried with Spark SQL by name.  Fact tables
-point at their newest committed version (see :mod:`.warehouse`); a refresh
-writes a new version and repoints the table with ``ALTER TABLE ... SET
-LOCATION``, a metadata-only switch.  A report run is an ``INSERT OVERWRITE``
-of its static ``run_date`` partition: a rerun replaces it and an empty result
-leaves it empty.
+``create_warehouse_schema`` declares the five tables as external Parquet tables, so they
+can be queried with Spark SQL by name: card and core facts partitioned by UTC ``day``, and
+the three reports partitioned by ``run_date``.
+
+Every day of a fact table has a location of its own in the catalog.  A refresh writes the
+days that changed into a new folder and points them there once all are written.  So a load
+that fails leaves every day as it was, and a report on a day reads that day only.
+
+A report run is an ``INSERT OVERWRITE`` of its static ``run_date`` partition: a rerun
+replaces it and an empty result leaves it empty.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timeutil import as_date
+from ..functions.timeutil import as_date, utc_date
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import BALANCE_SCHEMA, CARD_SCHEMA, CORE_SCHEMA
-from . import warehouse
 
 REPORT_SCHEMAS = {
     "amount_report": T.StructType([
@@ -38,6 +41,9 @@ REPORT_SCHEMAS = {
     "end_of_day_balance": BALANCE_SCHEMA,
 }
 FACT_SCHEMAS = {"card": CARD_SCHEMA, "core": CORE_SCHEMA}
+# The time that decides the day of a fact row; rows without a time are in a day of their own.
+FACT_TIMES = {"card": "transaction_time", "core": "transaction_date"}
+NO_DAY = dt.date(1900, 1, 1)
 
 
 def _columns_ddl(schema: T.StructType) -> str:
@@ -48,24 +54,49 @@ def create_warehouse_schema(spark: SparkSession, root: str, database: str = "dwh
     """Create the database and its five tables if they do not exist yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     for name, schema in FACT_SCHEMAS.items():
-        table_root = os.path.join(root, name)
-        warehouse.create_table_if_absent(spark, table_root, schema)
-        location = warehouse.current_version_path(spark, table_root)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({_columns_ddl(schema)}) "
-                  f"USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({_columns_ddl(schema)}, `day` date) "
+                  f"USING parquet PARTITIONED BY (day) LOCATION '{os.path.join(root, name)}'")
     for name, schema in REPORT_SCHEMAS.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} "
                   f"({_columns_ddl(schema)}, `run_date` date) USING parquet "
                   f"PARTITIONED BY (run_date) LOCATION '{os.path.join(root, name)}'")
 
 
-def refresh_fact_table(df: DataFrame, root: str, name: str, database: str = "dwh") -> str:
-    """Write a full new version of fact table ``name`` and repoint the catalog to it."""
-    spark = df.sparkSession
-    path = warehouse.replace_table(df, os.path.join(root, name))
-    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(f"{database}.{name}")
-    return path
+def _day_contents(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``(day, rows, sum)``: how many rows a day has, and the sum of their hashes."""
+    return rows.groupBy("day").agg(F.count("*").alias("rows"), F.sum(
+        F.xxhash64(*columns).cast("decimal(20,0)")).alias("sum"))
+
+
+def refresh_fact_table(df: DataFrame, root: str, name: str, database: str = "dwh") -> list[dt.date]:
+    """Make fact table ``name`` hold exactly the rows of ``df``; returns the days that changed.
+
+    Only those days are written and switched.
+    """
+    spark, table = df.sparkSession, f"{database}.{name}"
+    ensure_checkpoint_dir(spark)
+    columns = FACT_SCHEMAS[name].names
+    day = F.coalesce(utc_date(F.col(FACT_TIMES[name])), F.lit(NO_DAY))
+    rows = df.select(*columns, day.alias("day")).checkpoint()
+    old = _day_contents(spark.table(table), columns).toDF("day", "old_rows", "old_sum")
+    changed = {r["day"]: r["rows"] is not None for r in _day_contents(rows, columns).join(old, "day", "full").where(
+        "NOT (rows <=> old_rows AND sum <=> old_sum)").collect()}
+    folder = os.path.join(root, name, f"load-{uuid.uuid4().hex}")
+    filled = sorted(d for d, has_rows in changed.items() if has_rows)
+    if filled:
+        # Adaptive execution splits large days over several tasks and joins small ones.
+        (rows.where(F.col("day").isin(filled)).hint("rebalance", "day")
+         .write.partitionBy("day").parquet(folder))
+    for d in sorted(changed):
+        partition = f"PARTITION (day = DATE '{d.isoformat()}')"
+        if changed[d]:
+            location = f"'{folder}/day={d.isoformat()}'"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {location}")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    spark.catalog.refreshTable(table)
+    return sorted(changed)
 
 
 def insert_report_run(report: DataFrame, table: str, run_date) -> None:
