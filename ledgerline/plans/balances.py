@@ -4,11 +4,13 @@ upkeep of the end-of-day balance table (rerun, key check, de-duplication)."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import as_date, between_utc_days, utc_date
+from ..session import fresh_dir
 from ..sinks import warehouse
 from ..sources import tables
 from .analytics import distinct_with_null
@@ -114,9 +116,12 @@ def run_balance_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_balance_rerun_replace(spark: SparkSession, tables_dir: str,
                               run_date="2021-12-01") -> DataFrame:
-    """The balance table after rerunning one date, that date replaced."""
-    return balance_rerun_replace(tables.balance_history(spark, tables_dir),
-                                 tables.wh_core(spark, tables_dir), run_date)
+    """The stored balance table after rerunning one date, that date replaced."""
+    path = os.path.join(fresh_dir(spark, "balances"), "balance_history")
+    history = tables.balance_history(spark, tables_dir)
+    history.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(path)
+    rerun_balance_table(path, tables.wh_core(spark, tables_dir), run_date)
+    return spark.read.parquet(path).select(*history.columns)
 
 
 def run_balance_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,8 +130,10 @@ def run_balance_key_violations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_balance_history_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The balance table without whole-row repeats."""
-    return balance_history_dedupe(tables.balance_history(spark, tables_dir))
+    """The stored balance table after its whole-row repeats were removed."""
+    root = os.path.join(fresh_dir(spark, "balances"), "balance_history")
+    warehouse.replace_table(tables.balance_history(spark, tables_dir), root)
+    return spark.read.parquet(dedupe_balance_table(spark, root))
 
 
 def account_daily_net_flow(card: DataFrame, core: DataFrame) -> DataFrame:

@@ -122,3 +122,10 @@ def extend_history(spark: SparkSession, new_changes: DataFrame, history_path: st
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select(*cdc.HISTORY_COLUMNS)
+
+
+def run_core_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every applied version of each core transaction with its validity range, as stored."""
+    path = os.path.join(fresh_dir(spark, "core-history"), "history")
+    write_history(core_changes.core_change_flatten(tables.core_changes(spark, tables_dir)), path)
+    return read_history(spark, path)

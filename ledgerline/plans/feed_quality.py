@@ -7,18 +7,16 @@ never met an insert, and measure how core transactions move between statuses.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import seconds_between, utc_date, utc_hour
 from ..operators import card_ingest, cdc, core_changes
-from ..session import fresh_dir
-from ..sinks import warehouse
 from ..sources import tables
 from .feeds import core_state
 from .reports import amount_report, end_of_day_balance, successful_transactions
+from .storing import stored_run
 
 SUCCESS = "200"
 AMOUNT_COLUMNS = ("transaction_time", "amount", "account_id")
@@ -162,7 +160,7 @@ def run_hourly_card_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_daily_amount_from_feeds(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
     """The amount report from the raw feeds: flattened cards and the current core state."""
-    return local_day_amount_report(spark, tables_dir, run_date)
+    return stored_run(local_day_amount_report(spark, tables_dir, run_date), "amount_report", run_date)
 
 
 def local_day_amount_report(spark: SparkSession, tables_dir: str, run_date,
@@ -175,10 +173,8 @@ def local_day_amount_report(spark: SparkSession, tables_dir: str, run_date,
 def run_local_day_amount_report(spark: SparkSession, tables_dir: str, run_date="2021-11-20",
                                 zone: str = "Asia/Tehran") -> DataFrame:
     """Store the local-day amount report as the partition of its run date and return it."""
-    table = os.path.join(fresh_dir(spark, "reports"), "local_day_amount_report")
-    warehouse.replace_report_run(local_day_amount_report(spark, tables_dir, run_date, zone),
-                                 table, run_date)
-    return warehouse.read_runs(spark, table).drop("run_date")
+    return stored_run(local_day_amount_report(spark, tables_dir, run_date, zone),
+                      "local_day_amount_report", run_date)
 
 
 def run_successful_from_feeds(spark: SparkSession, tables_dir: str,
@@ -186,10 +182,12 @@ def run_successful_from_feeds(spark: SparkSession, tables_dir: str,
     """The successful-transactions report from the raw feeds."""
     cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir), columns=(
         "transaction_time", "account_id", "account_number"))
-    return successful_transactions(cards, core_state(spark, tables_dir), run_date)
+    return stored_run(successful_transactions(cards, core_state(spark, tables_dir), run_date),
+                      "successful_transactions", run_date)
 
 
 def run_eod_balance_from_feeds(spark: SparkSession, tables_dir: str,
                                run_date="2021-12-01") -> DataFrame:
     """End-of-day balances from the current core state of the change feed."""
-    return end_of_day_balance(core_state(spark, tables_dir), run_date)
+    return stored_run(end_of_day_balance(core_state(spark, tables_dir), run_date),
+                      "end_of_day_balance", run_date)

@@ -1,7 +1,7 @@
 """Jobs over the raw feeds: flattening, quarantine and core state.
 
 Each ``run_*`` function takes the session and the folder holding the feed
-tables and returns the lazy result.
+tables and returns the lazy result; refused messages are stored in quarantine first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import card_ingest, cdc, core_changes
 from ..sources import tables
+from .storing import stored_rejects
 
 
 def run_card_flatten(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
@@ -20,7 +21,8 @@ def run_card_flatten(spark: SparkSession, tables_dir: str, zone: str = "UTC") ->
 
 def run_card_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused card message with the first rule it failed."""
-    return card_ingest.card_event_rejects(tables.card_events(spark, tables_dir))
+    return stored_rejects(card_ingest.card_event_rejects(tables.card_events(spark, tables_dir)),
+                          "card_rejects")
 
 
 def run_card_local_time(spark: SparkSession, tables_dir: str,
@@ -36,7 +38,8 @@ def run_core_change_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_core_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable core messages and invalid inserts or updates, with a reason."""
-    return core_changes.core_change_rejects(tables.core_changes(spark, tables_dir))
+    return stored_rejects(core_changes.core_change_rejects(tables.core_changes(spark, tables_dir)),
+                          "core_rejects")
 
 
 def core_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +86,3 @@ def run_core_state_as_of(spark: SparkSession, tables_dir: str,
     # scan, so later messages are neither read nor parsed.
     return cdc.current_state(core_changes.core_change_flatten(
         raw.where(F.col("pos") <= F.lit(last_pos))))
-
-
-def run_core_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every applied version of each core transaction with its validity range."""
-    return cdc.change_history(core_changes.core_change_flatten(
-        tables.core_changes(spark, tables_dir)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.timeutil import (
     as_date, between_utc_days, from_utc_day, on_utc_day, utc_date)
 from ..sources import tables
+from .storing import stored_range, stored_run
 
 SUCCESS_STATUS = "200"
 
@@ -199,13 +200,14 @@ def balance_backfill(core: DataFrame, first, last) -> DataFrame:
 
 
 # Jobs over a tables folder --------------------------------------------------
-# Each takes the session and the folder holding the warehouse tables.
+# Each takes the session and the folder holding the warehouse tables.  The three daily
+# reports and their backfills are stored, and what was stored is returned.
 
 def run_amount_report(spark: SparkSession, tables_dir: str,
                       run_date="2021-11-20") -> DataFrame:
     """Per account and core type: count and sum of the day's card rows paired with core rows."""
-    return amount_report(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
-                         run_date)
+    return stored_run(amount_report(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
+                                    run_date), "amount_report", run_date)
 
 
 def run_amount_report_by_occurrence(spark: SparkSession, tables_dir: str,
@@ -218,8 +220,9 @@ def run_amount_report_by_occurrence(spark: SparkSession, tables_dir: str,
 def run_successful_transactions(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
     """Recent card rows of accounts with a successful core row, one per pairing."""
-    return successful_transactions(tables.wh_card(spark, tables_dir),
-                                   tables.wh_core(spark, tables_dir), run_date)
+    return stored_run(successful_transactions(
+        tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir), run_date),
+        "successful_transactions", run_date)
 
 
 def run_successful_accounts(spark: SparkSession, tables_dir: str,
@@ -232,7 +235,8 @@ def run_successful_accounts(spark: SparkSession, tables_dir: str,
 def run_end_of_day_balance(spark: SparkSession, tables_dir: str,
                            run_date="2021-12-01") -> DataFrame:
     """Each account's last core balance on the previous day."""
-    return end_of_day_balance(tables.wh_core(spark, tables_dir), run_date)
+    return stored_run(end_of_day_balance(tables.wh_core(spark, tables_dir), run_date),
+                      "end_of_day_balance", run_date)
 
 
 def run_card_core_wide(spark: SparkSession, tables_dir: str,
@@ -245,18 +249,20 @@ def run_card_core_wide(spark: SparkSession, tables_dir: str,
 def run_amount_backfill(spark: SparkSession, tables_dir: str,
                         first="2021-11-17", last="2021-12-31") -> DataFrame:
     """The amount report for every run date from ``first`` to ``last`` in one job."""
-    return amount_backfill(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
-                           first, last)
+    return stored_range(amount_backfill(tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir),
+                                        first, last), "amount_report", first, last)
 
 
 def run_successful_backfill(spark: SparkSession, tables_dir: str,
                             first="2021-11-17", last="2021-12-31") -> DataFrame:
     """The successful-transactions report for every run date of a range in one job."""
-    return successful_backfill(tables.wh_card(spark, tables_dir),
-                               tables.wh_core(spark, tables_dir), first, last)
+    return stored_range(successful_backfill(
+        tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir), first, last),
+        "successful_transactions", first, last)
 
 
 def run_balance_backfill(spark: SparkSession, tables_dir: str,
                          first="2021-11-17", last="2021-12-31") -> DataFrame:
     """End-of-day balances for every run date of a range in one job."""
-    return balance_backfill(tables.wh_core(spark, tables_dir), first, last)
+    return stored_range(balance_backfill(tables.wh_core(spark, tables_dir), first, last),
+                        "end_of_day_balance", first, last)

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from ledgerline.plans import feed_quality, feeds
+from ledgerline.plans import core_merge, feed_quality, feeds
 from tests import brute
 
 
@@ -28,7 +28,7 @@ def _naive(ts):
 
 def test_core_change_history(spark, odd, changes):
     expected = {(v["id"], v["pos"]): v for v in brute.history(changes)}
-    got = {(r.id, r.pos): r.asDict() for r in feeds.run_core_change_history(spark, odd).collect()}
+    got = {(r.id, r.pos): r.asDict() for r in core_merge.run_core_change_history(spark, odd).collect()}
     assert set(got) == set(expected)
     for key, v in expected.items():
         g = got[key]
