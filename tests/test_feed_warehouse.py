@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,22 @@ def test_unreadable_event_file_is_listed_and_others_load(spark, tmp_path):
     assert [r.feed for r in refused] == ["cut.json"]
 
 
+def test_blocks_of_one_event_file_load_in_several_tasks(spark, tmp_path):
+    # Made-up messages with commas, braces and quotes in strings; one is longer than a block.
+    events = [{"n": n, "text": ',"}],[{\\' * (n % 7), "in": [n, {"é": None}]} for n in range(300)]
+    events[150]["text"] = "}, {" * 2000
+    (tmp_path / "events.json").write_text(json.dumps(events, ensure_ascii=False), encoding="utf-8")
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "4000")
+    try:
+        loaded = event_files.load_event_files(spark, str(tmp_path)).select(
+            "seq", "doc", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(key)
+    assert [json.loads(r.doc) for r in sorted(loaded, key=lambda r: r.seq)] == events
+    assert len({r.task for r in loaded}) > 2
+
+
 @pytest.mark.parametrize("positions, middle", [
     ([], 0), ([7], 7), ([1, 2, 3, 4], 2), ([5, 5, 5, 9, 1 << 40], 9), ([-3, 0, 8, 8, 8], 0)])
 def test_median_position_counts_each_once(spark, positions, middle):
