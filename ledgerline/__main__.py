@@ -27,7 +27,7 @@ def _backfill(spark, tables_dir: str, out: str, first: str, last: str, database:
     card, core = tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir)
     catalog.insert_report_range(reports.amount_backfill(card, core, first, last),
                                 f"{database}.amount_report", first, last)
-    catalog.insert_report_range(reports.successful_backfill(card, core, first, last),
+    catalog.insert_report_range(reports.counted_successful_backfill(card, core, first, last),
                                 f"{database}.successful_transactions", first, last)
     catalog.insert_report_range(reports.balance_backfill(core, first, last),
                                 f"{database}.end_of_day_balance", first, last)

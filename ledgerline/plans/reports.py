@@ -12,7 +12,7 @@ the n*m pairs, both sides are aggregated first - cards to (account, n, s), core
 rows to (account, type, m) - and the small aggregates are joined.  The result is
 identical, the join input is one row per account, and a hot account costs no
 more than any other.  The same idea serves the successful-transactions report:
-the core side shrinks to (account, m) and each card row is repeated m times.
+both sides are counted per account, and rows are repeated only as they are written.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeutil import (
     as_date, between_utc_days, from_utc_day, on_utc_day, utc_date)
+from ..operators.repeats import COPIES, repeat_rows
 from ..sources import tables
 from .storing import stored_range, stored_run
 
@@ -76,20 +77,30 @@ def _successes_per_account(core: DataFrame) -> DataFrame:
             .groupBy("account_id").agg(F.count(F.lit(1)).alias("successes")))
 
 
+def _counted_successes(card: DataFrame, core: DataFrame, first_day: dt.date) -> DataFrame:
+    """``(account_number, transaction_date)`` of cards from ``first_day`` on, with their pairs.
+
+    Cards are counted per account before the join, so a busy account is one row a day.
+    """
+    cards = (card.where(from_utc_day(F.col("transaction_time"), first_day) & F.col("account_id").isNotNull())
+             .groupBy("account_id", "account_number", utc_date(F.col("transaction_time")).alias("transaction_date"))
+             .agg(F.count(F.lit(1)).alias("cards")))
+    return (cards.join(_successes_per_account(core), "account_id", "inner")
+            .groupBy("account_number", "transaction_date")
+            .agg(F.sum(F.col("cards") * F.col("successes")).alias(COPIES)))
+
+
+def counted_successful_transactions(card: DataFrame, core: DataFrame, run_date) -> DataFrame:
+    """``successful_transactions`` as distinct rows with their number, for storing."""
+    return _counted_successes(card, core, as_date(run_date) - dt.timedelta(days=2))
+
+
 def successful_transactions(card: DataFrame, core: DataFrame, run_date) -> DataFrame:
     """Cards from ``run_date - 2`` onward (no upper bound) paired with success rows.
 
     One output row per (card, successful core row) pair, as a multiset.
     """
-    first_day = as_date(run_date) - dt.timedelta(days=2)
-    cards = card.where(from_utc_day(F.col("transaction_time"), first_day)
-                       & F.col("account_id").isNotNull()) \
-        .select("account_id", "account_number", "transaction_time")
-    matched = cards.join(_successes_per_account(core), "account_id", "inner")
-    return matched.select(
-        "account_number", utc_date(F.col("transaction_time")).alias("transaction_date"),
-        F.explode(F.array_repeat(F.lit(0), F.col("successes").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    return repeat_rows(counted_successful_transactions(card, core, run_date))
 
 
 def successful_accounts(card: DataFrame, core: DataFrame, run_date) -> DataFrame:
@@ -165,26 +176,21 @@ def amount_backfill(card: DataFrame, core: DataFrame, first, last) -> DataFrame:
         F.col("run_date").alias("transaction_date"), "run_date")
 
 
+def counted_successful_backfill(card: DataFrame, core: DataFrame, first, last) -> DataFrame:
+    """``successful_backfill`` as distinct rows with their number, for storing."""
+    d0, d1 = as_date(first), as_date(last)
+    runs = F.sequence(F.lit(d0), F.least(F.lit(d1), F.date_add("transaction_date", 2)))
+    return (_counted_successes(card, core, d0 - dt.timedelta(days=2))
+            .select("account_number", "transaction_date", F.explode(runs).alias("run_date"), COPIES))
+
+
 def successful_backfill(card: DataFrame, core: DataFrame, first, last) -> DataFrame:
     """Successful-transactions report for every run date from ``first`` to ``last``.
 
     A card of UTC day d belongs to the runs from ``first`` to ``min(last, d+2)``;
     each card row is expanded to those run dates and to its success count.
     """
-    d0, d1 = as_date(first), as_date(last)
-    cards = (card.where(from_utc_day(F.col("transaction_time"), d0 - dt.timedelta(days=2))
-                        & F.col("account_id").isNotNull())
-             .select("account_id", "account_number",
-                     utc_date(F.col("transaction_time")).alias("transaction_date")))
-    runs = F.sequence(F.lit(d0), F.least(F.lit(d1), F.date_add("transaction_date", 2)))
-    matched = cards.join(_successes_per_account(core), "account_id", "inner")
-    return (matched
-            .where(F.date_add("transaction_date", 2) >= F.lit(d0))
-            .select("account_number", "transaction_date",
-                    F.explode(runs).alias("run_date"), "successes")
-            .select("account_number", "transaction_date", "run_date",
-                    F.explode(F.array_repeat(F.lit(0), F.col("successes").cast("int"))).alias("_c"))
-            .drop("_c"))
+    return repeat_rows(counted_successful_backfill(card, core, first, last))
 
 
 def balance_backfill(core: DataFrame, first, last) -> DataFrame:
@@ -220,7 +226,7 @@ def run_amount_report_by_occurrence(spark: SparkSession, tables_dir: str,
 def run_successful_transactions(spark: SparkSession, tables_dir: str,
                                 run_date="2021-11-20") -> DataFrame:
     """Recent card rows of accounts with a successful core row, one per pairing."""
-    return stored_run(successful_transactions(
+    return stored_run(counted_successful_transactions(
         tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir), run_date),
         "successful_transactions", run_date)
 
@@ -256,7 +262,7 @@ def run_amount_backfill(spark: SparkSession, tables_dir: str,
 def run_successful_backfill(spark: SparkSession, tables_dir: str,
                             first="2021-11-17", last="2021-12-31") -> DataFrame:
     """The successful-transactions report for every run date of a range in one job."""
-    return stored_range(successful_backfill(
+    return stored_range(counted_successful_backfill(
         tables.wh_card(spark, tables_dir), tables.wh_core(spark, tables_dir), first, last),
         "successful_transactions", first, last)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timeutil import as_date, utc_date
+from ..operators.repeats import COPIES, repeat_stored_rows
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import BALANCE_SCHEMA, CARD_SCHEMA, CORE_SCHEMA
 
@@ -106,7 +107,7 @@ def insert_report_run(report: DataFrame, table: str, run_date) -> None:
     """
     spark = report.sparkSession
     ensure_checkpoint_dir(spark)
-    report = report.checkpoint()
+    report = repeat_stored_rows(report.checkpoint())
     day = as_date(run_date)
     columns = [f.name for f in spark.table(table).schema.fields if f.name != "run_date"]
     view = f"_report_run_{abs(hash((table, day.isoformat())))}"
@@ -129,9 +130,10 @@ def insert_report_range(report: DataFrame, table: str, first, last) -> None:
     d0, d1 = as_date(first), as_date(last)
     fields = [f for f in spark.table(table).schema.fields if f.name != "run_date"]
     stored = (report.where(report["run_date"].between(d0, d1))
-              .select(*[f.name for f in fields], "run_date").checkpoint())
+              .select(*[f.name for f in fields], "run_date", *{COPIES}.intersection(report.columns)).checkpoint())
     filled = {row.run_date for row in stored.select("run_date").distinct().collect()}
-    stored.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    repeat_stored_rows(stored, "run_date").write.option("partitionOverwriteMode", "dynamic").insertInto(
+        table, overwrite=True)
     empty = spark.createDataFrame([], T.StructType(fields))
     for day in (d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)):
         if day not in filled:

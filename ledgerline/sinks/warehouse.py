@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timeutil import as_date
+from ..operators.repeats import COPIES, repeat_stored_rows
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import CARD_SCHEMA, CORE_SCHEMA
 
@@ -101,9 +102,9 @@ def replace_date_partitions(df: DataFrame, table_path: str, first, last=None,
     d1 = as_date(last) if last is not None else d0
     stored = df.where(F.col(column).between(F.lit(d0), F.lit(d1))).checkpoint()
     filled = {row[0] for row in stored.select(column).distinct().collect()}
-    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (repeat_stored_rows(stored, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(table_path))
-    empty = spark.createDataFrame([], df.drop(column).schema)
+    empty = spark.createDataFrame([], df.drop(column, COPIES).schema)
     for day in (d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)):
         if day not in filled:
             empty.write.mode("overwrite").parquet(

@@ -9,6 +9,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from ledgerline.operators import repeats
 from ledgerline.plans import reports, warehouse_sql
 from ledgerline.sinks import warehouse
 
@@ -117,3 +118,18 @@ def test_whole_numbers_and_repeated_keys(spark, value, whole):
     row = spark.createDataFrame([(text,)], "text string").select(
         J.whole_number(J.whole_text(leaf), "int").alias("n")).first()
     assert row.n == whole
+
+
+def test_busy_account_is_stored_as_many_rows_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "COPIES_PER_PIECE", 100)
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 1000)
+    day = dt.datetime(2021, 11, 20, 12)
+    card = spark.createDataFrame([(1, "a", day)] * 70 + [(2, None, day)],
+                                 "account_id int, account_number string, transaction_time timestamp")
+    core = spark.createDataFrame([(1, "200")] * 90 + [(2, "200")], "account_id int, status string")
+    path = str(tmp_path / "runs")
+    warehouse.replace_report_run(reports.counted_successful_transactions(card, core, DAY), path, DAY)
+    stored = warehouse.read_runs(spark, path)
+    assert {(r.account_number, r["count"]) for r in stored.groupBy("account_number").count().collect()} == {
+        ("a", 6300), (None, 1)}
+    assert len(stored.inputFiles()) > 3
