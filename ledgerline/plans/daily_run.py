@@ -37,7 +37,7 @@ def write_reports(spark: SparkSession, run_date, database: str = "dwh") -> None:
     day = F.col("day")
     runs = {
         "amount_report": reports.amount_report(card.where(day == date), core, date),
-        "successful_transactions": reports.successful_transactions(
+        "successful_transactions": reports.counted_successful_transactions(
             card.where(day >= date - dt.timedelta(days=2)), core, date),
         "end_of_day_balance": reports.end_of_day_balance(
             core.where(day == date - dt.timedelta(days=1)), date),
