@@ -15,7 +15,7 @@ from ..functions.timeutil import seconds_between, utc_date, utc_hour
 from ..operators import card_ingest, cdc, core_changes
 from ..sources import tables
 from .feeds import core_state
-from .reports import amount_report, end_of_day_balance, successful_transactions
+from .reports import amount_report, counted_successful_transactions, end_of_day_balance
 from .storing import stored_run
 
 SUCCESS = "200"
@@ -182,7 +182,7 @@ def run_successful_from_feeds(spark: SparkSession, tables_dir: str,
     """The successful-transactions report from the raw feeds."""
     cards = card_ingest.card_flatten(tables.card_events(spark, tables_dir), columns=(
         "transaction_time", "account_id", "account_number"))
-    return stored_run(successful_transactions(cards, core_state(spark, tables_dir), run_date),
+    return stored_run(counted_successful_transactions(cards, core_state(spark, tables_dir), run_date),
                       "successful_transactions", run_date)
 
 
