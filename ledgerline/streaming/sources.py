@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import FEED_SCHEMA
 
+BYTES_PER_BATCH = 512 << 20
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,11 +27,14 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     """Stream of feed messages from Parquet files landing under ``path``.
 
     ``path`` is normally a landing folder; a single Parquet file is streamed
-    through a glob matching only that file.
+    through a glob matching only that file.  A micro-batch takes ``files_per_batch`` files,
+    or else about ``BYTES_PER_BATCH``, so its tasks do not grow with a backlog.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if _is_file(spark, path):
         # A one-file glob makes the source list the file's folder for it.
         folder, name = path.rstrip("/").rsplit("/", 1)

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 
 from ledgerline.plans import feeds
-from ledgerline.streaming import jobs, queries
+from ledgerline.streaming import jobs, queries, sources
 from tests import brute
 
 
@@ -150,3 +150,13 @@ def test_stream_start_keeps_session_shuffle_setting(spark, odd, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.read.parquet(os.path.join(str(tmp_path), "deduplicated")).count() == \
         pd.read_parquet(os.path.join(odd, "card_events.parquet")).pos.nunique()
+
+
+def test_backlog_is_read_in_batches_of_bounded_size(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "BYTES_PER_BATCH", 1)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    events = spark.read.parquet(os.path.join(odd, "card_events.parquet"))
+    events.repartition(3, "value").write.parquet(landing)
+    jobs.run_card_ingest(spark, landing, out)
+    assert spark.read.parquet(os.path.join(out, "card")).select("batch_id").distinct().count() == 3
+    _same(jobs.card_table(spark, out), feeds.run_card_flatten(spark, odd))
