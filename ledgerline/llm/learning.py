@@ -19,18 +19,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(True))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` of every id to learn from: those outside the held-out fold.
+
+    Null ids and labels, and ids with labels that contradict each other, are left out.
+    """
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()
+                         & ~held_out(F.col("doc_id")))
+            .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("_other"))
+            .where("label = _other").select("doc_id", "label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` of ``(doc_id, label, text)`` to train on.
 
-    The rows with the lowest hashes of ``doc_id`` outside the held-out fold are taken, so a
-    rerun trains on the same ones.  Null ids and labels, and ids with labels that
-    contradict each other, are left out.  Of several texts under one id the lowest counts.
+    Of the known labels those with the lowest hashes of ``doc_id`` are taken, so a rerun
+    trains on the same ones.  Of several texts under one id the lowest counts.
     """
-    usable = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()
-                           & ~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("_other"))
-              .where("label = _other").select("doc_id", "label"))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = known_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text")))
 

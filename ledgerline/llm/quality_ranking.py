@@ -2,7 +2,8 @@
 
 The model learns which of two documents a reader prefers: for a pair, the chance that the
 first one wins is the logistic function of the difference of their scores, and a score is
-a weighted sum of text features.  Pairs join a good with a bad labelled document.
+a weighted sum of text features.  Pairs join a good with a bad labelled document, and every
+labelled document is in some.
 
 A pairwise model fixes only the order of documents.  The cut between good and bad is a
 quantile of the training scores: the share of bad labels.  Scores are passed through a
@@ -11,21 +12,24 @@ logistic curve that puts this cut at ``THRESHOLD``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .learning import feature_rows, held_out, labelled_sample, sigmoid
+from .learning import held_out, known_labels, sigmoid
 from .textarrays import Slice, map_batches, slices
 from .textstats import statistics
 
-TRAINING_ROWS = 20_000
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 4
+ORDERED_ROWS = 50_000
+QUANTILE_ACCURACY = 100_000
 THRESHOLD = 0.3
 
 
@@ -46,12 +50,6 @@ def surface_features(part: Slice) -> np.ndarray:
     return np.concatenate([ratios, ratios / (ratios + 0.05), few], 1)
 
 
-def _listed_features(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    x = surface_features(part)
-    return (np.repeat(np.arange(len(x)), x.shape[1]), np.tile(np.arange(x.shape[1]), len(x)),
-            x.ravel())
-
-
 @dataclass
 class RankingModel:
     """Feature weights, the score at the cut, and the spread of training scores."""
@@ -61,44 +59,70 @@ class RankingModel:
     spread: float
 
 
-def preference_pairs(y: np.ndarray, per_row: int = PAIRS_PER_ROW) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of preferred and refused documents.
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, label, features)`` of every labelled document outside the held-out fold.
 
-    Each row of the rarer label meets ``per_row`` random rows of the other.
+    Only features are shuffled, never texts.  Of several texts under one id, the one with
+    the lowest features counts.
     """
-    good, bad = (np.flatnonzero(y == v) for v in (1, 0))
-    few, many = (good, bad) if len(good) < len(bad) else (bad, good)
-    other = many[np.random.default_rng(7).integers(0, len(many), len(few) * per_row)]
-    same = np.repeat(few, per_row)
-    return (same, other) if few is good else (other, same)
+    def features(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        x = np.concatenate([surface_features(p) for p in slices(batch.column("text"))])
+        first = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
+        return {"features": pa.ListArray.from_arrays(first, x.ravel().astype(np.float32))}
+
+    known = known_labels(labels, "quality").where("label IN (0, 1)")
+    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
+    return (map_batches(texts, features, ["doc_id"], "features array<float>")
+            .join(known, "doc_id").groupBy("doc_id", "label").agg(F.min("features").alias("features")))
+
+
+def preference_pairs(rows: DataFrame, sides: Mapping[int, Row],
+                     per_row: int = PAIRS_PER_ROW) -> DataFrame:
+    """Every row against ``per_row`` rows of the other label: ``(label, difference)``.
+
+    The rows are put into ``per_row`` random orders, and each meets the last row of the other
+    label before it.  An order is cut into pieces of about ``ORDERED_ROWS`` rows.  What comes
+    first in a piece meets ``sides[label].features`` of the other label instead.
+    """
+    pieces = sum(side.n for side in sides.values()) // ORDERED_ROWS + 1
+
+    def last(label: int, order: WindowSpec) -> Column:
+        known = F.last(F.when(F.col("label") == label, F.col("features")), ignorenulls=True)
+        return F.coalesce(known.over(order), F.lit(sides[label].features).cast("array<float>"))
+
+    turns = rows.withColumn("turn", F.explode(F.lit(list(range(per_row)))))
+    place = F.xxhash64("doc_id", "turn")
+    order = (Window.partitionBy("turn", F.pmod(place, F.lit(pieces))).orderBy(place, "doc_id")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    other = F.when(F.col("label") == 1, last(0, order)).otherwise(last(1, order))
+    return turns.select(F.col("label").cast("double").alias("label"), array_to_vector(
+        F.zip_with("features", other, lambda own, met: (own - met).cast("double"))).alias("difference"))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, steps: int = 300,
-          l2: float = 1e-4) -> RankingModel:
-    """Fit on pairs of at most ``max_rows`` labelled documents outside the held-out fold.
+def train(docs: DataFrame, labels: DataFrame, steps: int = 300, l2: float = 1e-4) -> RankingModel:
+    """Fit on pairs of all labelled documents outside the held-out fold.
 
     Without labelled rows of both kinds every document scores the same, above the cut.
     """
-    sized = docs.select("doc_id", "text")
-    y, first, _, value = feature_rows(labelled_sample(sized, labels, "quality", max_rows),
-                                      _listed_features)
-    if len(np.unique(y)) < 2:
-        return RankingModel(np.zeros(1), -1.0, 1.0)
-    x = value.reshape(len(y), -1)
-    better, worse = preference_pairs(y)
-    difference = x[better] - x[worse]
-    weight, speed, squares = (np.zeros(x.shape[1]) for _ in range(3))
-    for step in range(1, steps + 1):
-        chance = sigmoid(difference @ weight)
-        gradient = (chance - 1) @ difference / len(difference) + l2 * weight
-        speed = 0.9 * speed + 0.1 * gradient
-        squares = 0.99 * squares + 0.01 * gradient ** 2
-        weight -= 0.2 * speed / (1 - 0.9 ** step) / (
-            np.sqrt(squares / (1 - 0.99 ** step)) + 1e-8)
-    score = x @ weight
-    share = float(np.mean(y == 0))
-    below, above = np.quantile(score, [share * 0.98, min(1.0, share * 1.02)])
-    return RankingModel(weight, float(below + above) / 2, float(score.std()) / 4 or 1.0)
+    rows = labelled_features(docs, labels).persist()
+    try:
+        sides = {side.label: side for side in rows.groupBy("label").agg(
+            F.count("*").alias("n"), F.min_by("features", F.xxhash64("doc_id")).alias("features")).collect()}
+        if len(sides) < 2:
+            return RankingModel(np.zeros(1), -1.0, 1.0)
+        # A row of label 1 wins against all that it meets, one of label 0 loses.
+        winner = LogisticRegression(featuresCol="difference", labelCol="label", fitIntercept=False,
+                                    standardization=False, maxIter=steps, regParam=l2)
+        # Sums over tasks differ in their last digits between runs; rounding drops those.
+        weight = winner.fit(preference_pairs(rows, sides)).coefficients.toArray().round(6)
+        score = sum((F.col("features")[i] * float(w) for i, w in enumerate(weight)), F.lit(0.0))
+        share = sides[0].n / (sides[0].n + sides[1].n)
+        (below, above), deviation = rows.select(score.alias("score")).agg(
+            F.percentile_approx("score", [share * 0.98, min(1.0, share * 1.02)], QUANTILE_ACCURACY),
+            F.stddev_pop("score")).first()
+    finally:
+        rows.unpersist()
+    return RankingModel(weight, (below + above) / 2, deviation / 4 or 1.0)
 
 
 def rank_quality(docs: DataFrame, model: RankingModel,

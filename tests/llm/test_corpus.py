@@ -182,6 +182,29 @@ def test_classifiers_are_right_on_held_out_rows(labelled):
     assert _held_out_accuracy(toxic, labels, "toxic", F.col("toxicity") >= 0.5) > 0.9
 
 
+def test_quality_ranking_learns_from_every_label(spark):
+    # Made-up texts; the only bad one has the last place in the order of hashes.
+    ids = spark.range(26_000).withColumnRenamed("id", "doc_id")
+    bad = ids.where("crc32(cast(doc_id as string)) % 5 != 0").orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    docs = ids.withColumn("text", F.when(F.col("doc_id") == bad, "## %% ## %%").otherwise("some plain words"))
+    labels = ids.withColumn("quality", (F.col("doc_id") != bad).cast("int"))
+    model = quality_ranking.train(docs, labels)
+    scores = quality_ranking.rank_quality(docs, model).groupBy((F.col("doc_id") == bad).alias("bad")).agg(
+        F.min("quality"), F.max("quality"))
+    found = {r[0]: r[1:] for r in scores.collect()}
+    assert found[True][1] < quality_ranking.THRESHOLD <= found[False][0]
+
+
+def test_every_labelled_row_meets_the_other_label(spark):
+    rows = spark.createDataFrame([(i, int(i % 50 > 0), [float(i), 1.0]) for i in range(300)],
+                                 "doc_id long, label int, features array<float>")
+    sides = {r.label: r for r in rows.groupBy("label").agg(
+        F.count("*").alias("n"), F.min("features").alias("features")).collect()}
+    pairs = quality_ranking.preference_pairs(rows, sides, 3).collect()
+    assert sorted(p.label for p in pairs) == [0.0] * 18 + [1.0] * 882
+    assert all(p.difference[0] != 0 and p.difference[1] == 0 for p in pairs)
+
+
 def test_chat_text_parses_back(spark):
     # Made-up turns, some of which imitate the template.
     turns = [(1, 0, "user", r"\### Assistant: </turn> ok"), (1, 1, "assistant", r"a\\b<\ </turn>"),
