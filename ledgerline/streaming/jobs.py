@@ -109,12 +109,17 @@ def start_core_state(stream: DataFrame, out_root: str):
 
 
 def start_core_rejects(stream: DataFrame, out_root: str):
-    """Writer of invalid core inserts and updates to the quarantine."""
+    """Writer of invalid core inserts and updates to the quarantine.
+
+    Only the positions of rejects are remembered, to drop their redeliveries.
+    """
+    rejects = core_changes.parse_core_messages(stream).where(F.col("kind") == "reject")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects = core_changes.change_rejects(core_changes.parse_core_messages(batch))
-        publish.write_batch(rejects, os.path.join(out_root, "core_rejects"), batch_id)
+        publish.write_batch(core_changes.change_rejects(batch),
+                            os.path.join(out_root, "core_rejects"), batch_id)
 
-    return (without_redeliveries(stream).writeStream.foreachBatch(write)
+    return (without_redeliveries(rejects).writeStream.foreachBatch(write)
             .option("checkpointLocation", publish.checkpoint_path(out_root, "core_rejects")))
 
 
