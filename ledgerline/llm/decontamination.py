@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import bound_arrow_batches, ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .joins import broadcast_if_small, set_aside
 from .spans import merge_spans
@@ -93,6 +93,7 @@ def _blocks(rows: DataFrame, key: str, block_rows: int) -> list[DataFrame]:
 def shingle_frequencies(docs: DataFrame, shingles: DataFrame,
                         block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(shingle, size, uses)``: how often the documents use each given shingle."""
+    bound_arrow_batches(docs.sparkSession)
     counted = None
     blocks = _blocks(shingles, "shingle", block_rows)
     for block in blocks:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import bound_arrow_batches
 from .textarrays import Slice, slices
 
 HELD_OUT_FOLDS = 5
@@ -62,6 +63,7 @@ def feature_rows(sample: DataFrame, features: Callable[[Slice], tuple[np.ndarray
                     *[pa.ListArray.from_arrays(cut, x.astype(kind))
                       for x, kind in zip(found, lists.values())]], names=["doc_id", "label", *lists])
 
+    bound_arrow_batches(sample.sparkSession)
     key = sample.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, label int, index array<int>" + ", value array<float>" * valued
     table = sample.mapInArrow(rows, schema).toArrow()

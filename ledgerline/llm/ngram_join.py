@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
-from ..session import ensure_checkpoint_dir
+from ..session import bound_arrow_batches, ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .joins import broadcast_if_small, set_aside
 from .textarrays import (WHITE_SPACE, Slice, Words, gram_codes, map_batches, sequence_codes, slices,
@@ -42,6 +42,7 @@ BLOCK_DOCS = 512
 COMMON_USES = 4
 COMMON_SHINGLES = 1 << 19
 COMMON_WORDS = 1 << 16
+COUNTED_WORDS = 1 << 21
 _COLUMNS = 4096
 _RANKS = 500
 
@@ -112,27 +113,37 @@ class CommonOrder:
 def common_order(texts: DataFrame) -> CommonOrder:
     """Learn from all texts which words and shingles are common.
 
-    Every task adds up what a batch uses several times, and the sums tell what is common
-    overall.  Both lists only order shingles.  A shingle missing from them, or from their
+    Every task adds up what about ``COUNTED_WORDS`` words use several times, and the sums
+    tell what is common overall.  Both lists only order shingles.  A shingle missing from them, or from their
     bounded number of places, costs time but no link.
     """
+    def used_often(kind: str, codes: list[np.ndarray], least: int) -> pa.RecordBatch:
+        code = np.concatenate(codes)
+        codes.clear()
+        code.sort()
+        first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+        uses = np.diff(np.append(first, len(code)))
+        often = uses >= least
+        return pa.RecordBatch.from_pydict({
+            "kind": [kind] * int(often.sum()), "code": code[first[often]].view(np.int64),
+            "uses": uses[often]}, schema=pa.schema(
+                [("kind", pa.string()), ("code", pa.int64()), ("uses", pa.int64())]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes: dict[str, list[np.ndarray]] = {"word": [], "shingle": []}
-            for part in slices(batch.column("text")):
-                words = split_words(part, WHITE_SPACE)
-                codes["word"].append(words.code)
-                doc, _, code = _shingles(words)
-                codes["shingle"].append(code[_distinct(doc, code, code)])
-            for kind, least in (("word", 8), ("shingle", 2)):
-                code = np.sort(np.concatenate(codes.pop(kind)))
-                first = np.flatnonzero(np.diff(code, prepend=~code[:1]) != 0)
-                uses = np.diff(np.append(first, len(code)))
-                often = uses >= least
-                yield pa.RecordBatch.from_pydict({
-                    "kind": [kind] * int(often.sum()), "code": code[first[often]].view(np.int64),
-                    "uses": uses[often]}, schema=pa.schema(
-                        [("kind", pa.string()), ("code", pa.int64()), ("uses", pa.int64())]))
+        all_words, all_shingles, held = [], [], 0
+        for part in (part for batch in batches for part in slices(batch.column("text"))):
+            words = split_words(part, WHITE_SPACE)
+            all_words.append(words.code)
+            doc, _, code = _shingles(words)
+            all_shingles.append(code[_distinct(doc, code, code)])
+            held += len(words.code)
+            if held >= COUNTED_WORDS:
+                yield used_often("word", all_words, 8)
+                yield used_often("shingle", all_shingles, 2)
+                held = 0
+        if held:
+            yield used_often("word", all_words, 8)
+            yield used_often("shingle", all_shingles, 2)
 
     ensure_checkpoint_dir(texts.sparkSession)
     counts = (texts.select("text").mapInArrow(count, "kind string, code long, uses long")
@@ -277,6 +288,7 @@ def block_links(texts: DataFrame, blocks: DataFrame) -> DataFrame:
 def _components(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` with ``n_shingles`` and ``component``, a number for each component."""
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     groups = candidate_groups(leading_shingles(texts, common_order(docs))).checkpoint()
     blocks = block_pairs(groups).checkpoint()

@@ -17,6 +17,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,9 +95,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS,
     keyed = docs.select(*columns, key.alias("_key"), F.shiftrightunsigned(
         key, 64 - CELL_BITS).cast("int").alias("_cell"))
     counts = {r["_cell"]: r["count"] for r in keyed.groupBy("_cell").count().collect()}
-    deals = spark.createDataFrame(
-        deal_cells(counts, shards, VIRTUAL_NODES),
-        "_at int, _first long, _last long, shard int, _slot long")
+    placed = np.array(deal_cells(counts, shards, VIRTUAL_NODES), np.int64).reshape(-1, 5)
+    # An Arrow table needs no Python workers on the executors, as a list of rows would.
+    deals = spark.createDataFrame(pa.Table.from_arrays(
+        list(placed.T.copy()), names=["_at", "_first", "_last", "shard", "_slot"])).withColumns(
+            {name: F.col(name).cast("int") for name in ("_at", "shard")})
     parts = deals.groupBy("_at").agg(F.collect_list(
         F.struct("_first", "_last", "shard", "_slot")).alias("_parts"))
     ranked = keyed.withColumn("_rank", F.row_number().over(

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ..session import bound_arrow_batches
 from .joins import set_aside
 
 SLICE_BYTES = 1 << 20
@@ -183,4 +184,5 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, pa
                     [batch.column(name) for name in stored] + [out[name] for name in added.names],
                     names=kept + added.names)
 
+    bound_arrow_batches(df.sparkSession)
     return df.mapInArrow(run, full)

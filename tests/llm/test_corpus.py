@@ -6,12 +6,14 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     chat_format, decontamination, html_blocks, mixing, ngram_join, quality_ranking, quality_rules,
-    repeated_passages, sharding, site_tree, toxicity)
+    repeated_passages, sharding, site_tree, textarrays, toxicity)
+from ledgerline.session import ARROW_BATCH_BYTES, bound_arrow_batches
 from tests.llm import plain
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -101,6 +103,30 @@ def test_shards_are_even_and_gapless(docs, texts):
     assert sharding.shard_documents(docs.limit(0), 7).count() == 0
 
 
+def test_shard_places_need_no_python_workers(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"))
+    plan = sharding.shard_documents(docs, 7)._jdf.queryExecution().sparkPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def measure(batch):
+        return {"batch_bytes": pa.array([batch.nbytes] * batch.num_rows, pa.int64())}
+
+    long_texts = spark.range(0, 2000, 1, 1).select("id", F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = textarrays.map_batches(long_texts, measure, ["id"], "batch_bytes long")
+    row = sizes.agg(F.count("*").alias("rows"), F.max("batch_bytes").alias("largest")).first()
+    assert row.rows == 2000
+    assert row.largest < 1.1 * ARROW_BATCH_BYTES
+
+
+def test_batch_size_of_the_session_stays(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000000")
+    bound_arrow_batches(other)
+    assert other.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1000000"
+
+
 def test_another_shard_moves_few_documents():
     counts = {cell: 5 for cell in range(0, sharding.CELLS, 16)}
 
